@@ -39,7 +39,7 @@ def strip_line(line: Column | str) -> Column:
 
 def is_integer_text(field: Column, cast_type: str) -> Column:
     """True when ``field`` is a base-10 integer that fits ``cast_type``."""
-    return field.rlike(_INTEGER) & F.try_cast(field, cast_type).isNotNull()
+    return field.rlike(_INTEGER) & field.try_cast(cast_type).isNotNull()
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str,
@@ -80,7 +80,7 @@ def route_delimited(spark: SparkSession, path: str, schema: StructType,
         type_name = field.dataType.simpleString()
         if type_name != "string":
             piece = F.try_element_at(fields, F.lit(i + 1))
-            ok = ok & F.try_cast(piece, type_name).isNotNull()
+            ok = ok & piece.try_cast(type_name).isNotNull()
     tagged = lines.select(F.col("value").alias("line"), fields.alias("_f"), ok.alias("_ok"))
     valid = tagged.where("_ok").select(
         *[F.col("_f")[i].cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)])
@@ -112,10 +112,10 @@ def parse_user_lines(lines: DataFrame) -> DataFrame:
     valid = F.coalesce(valid, F.lit(False))
     return lines.select(
         "line",
-        F.when(valid, F.try_cast(f[0], "bigint")).alias("user_id"),
+        F.when(valid, f[0].try_cast("bigint")).alias("user_id"),
         F.when(valid, f[1]).alias("gender"),
-        F.when(valid, F.try_cast(f[2], "int")).alias("age"),
-        F.when(valid, F.try_cast(f[3], "int")).alias("occupation"),
+        F.when(valid, f[2].try_cast("int")).alias("age"),
+        F.when(valid, f[3].try_cast("int")).alias("occupation"),
         F.when(valid, f[4]).alias("zip"),
         valid.alias("valid"),
     )
