@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import delay_label
 from tessera.plans.flights import (CALENDAR_ARITY, CATEGORY_SLOTS, FEATURE_NAMES, SAMPLE_SEED,
-                                   balance_classes, categorical_arity, category_codes,
+                                   balance_classes, code_table,
                                    feature_columns, flights, with_draws)
 
 # Tree settings of the main classifier.
@@ -36,8 +36,12 @@ def labelled_vectors(spark: SparkSession, base_dir: str, seed: int = SAMPLE_SEED
     """Balanced rows with ``label``, ``features`` (a vector whose categorical
     slots carry their arity) and a ``_split`` draw for the train/test split."""
     rows = with_draws(flights(spark, base_dir), seed, "_keep", "_split")
-    codes = category_codes(rows)
-    arity = {r.slot: int(r.arity) for r in categorical_arity(rows).collect()}
+    codes = code_table(spark, rows)
+    # Dictionary sizes come from the small checkpointed code table, not from
+    # another pass over the flights.
+    sizes = {r.kind: int(r.n) for r in codes.groupBy("kind").agg(F.count(F.lit(1)).alias("n"))
+             .collect()}
+    arity = {**CALENDAR_ARITY, **{slot: sizes.get(kind, 0) for kind, slot in CATEGORY_SLOTS.items()}}
     cols = balance_classes(feature_columns(rows, codes))
     slot_of = {FEATURE_NAMES[s]: s for s in list(CALENDAR_ARITY) + list(CATEGORY_SLOTS.values())}
     tagged = cols.select("label", "_split", *[

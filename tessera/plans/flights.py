@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import clock_hour, delay_label, truncate_number
-from tessera.session import new_work_dir
+from tessera.session import checkpoint_root, new_work_dir
 from tessera.sources.tables import read_table
 from tessera.streaming.running import run_running_aggregate
 
@@ -170,6 +170,17 @@ UNION ALL SELECT 7, count(DISTINCT dest) FROM flights
 """
 
 
+def code_table(spark: SparkSession, flight_rows: DataFrame) -> DataFrame:
+    """:func:`category_codes` computed once and checkpointed.
+
+    The three code lookups each filter this table by kind; without the
+    checkpoint Catalyst pushes each filter below the window and the flights
+    would be scanned once per kind.
+    """
+    checkpoint_root(spark)
+    return category_codes(flight_rows).checkpoint(eager=True)
+
+
 def feature_columns(flight_rows: DataFrame, codes: DataFrame):
     """Flights with label, the eight named feature columns and their codes.
 
@@ -191,16 +202,16 @@ def feature_columns(flight_rows: DataFrame, codes: DataFrame):
                        *[c.alias(n) for c, n in zip(named, FEATURE_NAMES)], *extra)
 
 
-def delay_features(flight_rows: DataFrame) -> DataFrame:
+def delay_features(spark: SparkSession, flight_rows: DataFrame) -> DataFrame:
     """``(label, features array<double>)`` for every flight with a known delay."""
-    cols = feature_columns(flight_rows, category_codes(flight_rows))
+    cols = feature_columns(flight_rows, code_table(spark, flight_rows))
     return cols.select("label", F.array(*FEATURE_NAMES).alias("features"),
                        *[c for c in cols.columns if c.startswith("_")])
 
 
 def flight_delay_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labelled eight-feature rows for delay classification."""
-    return delay_features(flights(spark, base_dir))
+    return delay_features(spark, flights(spark, base_dir))
 
 
 FLIGHT_DELAY_FEATURES_SQL = """
@@ -239,4 +250,4 @@ def balanced_flight_sample(spark: SparkSession, base_dir: str,
                            seed: int = SAMPLE_SEED) -> DataFrame:
     """Every delayed flight and about 15% of the on-time ones, as features."""
     rows = with_draws(flights(spark, base_dir), seed, "_keep")
-    return balance_classes(delay_features(rows)).select("label", "features")
+    return balance_classes(delay_features(spark, rows)).select("label", "features")
