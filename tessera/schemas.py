@@ -6,7 +6,11 @@ changed upstream type fails the read instead of silently changing results.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (DataType, DoubleType, IntegerType, LongType, StringType,
+                               StructField, StructType)
+
+_TYPES: dict[str, DataType] = {"STRING": StringType(), "INT": IntegerType(),
+                               "BIGINT": LongType(), "DOUBLE": DoubleType()}
 
 TABLE_DDL: dict[str, str] = {
     # One row per bid on an online auction.
@@ -41,5 +45,9 @@ TABLES: tuple[str, ...] = tuple(TABLE_DDL)
 
 
 def schema_of(table: str) -> StructType:
-    """The declared StructType of ``table``."""
-    return StructType.fromDDL(TABLE_DDL[table])
+    """The declared StructType of ``table`` (needs no running session)."""
+    fields = []
+    for column in TABLE_DDL[table].split(","):
+        name, type_name = column.split()
+        fields.append(StructField(name, _TYPES[type_name], True))
+    return StructType(fields)

@@ -42,26 +42,40 @@ def is_integer_text(field: Column, cast_type: str) -> Column:
     return field.rlike(_INTEGER) & field.try_cast(cast_type).isNotNull()
 
 
+def _record_check(fields: Column, schema: StructType) -> Column:
+    """True when ``fields`` has the schema's field count and every numeric
+    field converts to its type."""
+    ok = F.size(fields) == len(schema.fields)
+    for i, field in enumerate(schema.fields):
+        type_name = field.dataType.simpleString()
+        if type_name != "string":
+            piece = F.try_element_at(fields, F.lit(i + 1))
+            ok = ok & piece.try_cast(type_name).isNotNull()
+    return F.coalesce(ok, F.lit(False))
+
+
+def _typed(fields: Column, schema: StructType) -> list[Column]:
+    return [F.try_element_at(fields, F.lit(i + 1)).cast(f.dataType).alias(f.name)
+            for i, f in enumerate(schema.fields)]
+
+
 def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str,
                    strict: bool = True) -> DataFrame:
     """Read headerless text with one record per line into ``schema``.
 
-    A line must split into exactly as many fields as the schema has. With
-    ``strict`` (the default) a wrong field count or a bad number fails the
-    read, even when a later projection uses only some columns: the count check
-    is a ``raise_error`` feeding every column, which pruning cannot remove,
-    and numbers use ANSI casts. Without ``strict`` bad lines are dropped; use
-    :func:`route_delimited` to keep them.
+    A line must split into exactly as many fields as the schema has, and
+    numeric fields must convert. With ``strict`` (the default) any other line
+    fails the read. The check is a filter that raises, not a projection, so
+    it runs even when a later ``select`` or ``count`` needs no column at all.
+    Without ``strict`` bad lines are dropped; use :func:`route_delimited` to
+    keep them.
     """
     if not strict:
         return route_delimited(spark, path, schema, sep)[0]
-    n = len(schema.fields)
-    fields = split_fields("value", sep)
-    checked = F.when(F.size(fields) == n, fields).otherwise(
-        F.raise_error(F.concat(F.lit(f"expected {n} fields in line: "), F.col("value"))))
-    parsed = spark.read.text(path).select(checked.alias("_f"))
-    return parsed.select(*[F.col("_f")[i].cast(f.dataType).alias(f.name)
-                           for i, f in enumerate(schema.fields)])
+    lines = spark.read.text(path).select(split_fields("value", sep).alias("_f"), "value")
+    checked = lines.where(F.when(_record_check(F.col("_f"), schema), F.lit(True)).otherwise(
+        F.raise_error(F.concat(F.lit("malformed line: "), F.col("value")))))
+    return checked.select(*_typed(F.col("_f"), schema))
 
 
 def route_delimited(spark: SparkSession, path: str, schema: StructType,
@@ -72,18 +86,10 @@ def route_delimited(spark: SparkSession, path: str, schema: StructType,
     field converts; invalid lines come back in a ``line`` column, once per
     occurrence.
     """
-    lines = spark.read.text(path)
-    n = len(schema.fields)
-    fields = split_fields("value", sep)
-    ok = F.size(fields) == n
-    for i, field in enumerate(schema.fields):
-        type_name = field.dataType.simpleString()
-        if type_name != "string":
-            piece = F.try_element_at(fields, F.lit(i + 1))
-            ok = ok & piece.try_cast(type_name).isNotNull()
-    tagged = lines.select(F.col("value").alias("line"), fields.alias("_f"), ok.alias("_ok"))
-    valid = tagged.where("_ok").select(
-        *[F.col("_f")[i].cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)])
+    lines = spark.read.text(path).select(F.col("value").alias("line"),
+                                         split_fields("value", sep).alias("_f"))
+    tagged = lines.withColumn("_ok", _record_check(F.col("_f"), schema))
+    valid = tagged.where("_ok").select(*_typed(F.col("_f"), schema))
     invalid = tagged.where(~F.col("_ok")).select("line")
     return valid, invalid
 
