@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import route_description, route_fare
 from tessera.operators.graph import Graph, build_graph, degrees, pagerank, shortest_paths, triplets
+from tessera.session import checkpoint_root
 from tessera.sources.tables import read_table
 
 # Source airport used when none is given: the busiest origin in the flight data.
@@ -31,19 +32,34 @@ def flights(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "flights")
 
 
-def edges_of(flight_rows: DataFrame) -> DataFrame:
-    return flight_rows.select(F.col("org_id").alias("src"), F.col("dest_id").alias("dst"),
-                              "dist").distinct()
+def route_rows(flight_rows: DataFrame) -> DataFrame:
+    """One row per distinct (src, dst, dist) with the smallest origin code
+    seen on it: the only pass over the flights the graph needs."""
+    return flight_rows.groupBy(F.col("org_id").alias("src"), F.col("dest_id").alias("dst"),
+                               "dist").agg(F.min("origin").alias("origin_name"))
 
 
-def origin_names(flight_rows: DataFrame) -> DataFrame:
-    """The smallest origin code of every origin id."""
-    return flight_rows.groupBy(F.col("org_id").alias("id")).agg(F.min("origin").alias("name"))
+def edges_of(routes: DataFrame) -> DataFrame:
+    return routes.select("src", "dst", "dist")
+
+
+def origin_names(routes: DataFrame) -> DataFrame:
+    """The smallest origin code of every origin id, from the route rows (the
+    minimum over a source's edges is the minimum over its flights)."""
+    return routes.groupBy(F.col("src").alias("id")).agg(F.min("origin_name").alias("name"))
 
 
 def route_graph(spark: SparkSession, base_dir: str) -> Graph:
-    rows = flights(spark, base_dir)
-    return build_graph(origin_names(rows), edges_of(rows))
+    """The graph of the flights under ``base_dir``.
+
+    The route rows are checkpointed once: edges, names and vertex ids are
+    each used several times per job, and without it every use would rescan
+    the flights (column pruning makes the uses differ, so Spark cannot share
+    one exchange between them).
+    """
+    checkpoint_root(spark)
+    routes = route_rows(flights(spark, base_dir)).checkpoint(eager=True)
+    return build_graph(origin_names(routes), edges_of(routes))
 
 
 # --- the graph itself --------------------------------------------------------------------
