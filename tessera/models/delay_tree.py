@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import delay_label
+from tessera.models.metrics import accuracy, confusion_counts
 from tessera.plans.flights import (CALENDAR_ARITY, CATEGORY_SLOTS, FEATURE_NAMES, SAMPLE_SEED,
                                    balance_classes, code_table,
                                    feature_columns, flights, with_draws)
@@ -64,29 +65,12 @@ def fit_delay_tree(train: DataFrame, seed: int = SPLIT_SEED) -> DecisionTreeClas
     return tree.fit(train)
 
 
-def error_counts(predictions: DataFrame) -> DataFrame:
-    """Test rows, wrong rows, false positives and negatives, and their shares
-    of all test rows, in one aggregate."""
-    label, pred = F.col("label"), F.col("prediction")
-    n = F.count(F.lit(1))
-    wrong = F.count_if(label != pred)
-    fp = F.count_if((label == 0.0) & (pred == 1.0))
-    fn = F.count_if((label == 1.0) & (pred == 0.0))
-
-    def share(x):
-        return F.when(n > 0, x / n)
-
-    return predictions.agg(n.alias("test_rows"), wrong.alias("wrong"), fp.alias("false_positives"),
-                           fn.alias("false_negatives"), share(wrong).alias("test_error"),
-                           share(fp).alias("fp_share"), share(fn).alias("fn_share"))
-
-
 def flight_delay_tree(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train the balanced Gini tree on ~70% of rows and count its test errors."""
     data = labelled_vectors(spark, base_dir)
     train, test = train_test(data)
     model = fit_delay_tree(train)
-    return error_counts(model.transform(test))
+    return confusion_counts(model.transform(test))
 
 
 def tree_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -119,7 +103,11 @@ def flight_delay_deptime_tree(spark: SparkSession, base_dir: str,
                                   seed=seed)
     train, test = train_test(data)
     model = Pipeline(stages=[label_index, feature_index, tree]).fit(train)
-    scored = model.transform(test)
-    accuracy = F.avg((F.col("prediction") == F.col("indexedLabel")).cast("double"))
-    return scored.agg(F.count(F.lit(1)).alias("test_rows"), accuracy.alias("accuracy")) \
-        .withColumn("test_error", F.lit(1.0) - F.col("accuracy"))
+    return accuracy(model.transform(test), label="indexedLabel")
+
+
+def delay_tree_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Label and prediction of every held-out row of the balanced delay tree."""
+    data = labelled_vectors(spark, base_dir)
+    train, test = train_test(data)
+    return fit_delay_tree(train).transform(test).select("label", "prediction")

@@ -19,6 +19,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.models.metrics import is_false_positive, rating_false_positives
 from tessera.plans.ratings import DEFAULT_USER, movies, ratings, split_ratings
 from tessera.session import checkpoint_root, new_work_dir
 
@@ -58,8 +59,7 @@ def als_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
         err = F.abs(F.col("rating") - F.col("prediction"))
         result = scored.agg(
             F.count(F.lit(1)).alias("test_pairs"), F.avg(err).alias("mae"),
-            F.count_if((F.col("rating") <= 1.0) & (F.col("prediction") >= 4.0))
-            .alias("false_positives"),
+            F.count_if(is_false_positive()).alias("false_positives"),
             F.avg(F.abs(F.col("rating") - mean_rating)).alias("baseline_mae"))
         return spark.createDataFrame(result.collect(), result.schema)
     finally:
@@ -109,3 +109,15 @@ def als_recommendations(spark: SparkSession, base_dir: str, user_id: int = DEFAU
     """Load or train the model, then list a user's top ten movies with titles."""
     folder = model_dir or new_work_dir(spark, "als-model")
     return recommend_for_user(spark, base_dir, load_or_train(spark, base_dir, folder), user_id)
+
+
+def als_false_positives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out ratings of 1 or less that the model scores 4 or more, with
+    titles (null when not catalogued), worst miss first."""
+    train, test = train_side(spark, base_dir)
+    model = fit_als(spark, train)
+    misses = rating_false_positives(model.transform(test))
+    titled = misses.join(movies(spark, base_dir), misses["product"] == F.col("movie_id"), "left")
+    return titled.select(F.col("user_id").cast("bigint"), F.col("product").cast("bigint"),
+                         "title", "rating", F.col("prediction").cast("double")) \
+        .orderBy(F.desc("prediction"), "user_id", "product")

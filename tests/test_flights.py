@@ -85,3 +85,9 @@ def test_tree_summary_reports_the_tree(spark, sf001):
     r = T.tree_summary(spark, sf001).collect()[0]
     assert 0 <= r.depth <= T.MAX_DEPTH and r.num_nodes >= 1 and r.num_features == 8
     assert "If" in r.rules or r.num_nodes == 1
+
+
+def test_listed_predictions_match_the_error_counts(spark, sf001):
+    from tessera.models.metrics import confusion_counts
+    listed = T.delay_tree_predictions(spark, sf001)
+    assert confusion_counts(listed).collect()[0] == T.flight_delay_tree(spark, sf001).collect()[0]

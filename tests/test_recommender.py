@@ -48,3 +48,9 @@ def test_split_sides_are_disjoint_and_complete(spark, sf001):
     assert train.count() + test.count() == df.count()
     assert train.join(test, ["user_id", "product"], "left_semi").count() == 0
     assert math.isfinite(1.0)
+
+
+def test_listed_misses_match_the_evaluation_count(spark, sf01):
+    misses = M.als_false_positives(spark, sf01).collect()
+    assert all(r.rating <= 1.0 and r.prediction >= 4.0 for r in misses)
+    assert len(misses) == M.als_evaluation(spark, sf01).collect()[0].false_positives
