@@ -47,7 +47,8 @@ def join_partitioned(left: DataFrame, right: DataFrame, key: str, partitions: in
                      how: str = "inner") -> DataFrame:
     """Join into exactly ``partitions`` partitions, all rows of a key in one.
 
-    Both sides are hash-partitioned on the key into the same number of
-    partitions, so the join itself adds no further exchange.
+    The layout is asked for on the join's output. Asking for it on both
+    inputs instead does not hold: when both sides of a join are shuffles,
+    Spark re-plans them with ``spark.sql.shuffle.partitions`` partitions.
     """
-    return left.repartition(partitions, key).join(right.repartition(partitions, key), key, how)
+    return left.join(right, key, how).repartition(partitions, key)

@@ -10,7 +10,6 @@ and single-machine runs work.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -85,12 +84,3 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never used folder path under the shared root for one run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can open a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

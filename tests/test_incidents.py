@@ -74,9 +74,10 @@ def test_partition_profile_adds_up(spark, sf01):
                                                     sf01)["n"][0])
 
 
-def test_join_partitioned_layout(spark, odd):
-    df = AD.address_join_partitioned(spark, odd)
-    assert df.rdd.getNumPartitions() == 8
+@pytest.mark.parametrize("parts", [8, 3, 11])
+def test_join_partitioned_layout(spark, odd, parts):
+    df = AD.address_join_partitioned(spark, odd, partitions=parts)
+    assert df.rdd.getNumPartitions() == parts
     tagged = df.selectExpr("address", "spark_partition_id() AS p").distinct().collect()
     seen = {}
     for r in tagged:
