@@ -101,8 +101,6 @@ def test_resolutions_written_as_json_lines(spark, odd, scratch):
 
 
 def test_year_forms_edge_cases(spark, scratch):
-    from pyspark.sql import functions as F
-
     from tessera.functions.columns import incident_day, year_after_slash, year_suffix
     df = spark.createDataFrame([("7/9/15",), ("7/9/2015",), ("2015",), ("5",), (None,),
                                 ("12/31/13",)], "date string")
@@ -115,4 +113,3 @@ def test_year_forms_edge_cases(spark, scratch):
     assert table["5"] == ("5", "5", None)
     assert table[None] == (None, None, None)
     assert table["12/31/13"][2] == "2013-12-31"
-    assert F is not None

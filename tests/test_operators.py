@@ -1,7 +1,6 @@
 """Generic operators on small made-up tables, including edge cases."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.functions.sql_functions import register_python_year_function, register_year_functions
 from tessera.operators import relational as RL
@@ -83,4 +82,3 @@ def test_sql_functions_agree_and_only_python_form_leaves_the_jvm(spark, sf001):
     assert "EvalPython" not in native_plan
     after = spark.sql("SELECT getyear_after_slash('7/9/2015') AS a").collect()[0].a
     assert after == "2015"
-    assert F is not None

@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.plans import catalog as C
 from tessera.plans import ratings as R
@@ -100,4 +99,3 @@ def test_line_fields_keep_empty_pieces(spark, tmp_path):
 def test_titles_keep_rating_count(spark, odd):
     n = R.ratings(spark, odd).count()
     assert R.ratings_with_titles(spark, odd).count() == n
-    assert F is not None

@@ -1,7 +1,5 @@
 """The ALS recommender: error laws, ranking laws and the saved model."""
 
-import math
-
 from tessera.models import recommender as M
 from tessera.plans import ratings as R
 
@@ -47,7 +45,6 @@ def test_split_sides_are_disjoint_and_complete(spark, sf001):
     train, test = R.split_ratings(df)
     assert train.count() + test.count() == df.count()
     assert train.join(test, ["user_id", "product"], "left_semi").count() == 0
-    assert math.isfinite(1.0)
 
 
 def test_listed_misses_match_the_evaluation_count(spark, sf01):

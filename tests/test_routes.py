@@ -148,8 +148,6 @@ def test_two_hops_cheaper_than_one(spark):
 def test_recorded_fares(spark):
     # Routes whose fares and cheapest totals are known: LMT->PDX 241 miles,
     # LMT->SFO 315, PDX->EUG 106.
-    from pyspark.sql import functions as F
-
     from tessera.functions.columns import route_fare
     edges = spark.createDataFrame([(1, 2, 241), (1, 3, 315), (2, 4, 106)],
                                   "src bigint, dst bigint, dist int").withColumn(
@@ -159,4 +157,3 @@ def test_recorded_fares(spark):
     fares = [round(r.f, 6) for r in spark.createDataFrame(
         [(692,), (654,), (1269,), (1670,)], "d int").select(route_fare("d").alias("f")).collect()]
     assert fares == [84.6, 82.7, 113.45, 133.5]
-    assert F is not None
