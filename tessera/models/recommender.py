@@ -13,13 +13,13 @@ clipped to the rating scale.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.models.metrics import is_false_positive, rating_false_positives
+from tessera.operators.relational import cached
 from tessera.plans.ratings import DEFAULT_USER, movies, ratings, split_ratings
 from tessera.session import checkpoint_root, new_work_dir
 
@@ -51,8 +51,7 @@ def als_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     (the model has no factors for them).
     """
     train, test = train_side(spark, base_dir)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with cached(train) as train:
         model = fit_als(spark, train)
         scored = model.transform(test)
         mean_rating = train.agg(F.avg("rating")).scalar()
@@ -61,9 +60,8 @@ def als_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
             F.count(F.lit(1)).alias("test_pairs"), F.avg(err).alias("mae"),
             F.count_if(is_false_positive()).alias("false_positives"),
             F.avg(F.abs(F.col("rating") - mean_rating)).alias("baseline_mae"))
+        # One summary row, computed while the training rows are still cached.
         return spark.createDataFrame(result.collect(), result.schema)
-    finally:
-        train.unpersist()
 
 
 def _ranked(recs: DataFrame) -> DataFrame:
@@ -84,9 +82,8 @@ def load_or_train(spark: SparkSession, base_dir: str, model_dir: str) -> ALSMode
     """Load the model saved at ``model_dir``, or train one and save it there."""
     try:
         return ALSModel.load(model_dir)
-    except (AnalysisException, Exception) as missing:
-        if "does not exist" not in str(missing) and "Input path" not in str(missing) \
-                and "PATH_NOT_FOUND" not in str(missing) and "FileNotFound" not in str(missing):
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
             raise
     train, _ = train_side(spark, base_dir)
     model = fit_als(spark, train)

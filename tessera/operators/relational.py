@@ -8,8 +8,10 @@ k rows per task; global scalars become scalar subqueries evaluated once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -109,3 +111,17 @@ def union_all(*dfs: DataFrame) -> DataFrame:
 def preview_rows(df: DataFrame, n: int, order: Sequence[str] | None = None) -> DataFrame:
     """The first n rows, in a total order when one is given."""
     return (df.orderBy(*order) if order else df).limit(n)
+
+
+@contextmanager
+def cached(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Iterator[DataFrame]:
+    """Keep ``df`` stored while several actions reuse it, then release it.
+
+    Memory-and-disk storage spills instead of failing when the table does not
+    fit, and a lost block is recomputed from the plan.
+    """
+    stored = df.persist(level)
+    try:
+        yield stored
+    finally:
+        stored.unpersist()

@@ -7,10 +7,10 @@ unchanged and once per occurrence, to a quarantine table next to it.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.relational import cached
 from tessera.session import new_work_dir
 from tessera.sources.lines import USER_FIELDS, parse_user_lines, split_fields
 from tessera.sources.tables import read_table
@@ -42,17 +42,14 @@ def load_users(spark: SparkSession, base_dir: str, out_dir: str,
     In strict mode any invalid line fails the load before anything is
     written. Returns the users table read back from ``out_dir/users``.
     """
-    parsed = parse_user_lines(user_lines(spark, base_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    root = out_dir.rstrip("/")
+    with cached(parse_user_lines(user_lines(spark, base_dir))) as parsed:
         invalid = parsed.where(~F.col("valid")).select("line")
         if strict and not invalid.isEmpty():
             raise InvalidLinesError(f"invalid user lines in {base_dir}; nothing written")
         users = parsed.where("valid").select(*USER_FIELDS).distinct()
-        root = out_dir.rstrip("/")
         users.write.mode("errorifexists").parquet(f"{root}/users")
         invalid.write.mode("errorifexists").parquet(f"{root}/quarantine")
-    finally:
-        parsed.unpersist()
     return spark.read.parquet(f"{root}/users")
 
 
