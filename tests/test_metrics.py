@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tessera.models import metrics as MT
 
 
-def test_confusion_counts_match_a_recorded_run(spark):
+def test_confusion_counts_on_known_counts(spark):
     # 34,965 test rows with 5,489 false positives and 5,551 false negatives
     # give an error of 0.315744 and shares 0.156986 and 0.158759.
     n, fp, fn = 34965, 5489, 5551

@@ -40,7 +40,7 @@ def _edges(base):
     return [(int(a), int(b), int(c)) for a, b, c in zip(e["src"], e["dst"], e["dist"])]
 
 
-def reference_pagerank(edges, tol=0.1):
+def plain_pagerank(edges, tol=0.1):
     ids = {x for e in edges for x in e[:2]}
     out = {}
     for s, _, *_ in edges:
@@ -79,7 +79,7 @@ def dijkstra(edges, source, weight):
 
 
 def test_pagerank_matches_plain_recurrence(spark, sf01):
-    expected = reference_pagerank(_edges(sf01))
+    expected = plain_pagerank(_edges(sf01))
     got = {r.id: r.rank for r in G.airport_pagerank(spark, sf01).collect()}
     assert set(got) == set(expected)
     for v, r in expected.items():
@@ -109,7 +109,7 @@ def test_report_agrees_with_parts(spark, sf01):
     assert (r.num_vertices, r.num_edges) == (size.num_vertices, size.num_edges)
     best = {x.kind: x.id for x in G.max_degree_airports(spark, sf01).collect()}
     assert (r.max_in_id, r.max_out_id, r.max_degree_id) == (best["in"], best["out"], best["total"])
-    ranks = reference_pagerank(_edges(sf01))
+    ranks = plain_pagerank(_edges(sf01))
     assert r.top_rank_id == min(ranks, key=lambda v: (-ranks[v], v))
     assert r.max_dist == max(e[2] for e in _edges(sf01))
 
@@ -145,7 +145,7 @@ def test_two_hops_cheaper_than_one(spark):
     assert got[1] == 0.0 and got[2] == 1.0 and got[3] == 2.0 and math.isinf(got[4])
 
 
-def test_recorded_fares(spark):
+def test_known_fares(spark):
     # Routes whose fares and cheapest totals are known: LMT->PDX 241 miles,
     # LMT->SFO 315, PDX->EUG 106.
     from tessera.functions.columns import route_fare
