@@ -140,6 +140,21 @@ def distinct_bidders_per_type_approx(spark: SparkSession, base_dir: str,
         F.approx_count_distinct("bidder", rsd=relative_error).alias("approx_bidders"))
 
 
+def top_bidders(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The k bidder handles with the most bids (null handles are left out),
+    with their bids and distinct auctions, most bids first."""
+    rows = bids(spark, base_dir).where(F.col("bidder").isNotNull())
+    per_bidder = rows.groupBy("bidder").agg(F.count(F.lit(1)).alias("bid_count"),
+                                             F.countDistinct("auctionid").alias("auctions"))
+    return per_bidder.orderBy(F.desc("bid_count"), "bidder").limit(k)
+
+
+TOP_BIDDERS_SQL = """
+SELECT bidder, count(*) AS bid_count, count(DISTINCT auctionid) AS auctions FROM bids
+WHERE bidder IS NOT NULL GROUP BY bidder ORDER BY bid_count DESC, bidder LIMIT 10
+"""
+
+
 # --- whole jobs ------------------------------------------------------------------------
 
 def auction_summary_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -102,6 +102,17 @@ SELECT pddistrict, count(*) AS incident_count FROM incidents GROUP BY pddistrict
 """
 
 
+def incidents_per_weekday_district(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Incident rows per (day of week, district), to compare weekly patterns."""
+    return count_by(incidents(spark, base_dir), ["dayofweek", "pddistrict"], "incident_count")
+
+
+INCIDENTS_PER_WEEKDAY_DISTRICT_SQL = """
+SELECT dayofweek, pddistrict, count(*) AS incident_count FROM incidents
+GROUP BY dayofweek, pddistrict
+"""
+
+
 def distinct_districts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each police district once (null included)."""
     return distinct_values(incidents(spark, base_dir), "pddistrict")

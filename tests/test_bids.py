@@ -18,6 +18,7 @@ CASES = [
     (A.describe_price, A.DESCRIBE_PRICE_SQL, False),
     (A.auction_summary_report, A.AUCTION_SUMMARY_REPORT_SQL, False),
     (A.auction_parquet_export, A.AUCTION_PARQUET_EXPORT_SQL, False),
+    (A.top_bidders, A.TOP_BIDDERS_SQL, True),
 ]
 
 

@@ -18,6 +18,7 @@ CASES = [
     (I.incidents_per_district, I.INCIDENTS_PER_DISTRICT_SQL, False),
     (I.distinct_districts, I.DISTINCT_DISTRICTS_SQL, False),
     (I.incident_distinct_counts, I.INCIDENT_DISTINCT_COUNTS_SQL, False),
+    (I.incidents_per_weekday_district, I.INCIDENTS_PER_WEEKDAY_DISTRICT_SQL, False),
     (I.incident_year_forms, I.INCIDENT_YEAR_FORMS_SQL, False),
     (I.incidents_per_year, I.INCIDENTS_PER_YEAR_SQL, True),
     (I.incidents_in_year, I.INCIDENTS_IN_YEAR_SQL, False),
