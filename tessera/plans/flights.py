@@ -10,10 +10,11 @@ code, scheduled duration, origin code and destination code. Codes are dense,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import clock_hour, delay_label, truncate_number
+from tessera.operators.ranking import dense_codes
 from tessera.session import checkpoint_root, new_work_dir
 from tessera.sources.tables import read_table
 from tessera.streaming.running import run_running_aggregate
@@ -118,23 +119,23 @@ FROM flights GROUP BY 1, 2
 
 # --- category codes and features -------------------------------------------------------
 
-def category_codes(flight_rows: DataFrame) -> DataFrame:
+def category_codes(spark: SparkSession, flight_rows: DataFrame) -> DataFrame:
     """``(kind, value, code)``: dense 0-based alphabetical codes per kind.
 
     Distinct values are found by a partial aggregate over the flights; the
-    codes are a ``dense_rank`` over each kind's distinct values, so the
-    window holds one kind's dictionary (airports or carriers), never flights.
+    ranking is spread over range partitions (see
+    :func:`tessera.operators.ranking.dense_codes`), so no kind's dictionary
+    has to fit in one task.
     """
     values = flight_rows.select(F.explode(F.array(
         *[F.struct(F.lit(k).alias("kind"), F.col(k).alias("value")) for k in CATEGORY_KINDS]
-    )).alias("c")).select("c.*").where(F.col("value").isNotNull()).distinct()
-    rank = F.dense_rank().over(Window.partitionBy("kind").orderBy("value")) - 1
-    return values.withColumn("code", rank.cast("int"))
+    )).alias("c")).select("c.*")
+    return dense_codes(spark, values, "kind", "value")
 
 
 def flight_category_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Codes of every carrier, origin and destination."""
-    return category_codes(flights(spark, base_dir))
+    return category_codes(spark, flights(spark, base_dir))
 
 
 FLIGHT_CATEGORY_CODES_SQL = """
@@ -178,7 +179,7 @@ def code_table(spark: SparkSession, flight_rows: DataFrame) -> DataFrame:
     would be scanned once per kind.
     """
     checkpoint_root(spark)
-    return category_codes(flight_rows).checkpoint(eager=True)
+    return category_codes(spark, flight_rows).checkpoint(eager=True)
 
 
 def feature_columns(flight_rows: DataFrame, codes: DataFrame):

@@ -82,3 +82,16 @@ def test_sql_functions_agree_and_only_python_form_leaves_the_jvm(spark, sf001):
     assert "EvalPython" not in native_plan
     after = spark.sql("SELECT getyear_after_slash('7/9/2015') AS a").collect()[0].a
     assert after == "2015"
+
+
+def test_dense_codes_span_many_partitions(spark):
+    from tessera.operators.ranking import dense_codes
+    rows = [(g, f"v{(i * 7919) % 5000:05d}") for g in ("a", "b") for i in range(5000)]
+    rows += [("c", "only"), ("a", None), ("b", "v00001")]
+    df = spark.createDataFrame(rows, "g string, v string")
+    got = {(r.g, r.v): r.code for r in dense_codes(spark, df, "g", "v", partitions=7).collect()}
+    expected = {}
+    for g in ("a", "b", "c"):
+        for code, v in enumerate(sorted({v for gg, v in rows if gg == g and v is not None})):
+            expected[(g, v)] = code
+    assert got == expected
