@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import uniform_hash
-from tessera.operators.merge import merge_keep_latest
+from tessera.operators.merge import merge_keep_latest, read_current
 from tessera.operators.relational import count_by, group_size_stats, lookup, top_k_by_count
 from tessera.session import new_work_dir
 from tessera.sources.lines import valid_users
+from tessera.schemas import schema_of
 from tessera.sources.tables import read_table
 from tessera.streaming.running import run_running_aggregate
 
@@ -233,6 +234,11 @@ def merge_ratings(spark: SparkSession, table_dir: str, updates: DataFrame) -> Da
                              [stamp, F.col("rating"), F.col("rated_at")])
 
 
+def read_current_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current-ratings table as of its last committed merge."""
+    return read_current(spark, table_dir, schema_of("ratings"))
+
+
 def ratings_upsert_latest(spark: SparkSession, base_dir: str,
                           table_dir: str | None = None) -> DataFrame:
     """Merge the whole rating log into a current-ratings table (by default a

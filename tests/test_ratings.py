@@ -99,3 +99,19 @@ def test_line_fields_keep_empty_pieces(spark, tmp_path):
 def test_titles_keep_rating_count(spark, odd):
     n = R.ratings(spark, odd).count()
     assert R.ratings_with_titles(spark, odd).count() == n
+
+
+def test_merge_rewrites_only_touched_buckets(spark, scratch):
+    from tessera.operators.merge import current_layout
+    table = f"{scratch}/current"
+    rows = [(u, p, 3.0, "10") for u in range(40) for p in range(5)]
+    R.merge_ratings(spark, table, _ratings(spark, rows))
+    version, buckets, first = current_layout(spark, table)
+    assert version == 1 and buckets >= 2 and len(first) > 1
+    R.merge_ratings(spark, table, _ratings(spark, [(7, 2, 5.0, "20")]))
+    version, _, second = current_layout(spark, table)
+    changed = [b for b in second if second[b] != first.get(b)]
+    assert version == 2 and len(changed) == 1
+    current = {(r.user_id, r.product): r.rating
+               for r in R.read_current_ratings(spark, table).collect()}
+    assert len(current) == 200 and current[(7, 2)] == 5.0 and current[(7, 3)] == 3.0
