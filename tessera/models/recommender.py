@@ -31,11 +31,18 @@ TOP_N = 10
 
 
 def fit_als(spark: SparkSession, train: DataFrame) -> ALSModel:
+    """Fit the factor model.
+
+    User and item blocks follow the cluster's default parallelism (at least
+    ALS's usual 10), so each iteration's stages use every core instead of a
+    fixed ten tasks.
+    """
     checkpoint_root(spark)
+    blocks = max(10, spark.sparkContext.defaultParallelism)
     als = ALS(rank=RANK, maxIter=ITERATIONS, regParam=REGULARISATION, userCol="user_id",
               itemCol="product", ratingCol="rating", coldStartStrategy="drop", seed=ALS_SEED,
-              checkpointInterval=5, intermediateStorageLevel="MEMORY_AND_DISK",
-              finalStorageLevel="MEMORY_AND_DISK")
+              numUserBlocks=blocks, numItemBlocks=blocks, checkpointInterval=5,
+              intermediateStorageLevel="MEMORY_AND_DISK", finalStorageLevel="MEMORY_AND_DISK")
     return als.fit(train)
 
 
