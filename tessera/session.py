@@ -24,7 +24,8 @@ def build_session(master: str = "local[*]", app_name: str = "tessera",
 
     AQE re-plans joins and partition counts from runtime sizes (this is what
     turns a small dimension into a broadcast only once its size is known), the
-    session time zone is pinned to UTC and the web UI is off.
+    session time zone is pinned to UTC, checkpoint files of loop rounds are
+    removed once nothing refers to them, and the web UI is off.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
@@ -34,6 +35,7 @@ def build_session(master: str = "local[*]", app_name: str = "tessera",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
