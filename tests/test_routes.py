@@ -157,3 +157,30 @@ def test_known_fares(spark):
     fares = [round(r.f, 6) for r in spark.createDataFrame(
         [(692,), (654,), (1269,), (1670,)], "d int").select(route_fare("d").alias("f")).collect()]
     assert fares == [84.6, 82.7, 113.45, 133.5]
+
+
+def _random_graph(seed, vertices, edges):
+    import random
+    rnd = random.Random(seed)
+    out = set()
+    while len(out) < edges:
+        s, d = rnd.randrange(vertices), rnd.randrange(vertices)
+        out.add((s, d, rnd.choice([100, 250, 400, 400, 1200])))
+    # A self-loop, a parallel edge and a vertex that is only a destination.
+    out |= {(0, 0, 300), (1, 2, 999), (1, 2, 1000), (vertices - 1, vertices + 5, 50)}
+    return sorted(out)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_loops_on_random_graphs(spark, seed):
+    edges = _random_graph(seed, 25, 60)
+    df = spark.createDataFrame(edges, "src bigint, dst bigint, dist int")
+    ranks = {r.id: r.rank for r in pagerank(spark, df, 0.1).collect()}
+    expected = plain_pagerank(edges)
+    assert set(ranks) == set(expected)
+    assert all(math.isclose(ranks[v], expected[v], rel_tol=1e-9) for v in expected)
+    priced = df.withColumn("weight", 50 + df["dist"] / 20.0)
+    costs = {r.id: r.cost for r in shortest_paths(spark, priced, 1).collect()}
+    best = dijkstra(edges, 1, lambda e: 50 + e[2] / 20.0)
+    for v, c in best.items():
+        assert (math.isinf(c) and math.isinf(costs[v])) or math.isclose(costs[v], c, rel_tol=1e-9)
