@@ -19,7 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint_root
+from tessera.operators.relational import materialise
 
 # Name given to a vertex that appears only as an edge endpoint.
 DEFAULT_VERTEX_NAME = "nowhere"
@@ -70,11 +70,6 @@ def degrees(edges: DataFrame) -> DataFrame:
     return counted.withColumn("degree", F.col("in_degree") + F.col("out_degree"))
 
 
-def _materialise(spark: SparkSession, df: DataFrame) -> DataFrame:
-    checkpoint_root(spark)
-    return df.checkpoint(eager=True)
-
-
 def pagerank(spark: SparkSession, edges: DataFrame, tolerance: float = 0.1,
              max_rounds: int = 1000) -> DataFrame:
     """Tolerance-driven, unnormalised PageRank as ``(id, rank)``.
@@ -89,7 +84,7 @@ def pagerank(spark: SparkSession, edges: DataFrame, tolerance: float = 0.1,
     out_degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
     links = (edges.select("src", "dst").join(out_degree, "src")
              .persist(StorageLevel.MEMORY_AND_DISK))
-    state = _materialise(spark, vertex_ids(edges).select(
+    state = materialise(spark, vertex_ids(edges).select(
         "id", F.lit(RESET_PROBABILITY).alias("rank"), F.lit(RESET_PROBABILITY).alias("delta")))
     try:
         for _ in range(max_rounds):
@@ -100,7 +95,7 @@ def pagerank(spark: SparkSession, edges: DataFrame, tolerance: float = 0.1,
                 F.col("dst").alias("id"), (F.col("delta") / F.col("out_degree")).alias("share"))
             received = shares.groupBy("id").agg(F.sum("share").alias("received"))
             delta = F.lit(DAMPING) * F.coalesce(F.col("received"), F.lit(0.0))
-            state = _materialise(spark, state.join(received, "id", "left").select(
+            state = materialise(spark, state.join(received, "id", "left").select(
                 "id", (F.col("rank") + delta).alias("rank"), delta.alias("delta")))
         raise RuntimeError(f"PageRank did not settle within {max_rounds} rounds")
     finally:
@@ -121,7 +116,7 @@ def shortest_paths(spark: SparkSession, edges: DataFrame, source: int,
     links = (edges.select("src", "dst", F.col(weight).cast("double").alias("w"))
              .persist(StorageLevel.MEMORY_AND_DISK))
     ids = vertex_ids(edges)
-    cost = _materialise(spark, ids.select(
+    cost = materialise(spark, ids.select(
         "id", F.when(F.col("id") == F.lit(source), F.lit(0.0))
         .otherwise(F.lit(float("inf"))).alias("cost")))
     frontier = cost.where(F.col("id") == F.lit(source))
@@ -133,10 +128,10 @@ def shortest_paths(spark: SparkSession, edges: DataFrame, source: int,
             offers = (frontier.join(links, frontier["id"] == links["src"])
                       .groupBy(F.col("dst").alias("id"))
                       .agg(F.min(F.col("cost") + F.col("w")).alias("offer")))
-            improved = _materialise(spark, offers.join(cost, "id")
+            improved = materialise(spark, offers.join(cost, "id")
                                     .where(F.col("offer") < F.col("cost"))
                                     .select("id", F.col("offer").alias("cost")))
-            cost = _materialise(spark, cost.join(
+            cost = materialise(spark, cost.join(
                 improved.withColumnRenamed("cost", "better"), "id", "left").select(
                 "id", F.coalesce("better", "cost").alias("cost")))
             frontier = improved

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint_root
+from tessera.operators.relational import materialise
 
 
 def dense_codes(spark: SparkSession, values: DataFrame, group: str, value: str,
@@ -26,13 +26,12 @@ def dense_codes(spark: SparkSession, values: DataFrame, group: str, value: str,
     in ascending order.
     """
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    checkpoint_root(spark)
-    sliced = (values.select(group, value).where(F.col(value).isNotNull()).distinct()
+    slices = (values.select(group, value).where(F.col(value).isNotNull()).distinct()
               .repartitionByRange(n, group, value)
               .withColumn("_slice", F.spark_partition_id())
               .withColumn("_pos", F.row_number().over(
-                  Window.partitionBy("_slice", group).orderBy(value)) - 1)
-              .checkpoint(eager=True))
+                  Window.partitionBy("_slice", group).orderBy(value)) - 1))
+    sliced = materialise(spark, slices)
     sizes = sliced.groupBy("_slice", group).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(group).orderBy("_slice").rowsBetween(
         Window.unboundedPreceding, -1)

@@ -12,9 +12,11 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import checkpoint_root
+
 
 def _cols(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -125,3 +127,21 @@ def cached(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) ->
         yield stored
     finally:
         stored.unpersist()
+
+
+def materialise(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a checkpoint in the
+    shared checkpoint folder.
+
+    Used where a result is read several times (a loop round, a dictionary)
+    and must not be recomputed, or must not change between reads. It is
+    persisted first so that writing the checkpoint reuses the computed rows
+    instead of computing them a second time; the stored copy is released once
+    the checkpoint files exist.
+    """
+    checkpoint_root(spark)
+    stored = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return stored.checkpoint(eager=True)
+    finally:
+        stored.unpersist()

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import clock_hour, delay_label, truncate_number
 from tessera.operators.ranking import dense_codes
-from tessera.session import checkpoint_root, new_work_dir
+from tessera.operators.relational import materialise
+from tessera.session import new_work_dir
 from tessera.sources.tables import read_table
 from tessera.streaming.running import run_running_aggregate
 
@@ -178,8 +179,7 @@ def code_table(spark: SparkSession, flight_rows: DataFrame) -> DataFrame:
     checkpoint Catalyst pushes each filter below the window and the flights
     would be scanned once per kind.
     """
-    checkpoint_root(spark)
-    return category_codes(spark, flight_rows).checkpoint(eager=True)
+    return materialise(spark, category_codes(spark, flight_rows))
 
 
 def feature_columns(flight_rows: DataFrame, codes: DataFrame):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import route_description, route_fare
 from tessera.operators.graph import Graph, build_graph, degrees, pagerank, shortest_paths, triplets
-from tessera.session import checkpoint_root
+from tessera.operators.relational import materialise
 from tessera.sources.tables import read_table
 
 # Source airport used when none is given: the busiest origin in the flight data.
@@ -57,8 +57,7 @@ def route_graph(spark: SparkSession, base_dir: str) -> Graph:
     the flights (column pruning makes the uses differ, so Spark cannot share
     one exchange between them).
     """
-    checkpoint_root(spark)
-    routes = route_rows(flights(spark, base_dir)).checkpoint(eager=True)
+    routes = materialise(spark, route_rows(flights(spark, base_dir)))
     return build_graph(origin_names(routes), edges_of(routes))
 
 
