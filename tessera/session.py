@@ -18,17 +18,22 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "tessera",
+def build_session(master: str | None = None, app_name: str = "tessera",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
     AQE re-plans joins and partition counts from runtime sizes (this is what
     turns a small dimension into a broadcast only once its size is known), the
     session time zone is pinned to UTC, checkpoint files of loop rounds are
-    removed once nothing refers to them, and the web UI is off.
+    removed once nothing refers to them, and the web UI is off. Without
+    ``master`` the one given by ``spark-submit`` (or Spark's local default)
+    is used.
     """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     builder = (
-        SparkSession.builder.master(master).appName(app_name)
+        builder
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
