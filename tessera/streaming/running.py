@@ -22,6 +22,7 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tessera.sources.tables import read_stream_table, table_path
 
@@ -43,38 +44,73 @@ def stream_source(spark: SparkSession, base_dir: str, table: str,
     return read_stream_table(spark, path, table, max_files_per_trigger)
 
 
-def run_running_aggregate(spark: SparkSession, base_dir: str, table: str,
-                          keys: Sequence[str], aggregates: Sequence[Column], work_dir: str,
-                          source: str | None = None,
-                          derive: Callable[[DataFrame], DataFrame] | None = None,
-                          finish: Callable[[DataFrame], DataFrame] | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process every available input file, then return the current result.
+def start_running_aggregate(spark: SparkSession, base_dir: str, table: str,
+                            keys: Sequence[str], aggregates: Sequence[Column], work_dir: str,
+                            source: str | None = None,
+                            derive: Callable[[DataFrame], DataFrame] | None = None,
+                            max_files_per_trigger: int | None = None,
+                            every_seconds: float | None = None) -> StreamingQuery:
+    """Start the running aggregate and return its ``StreamingQuery``.
 
-    ``derive`` adds computed key columns to the stream; ``finish`` turns the
-    stored aggregate columns into the reported ones (for example a sum and a
-    count into a mean). ``work_dir`` holds the checkpoint and the change
-    table; reusing it resumes where the last run stopped.
+    With ``every_seconds`` the query keeps running, picking up new files at
+    that interval, until it is stopped; without it, it processes the files
+    available now and ends. ``work_dir`` holds the checkpoint and the change
+    table; starting again with the same ``work_dir`` resumes where the last
+    run stopped.
     """
     stream = stream_source(spark, base_dir, table, source, max_files_per_trigger)
     if derive is not None:
         stream = derive(stream)
     running = stream.groupBy(*keys).agg(*aggregates)
-    changes = f"{work_dir.rstrip('/')}/changes"
+    changes = changes_dir(work_dir)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn(BATCH_COLUMN, F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH_COLUMN).parquet(changes))
 
-    query = (running.writeStream.outputMode("update").foreachBatch(deliver)
-             .option("checkpointLocation", f"{work_dir.rstrip('/')}/checkpoint")
-             .trigger(availableNow=True).start())
+    writer = (running.writeStream.outputMode("update").foreachBatch(deliver)
+              .option("checkpointLocation", f"{work_dir.rstrip('/')}/checkpoint"))
+    if every_seconds:
+        writer = writer.trigger(processingTime=f"{every_seconds} seconds")
+    else:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def changes_dir(work_dir: str) -> str:
+    return f"{work_dir.rstrip('/')}/changes"
+
+
+def run_running_aggregate(spark: SparkSession, base_dir: str, table: str,
+                          keys: Sequence[str], aggregates: Sequence[Column], work_dir: str,
+                          source: str | None = None,
+                          derive: Callable[[DataFrame], DataFrame] | None = None,
+                          finish: Callable[[DataFrame], DataFrame] | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Process every available input file, then return the current result.
+
+    ``derive`` adds computed key columns to the stream; ``finish`` turns the
+    stored aggregate columns into the reported ones (for example a sum and a
+    count into a mean).
+    """
+    query = start_running_aggregate(spark, base_dir, table, keys, aggregates, work_dir,
+                                    source, derive, max_files_per_trigger)
     query.awaitTermination()
-    current = latest_per_key(spark, changes, keys, running.schema)
+    schema = query_schema(spark, base_dir, table, keys, aggregates, source, derive)
+    current = latest_per_key(spark, changes_dir(work_dir), keys, schema)
     return finish(current) if finish is not None else current
 
 
+def query_schema(spark: SparkSession, base_dir: str, table: str, keys: Sequence[str],
+                 aggregates: Sequence[Column], source: str | None,
+                 derive: Callable[[DataFrame], DataFrame] | None):
+    stream = stream_source(spark, base_dir, table, source)
+    if derive is not None:
+        stream = derive(stream)
+    return stream.groupBy(*keys).agg(*aggregates).schema
+
+
 def latest_per_key(spark: SparkSession, changes: str, keys: Sequence[str],
                    schema) -> DataFrame:
     """The newest change row of every key (an aggregate, not a window)."""

@@ -57,3 +57,27 @@ def test_replayed_batch_is_not_counted_twice(spark, odd, scratch):
             os.remove(os.path.join(commits, name))
     result = A.auction_stream_totals(spark, odd, source=source, work_dir=work)
     assert_matches(result, A.AUCTION_STREAM_TOTALS_SQL, odd)
+
+
+def test_long_running_query_picks_up_new_files(spark, odd, scratch):
+    from pyspark.sql import functions as F
+
+    from tessera.streaming.running import changes_dir, latest_per_key, start_running_aggregate
+    source, work = f"{scratch}/in", f"{scratch}/work"
+    _drop_files(odd, "bids", source, 2, [0])
+    query = start_running_aggregate(
+        spark, odd, "bids", ["auctionid"],
+        [F.count(F.lit(1)).alias("bid_count"), F.max("bid").alias("max_bid"),
+         F.max("bidtime").alias("last_bidtime")],
+        work, source=source, every_seconds=1)
+    try:
+        query.processAllAvailable()
+        _drop_files(odd, "bids", source, 2, [1])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    schema = "auctionid string, bid_count bigint, max_bid double, last_bidtime double"
+    from pyspark.sql.types import StructType
+    current = latest_per_key(spark, changes_dir(work), ["auctionid"],
+                             StructType.fromDDL(schema))
+    assert_matches(current, A.AUCTION_STREAM_TOTALS_SQL, odd)
