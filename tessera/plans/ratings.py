@@ -189,14 +189,19 @@ def demographic_rating_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raters, ratings and mean score per gender and age bracket.
 
     Users come from the valid lines of the profile file; ratings of users
-    without one drop out of the join.
+    without one drop out of the join. Ratings are first reduced to one row
+    per user (count and sum), so the join and the final aggregate see one row
+    per rater however many ratings a rater has; the counts and the mean are
+    the same as over the joined rating rows.
     """
     users = valid_users(read_table(spark, base_dir, "user_lines"))
-    joined = ratings(spark, base_dir).join(users, "user_id")
+    per_user = ratings(spark, base_dir).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_sum"))
+    joined = per_user.join(users, "user_id")
     return joined.groupBy("gender", "age").agg(
         F.countDistinct("user_id").alias("num_users"),
-        F.count(F.lit(1)).alias("num_ratings"),
-        F.avg("rating").alias("avg_rating"))
+        F.sum("_n").cast("bigint").alias("num_ratings"),
+        (F.sum("_sum") / F.sum("_n")).alias("avg_rating"))
 
 
 DEMOGRAPHIC_RATING_SUMMARY_SQL = r"""
