@@ -274,6 +274,8 @@ def export_category_year(spark: SparkSession, base_dir: str, out_dir: str,
     top3 = top_k_by_count(table, "category", 3, "inccount")
     if report_dir:
         write_json(top3, report_dir)
+        top3 = spark.read.schema("category STRING, inccount BIGINT").json(report_dir)
+    # Three rows: the report itself, for the job log.
     log.info("top categories: %s", [tuple(r) for r in top3.collect()])
     rows = (table.where((F.col("category") == F.lit(category))
                         & (year_suffix("date") == F.lit(year)))
