@@ -14,6 +14,16 @@ LOW_RATING = 1.0
 HIGH_PREDICTION = 4.0
 
 
+def align_on_keys(actual: DataFrame, predicted: DataFrame,
+                  keys: tuple[str, ...] = ("user_id", "product")) -> DataFrame:
+    """Put each actual value beside the prediction for the same key.
+
+    For predictions made outside the model's own ``transform`` (which keeps
+    the actual column already). Keys missing on either side drop out.
+    """
+    return actual.join(predicted, list(keys))
+
+
 def rating_abs_error(pairs: DataFrame, actual: str = "rating",
                      predicted: str = "prediction") -> DataFrame:
     """Sum, count and mean of |actual - predicted|."""

@@ -35,3 +35,13 @@ def test_accuracy_of_empty_input_is_null(spark):
     empty = spark.createDataFrame([], "label double, prediction double")
     r = MT.accuracy(empty).collect()[0]
     assert r.test_rows == 0 and r.accuracy is None
+
+
+def test_align_on_composite_keys(spark):
+    actual = spark.createDataFrame([(1, 10, 4.0), (1, 11, 2.0), (2, 10, 5.0)],
+                                   "user_id bigint, product bigint, rating double")
+    predicted = spark.createDataFrame([(1, 10, 3.5), (2, 10, 4.0), (3, 10, 1.0)],
+                                      "user_id bigint, product bigint, prediction double")
+    pairs = MT.align_on_keys(actual, predicted)
+    assert sorted(tuple(r) for r in pairs.collect()) == [(1, 10, 4.0, 3.5), (2, 10, 5.0, 4.0)]
+    assert MT.rating_abs_error(pairs).collect()[0].mae == 0.75
