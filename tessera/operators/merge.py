@@ -84,7 +84,8 @@ def merge_keep_latest(spark: SparkSession, table_dir: str, updates: DataFrame,
 
     For each key the row with the largest ``order`` tuple wins, whether it
     was already in the table or is new. ``buckets`` applies when the table
-    is created; later merges keep the table's own bucket count.
+    is created (pick it so a bucket holds about a file's worth, ~1 GB);
+    later merges keep the table's own bucket count.
     """
     version, existing, folders = current_layout(spark, table_dir)
     n = existing or buckets
@@ -97,10 +98,13 @@ def merge_keep_latest(spark: SparkSession, table_dir: str, updates: DataFrame,
     before = _read_buckets(spark, table_dir, [folders[b] for b in touched if b in folders],
                            updates.schema)
     rank = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)])
-    merged = (before.unionByName(updates).groupBy(*keys)
+    # One exchange: rows move to their bucket's task, and grouping by
+    # (bucket, key) needs no further shuffle, so each bucket is written by a
+    # single task as a single file set.
+    merged = (before.unionByName(updates).withColumn(BUCKET, bucket_of).repartition(BUCKET)
+              .groupBy(BUCKET, *keys)
               .agg(F.max_by(F.struct(*values), rank).alias("_v"))
-              .select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
-              .withColumn(BUCKET, bucket_of))
+              .select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values], BUCKET))
     folder = f"v{version + 1:08d}-{uuid.uuid4().hex[:8]}"
     merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{_root(table_dir)}/{folder}")
     lines = [(version + 1, n, b, f"{folder}/{BUCKET}={b}") for b in touched]
