@@ -4,7 +4,7 @@ The library answers questions about auction bids, police incident reports,
 address lookups, flight schedules (as a route graph and as a delay
 classifier) and movie ratings (reports and an ALS recommender). Every job
 takes a SparkSession plus the folder holding the input tables and returns a
-DataFrame; nothing is collected to the driver except a handful of scalars
+DataFrame; nothing is collected to the Spark driver except a handful of scalars
 that steer loops and model set-up.
 """
 
