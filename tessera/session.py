@@ -19,7 +19,8 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "tessera",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  extra: dict | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
     AQE re-plans joins and partition counts from runtime sizes (this is what
@@ -27,14 +28,17 @@ def build_session(master: str | None = None, app_name: str = "tessera",
     session time zone is pinned to UTC, checkpoint files of loop rounds are
     removed once nothing refers to them, and the web UI is off. Without
     ``master`` the one given by ``spark-submit`` (or Spark's local default)
-    is used.
+    is used. ``shuffle_partitions`` is left to the cluster unless given:
+    small local runs want a handful, a large cluster thousands, and AQE
+    coalesces small ones either way.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = (
         builder
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
