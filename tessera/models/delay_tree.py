@@ -42,7 +42,8 @@ def labelled_vectors(spark: SparkSession, base_dir: str, seed: int = SAMPLE_SEED
     # another pass over the flights.
     sizes = {r.kind: int(r.n) for r in codes.groupBy("kind").agg(F.count(F.lit(1)).alias("n"))
              .collect()}
-    arity = {**CALENDAR_ARITY, **{slot: sizes.get(kind, 0) for kind, slot in CATEGORY_SLOTS.items()}}
+    arity = dict(CALENDAR_ARITY)
+    arity.update({slot: sizes.get(kind, 0) for kind, slot in CATEGORY_SLOTS.items()})
     cols = balance_classes(feature_columns(rows, codes))
     slot_of = {FEATURE_NAMES[s]: s for s in list(CALENDAR_ARITY) + list(CATEGORY_SLOTS.values())}
     tagged = cols.select("label", "_split", *[

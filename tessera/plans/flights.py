@@ -175,9 +175,9 @@ UNION ALL SELECT 7, count(DISTINCT dest) FROM flights
 def code_table(spark: SparkSession, flight_rows: DataFrame) -> DataFrame:
     """:func:`category_codes` computed once and checkpointed.
 
-    The three code lookups each filter this table by kind; without the
-    checkpoint Catalyst pushes each filter below the window and the flights
-    would be scanned once per kind.
+    The three code lookups each read this table filtered by kind; computed
+    once, the flights are scanned for dictionaries a single time instead of
+    once per kind.
     """
     return materialise(spark, category_codes(spark, flight_rows))
 
