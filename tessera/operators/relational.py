@@ -116,7 +116,8 @@ def preview_rows(df: DataFrame, n: int, order: Sequence[str] | None = None) -> D
 
 
 @contextmanager
-def cached(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Iterator[DataFrame]:
+def cached(df: DataFrame,
+           level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Iterator[DataFrame]:
     """Keep ``df`` stored while several actions reuse it, then release it.
 
     Memory-and-disk storage spills instead of failing when the table does not

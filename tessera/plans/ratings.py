@@ -269,8 +269,9 @@ def rating_stream_movie_stats(spark: SparkSession, base_dir: str, source: str |
     return run_running_aggregate(
         spark, base_dir, "ratings", keys=["product"],
         aggregates=[F.count(F.lit(1)).alias("rating_count"), F.sum("rating").alias("rating_sum")],
-        finish=lambda t: t.select("product", "rating_count",
-                                  (F.col("rating_sum") / F.col("rating_count")).alias("avg_rating")),
+        finish=lambda t: t.select(
+            "product", "rating_count",
+            (F.col("rating_sum") / F.col("rating_count")).alias("avg_rating")),
         source=source, work_dir=work_dir or new_work_dir(spark, "rating-stream"))
 
 
