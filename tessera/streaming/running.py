@@ -11,7 +11,9 @@ id with dynamic partition overwrite, so a batch replayed after a failure
 replaces its own earlier attempt instead of adding to it. Together with the
 stream checkpoint (which files were read, and the state) this gives
 exactly-once results across stops and restarts. The current result is the
-latest change row of every key, found with one ``max_by`` aggregate.
+latest change row of every key, found with one ``max_by`` aggregate; for a
+long-running stream, :func:`compact` folds the change table into a base
+snapshot so reads stop growing with the number of batches.
 """
 
 from __future__ import annotations
@@ -111,14 +113,70 @@ def query_schema(spark: SparkSession, base_dir: str, table: str, keys: Sequence[
     return stream.groupBy(*keys).agg(*aggregates).schema
 
 
+COMPACTIONS = "_compactions"
+
+
+def _last_compaction(spark: SparkSession, work_dir: str) -> tuple[int, str] | None:
+    try:
+        marks = spark.read.schema("upto BIGINT, folder STRING").json(
+            f"{work_dir.rstrip('/')}/{COMPACTIONS}")
+    except AnalysisException:
+        return None
+    last = marks.orderBy(F.desc("upto")).limit(1).collect()
+    return (int(last[0].upto), last[0].folder) if last else None
+
+
 def latest_per_key(spark: SparkSession, changes: str, keys: Sequence[str],
                    schema) -> DataFrame:
-    """The newest change row of every key (an aggregate, not a window)."""
+    """The newest change row of every key (an aggregate, not a window).
+
+    After a :func:`compact`, only the compacted base and the batches after it
+    are read; older batch folders are pruned by their ``batch_id``.
+    """
     values = [f.name for f in schema.fields if f.name not in keys]
+    work_dir = changes.rstrip("/").rpartition("/")[0]
     try:
         table = spark.read.parquet(changes)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+    mark = _last_compaction(spark, work_dir)
+    if mark is not None:
+        upto, folder = mark
+        base = spark.read.parquet(f"{work_dir}/{folder}").withColumn(BATCH_COLUMN, F.lit(upto))
+        table = base.unionByName(table.where(F.col(BATCH_COLUMN) > F.lit(upto)))
     latest = table.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def compact(spark: SparkSession, work_dir: str, keys: Sequence[str], schema) -> int:
+    """Fold the change table into a base snapshot of the current rows.
+
+    Writes the current rows to a new folder and records the last batch it
+    covers; nothing is deleted. Safe to run while the stream is running: it
+    covers only batches already written, and later reads combine the base
+    with the batches after it. Returns the covered batch id (-1 if none).
+    """
+    changes = changes_dir(work_dir)
+    try:
+        upto = spark.read.parquet(changes).agg(F.max(BATCH_COLUMN)).collect()[0][0]
+    except AnalysisException:
+        return -1
+    if upto is None:
+        return -1
+    # Only batches up to ``upto`` go into the base, even if more arrive meanwhile.
+    values = [f.name for f in schema.fields if f.name not in keys]
+    mark = _last_compaction(spark, work_dir)
+    table = spark.read.parquet(changes).where(F.col(BATCH_COLUMN) <= F.lit(upto))
+    if mark is not None:
+        base = spark.read.parquet(f"{work_dir.rstrip('/')}/{mark[1]}").withColumn(
+            BATCH_COLUMN, F.lit(mark[0]))
+        table = base.unionByName(table.where(F.col(BATCH_COLUMN) > F.lit(mark[0])))
+    current = (table.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN))
+                                        .alias("_v"))
+               .select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]))
+    folder = f"base-{int(upto):010d}"
+    current.write.mode("errorifexists").parquet(f"{work_dir.rstrip('/')}/{folder}")
+    (spark.createDataFrame([(int(upto), folder)], "upto BIGINT, folder STRING").coalesce(1)
+     .write.mode("append").json(f"{work_dir.rstrip('/')}/{COMPACTIONS}"))
+    return int(upto)

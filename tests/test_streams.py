@@ -81,3 +81,24 @@ def test_long_running_query_picks_up_new_files(spark, odd, scratch):
     current = latest_per_key(spark, changes_dir(work), ["auctionid"],
                              StructType.fromDDL(schema))
     assert_matches(current, A.AUCTION_STREAM_TOTALS_SQL, odd)
+
+
+def test_compaction_keeps_the_result_and_prunes_old_batches(spark, odd, scratch):
+    from pyspark.sql.types import StructType
+
+    from tessera.streaming.running import changes_dir, compact, latest_per_key
+    source, work = f"{scratch}/in", f"{scratch}/work"
+    schema = StructType.fromDDL(
+        "auctionid string, bid_count bigint, max_bid double, last_bidtime double")
+    _drop_files(odd, "bids", source, 4, [0, 1])
+    A.auction_stream_totals(spark, odd, source=source, work_dir=work)
+    assert compact(spark, work, ["auctionid"], schema) >= 0
+    _drop_files(odd, "bids", source, 4, [2])
+    A.auction_stream_totals(spark, odd, source=source, work_dir=work)
+    assert compact(spark, work, ["auctionid"], schema) >= 1
+    _drop_files(odd, "bids", source, 4, [3])
+    result = A.auction_stream_totals(spark, odd, source=source, work_dir=work)
+    assert_matches(result, A.AUCTION_STREAM_TOTALS_SQL, odd)
+    plan = latest_per_key(spark, changes_dir(work), ["auctionid"], schema)._jdf \
+        .queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "batch_id" in plan
