@@ -77,6 +77,24 @@ FROM flights GROUP BY carrier
 """
 
 
+def route_delay_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per directed route (origin, destination): flights, cancellations,
+    delays over 40 minutes and mean departure delay, worst mean first."""
+    report = flights(spark, base_dir).groupBy("origin", "dest").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count_if(F.col("deptime").isNull()).alias("cancelled"),
+        F.count_if(F.col("depdelaymins") > F.lit(40.0)).alias("delayed"),
+        F.avg("depdelaymins").alias("avg_depdelay"))
+    return report.orderBy(F.desc_nulls_last("avg_depdelay"), "origin", "dest")
+
+
+ROUTE_DELAY_REPORT_SQL = """
+SELECT origin, dest, count(*) AS flights, count(*) FILTER (WHERE deptime IS NULL) AS cancelled,
+       count(*) FILTER (WHERE depdelaymins > 40) AS delayed, avg(depdelaymins) AS avg_depdelay
+FROM flights GROUP BY origin, dest ORDER BY avg_depdelay DESC NULLS LAST, origin, dest
+"""
+
+
 def delay_quantiles_by_carrier_approx(spark: SparkSession, base_dir: str,
                                       accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of departure delay per carrier.
