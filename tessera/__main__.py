@@ -21,6 +21,7 @@ JOB_PACKAGES = ("plans", "models")
 
 
 def resolve(name: str):
+    """The job function named by a dotted path under ``plans`` or ``models``."""
     module_name, _, function_name = name.rpartition(".")
     if module_name.split(".")[0] not in JOB_PACKAGES:
         raise SystemExit(f"jobs live under {', '.join(JOB_PACKAGES)}: got {name!r}")
@@ -32,6 +33,7 @@ def resolve(name: str):
 
 
 def parse_params(pairs: list[str]) -> dict:
+    """``NAME=VALUE`` pairs to keyword arguments; Python literals keep their type."""
     params = {}
     for pair in pairs:
         key, _, text = pair.partition("=")
@@ -43,6 +45,7 @@ def parse_params(pairs: list[str]) -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job, then show or write its result."""
     parser = argparse.ArgumentParser(prog="python -m tessera", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", help="module and function, e.g. plans.incidents.top_districts")

@@ -56,11 +56,13 @@ def labelled_vectors(spark: SparkSession, base_dir: str, seed: int = SAMPLE_SEED
 
 
 def train_test(df: DataFrame, fraction: float = TEST_FRACTION) -> tuple[DataFrame, DataFrame]:
+    """(training rows, test rows) by the ``_split`` draw taken at the scan."""
     test = F.col("_split") < F.lit(fraction)
     return df.where(~test), df.where(test)
 
 
 def fit_delay_tree(train: DataFrame, seed: int = SPLIT_SEED) -> DecisionTreeClassificationModel:
+    """The two-class Gini tree: depth 9, 7,000 bins, categorical slots from metadata."""
     tree = DecisionTreeClassifier(labelCol="label", featuresCol="features", impurity="gini",
                                   maxDepth=MAX_DEPTH, maxBins=MAX_BINS, seed=seed)
     return tree.fit(train)

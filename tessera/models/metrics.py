@@ -33,6 +33,7 @@ def rating_abs_error(pairs: DataFrame, actual: str = "rating",
 
 
 def is_false_positive(actual: str = "rating", predicted: str = "prediction") -> Column:
+    """True for a rating of at most 1 that is predicted at least 4."""
     return (F.col(actual) <= F.lit(LOW_RATING)) & (F.col(predicted) >= F.lit(HIGH_PREDICTION))
 
 

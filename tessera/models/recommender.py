@@ -47,6 +47,7 @@ def fit_als(spark: SparkSession, train: DataFrame) -> ALSModel:
 
 
 def train_side(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(training, test) ratings by the reproducible key-hash split."""
     return split_ratings(ratings(spark, base_dir).select("user_id", "product", "rating"))
 
 

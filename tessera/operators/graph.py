@@ -30,6 +30,8 @@ DAMPING = 1.0 - RESET_PROBABILITY
 
 @dataclass(frozen=True)
 class Graph:
+    """A property graph: ``vertices(id, name)`` and ``edges(src, dst, ...)``."""
+
     vertices: DataFrame
     edges: DataFrame
 

@@ -19,10 +19,12 @@ JOIN_COLUMNS = ("address", "category", "pddistrict")
 
 
 def address_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The (category, address) lookup."""
     return read_table(spark, base_dir, "address_categories")
 
 
 def address_districts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The (district, address) lookup."""
     return read_table(spark, base_dir, "address_districts")
 
 

@@ -27,6 +27,7 @@ DEFAULT_PRICE_THRESHOLD = 200.0
 
 
 def bids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The bid log with its declared schema."""
     return read_table(spark, base_dir, "bids")
 
 

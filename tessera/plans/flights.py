@@ -32,6 +32,7 @@ SAMPLE_SEED = 17
 
 
 def flights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The flight records with their declared schema."""
     return read_table(spark, base_dir, "flights")
 
 

@@ -34,6 +34,7 @@ DEFAULT_EXPORT_CATEGORY = "BURGLARY"
 
 
 def incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The incident reports with their declared schema."""
     return read_table(spark, base_dir, "incidents")
 
 

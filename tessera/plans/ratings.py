@@ -27,10 +27,12 @@ TEST_FRACTION = 0.2
 
 
 def ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rating log with its declared schema."""
     return read_table(spark, base_dir, "ratings")
 
 
 def movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Movie ids and titles from the catalogue."""
     return read_table(spark, base_dir, "movies").select("movie_id", "title")
 
 

@@ -29,6 +29,7 @@ LONG_ROUTE_MILES = 1000
 
 
 def flights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The flight records with their declared schema."""
     return read_table(spark, base_dir, "flights")
 
 
@@ -40,6 +41,7 @@ def route_rows(flight_rows: DataFrame) -> DataFrame:
 
 
 def edges_of(routes: DataFrame) -> DataFrame:
+    """The graph edges ``(src, dst, dist)`` of the route rows."""
     return routes.select("src", "dst", "dist")
 
 

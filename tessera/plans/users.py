@@ -21,6 +21,7 @@ class InvalidLinesError(ValueError):
 
 
 def user_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw lines of the user profile file."""
     return read_table(spark, base_dir, "user_lines")
 
 

@@ -33,6 +33,7 @@ def split_fields(line: Column | str, sep: str) -> Column:
 
 
 def strip_line(line: Column | str) -> Column:
+    """The line without surrounding spaces, tabs, carriage returns or newlines."""
     col = F.col(line) if isinstance(line, str) else line
     return F.regexp_replace(col, _SURROUNDING_SPACE, "")
 

@@ -13,6 +13,7 @@ from tessera.schemas import TABLES, schema_of
 
 
 def table_path(base_dir: str, table: str) -> str:
+    """Where ``table`` lives under ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{table}.parquet"
 
 

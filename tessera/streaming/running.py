@@ -81,6 +81,7 @@ def start_running_aggregate(spark: SparkSession, base_dir: str, table: str,
 
 
 def changes_dir(work_dir: str) -> str:
+    """The change table of a stream job's work folder."""
     return f"{work_dir.rstrip('/')}/changes"
 
 
@@ -107,6 +108,7 @@ def run_running_aggregate(spark: SparkSession, base_dir: str, table: str,
 def query_schema(spark: SparkSession, base_dir: str, table: str, keys: Sequence[str],
                  aggregates: Sequence[Column], source: str | None,
                  derive: Callable[[DataFrame], DataFrame] | None):
+    """The schema of the running aggregate (no data is read)."""
     stream = stream_source(spark, base_dir, table, source)
     if derive is not None:
         stream = derive(stream)
