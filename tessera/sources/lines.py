@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tessera.schemas import schema_of
+
 # Surrounding white space removed from a raw line before it is split.
 _SURROUNDING_SPACE = r"^[ \t\r\n\f]+|[ \t\r\n\f]+$"
 # A base-10 integer field: optional sign, then digits only.
@@ -95,6 +97,26 @@ def route_delimited(spark: SparkSession, path: str, schema: StructType,
     return valid, invalid
 
 
+# Field separators of the tables' delimited text form: comma-separated bid,
+# incident, address and flight files; double-colon movie and rating files.
+TEXT_SEPARATORS = {
+    "bids": ",", "incidents": ",", "address_categories": ",", "address_districts": ",",
+    "flights": ",", "movies": "::", "ratings": "::",
+}
+
+
+def read_text_table(spark: SparkSession, path: str, table: str,
+                    strict: bool = True) -> DataFrame:
+    """Read ``table`` from its delimited text form with the declared schema.
+
+    The text has no quoting, so a comma inside a comma-separated field (an
+    incident resolution such as ``ARREST, BOOKED``) makes the line invalid:
+    it fails a strict read and is dropped otherwise (see
+    :func:`route_delimited` to keep such lines).
+    """
+    return read_delimited(spark, path, schema_of(table), TEXT_SEPARATORS[table], strict)
+
+
 # --- user profile lines --------------------------------------------------------------
 
 USER_FIELDS = ("user_id", "gender", "age", "occupation", "zip")

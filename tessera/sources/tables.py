@@ -45,3 +45,14 @@ def register_views(spark: SparkSession, base_dir: str, tables: tuple[str, ...] =
     """Register each table as a temporary view under its own name, for SQL."""
     for table in tables:
         read_table(spark, base_dir, table).createOrReplaceTempView(table)
+
+
+def run_sql(spark: SparkSession, base_dir: str, text: str, args: dict | None = None,
+            tables: tuple[str, ...] = TABLES) -> DataFrame:
+    """Run SQL text over the tables under ``base_dir``, each named after itself.
+
+    ``args`` binds named parameters (``:name`` in the text), so values never
+    have to be pasted into the SQL string.
+    """
+    register_views(spark, base_dir, tables)
+    return spark.sql(text, args=args or None)

@@ -63,3 +63,23 @@ def test_empty_file_reads_empty(spark, tmp_path):
     folder = str(tmp_path / "empty")
     _write_lines(spark, [], folder)
     assert read_delimited(spark, folder, BIDS, ",").count() == 0
+
+
+def test_text_tables_round_trip_with_their_separators(spark, sf001, tmp_path):
+    from tessera.sources.lines import TEXT_SEPARATORS, read_text_table
+    for table in ("ratings", "flights"):
+        df = read_table(spark, sf001, table).na.drop()
+        folder = str(tmp_path / table)
+        df.select(F.concat_ws(TEXT_SEPARATORS[table], *[F.col(c).cast("string")
+                                                         for c in df.columns]).alias("v")) \
+            .write.text(folder)
+        back = read_text_table(spark, folder, table)
+        assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+
+
+def test_sql_text_with_bound_parameters(spark, sf001):
+    from tessera.sources.tables import run_sql
+    rows = run_sql(spark, sf001, "SELECT count(*) AS n FROM bids WHERE itemtype = :t",
+                   {"t": "console"}, tables=("bids",)).collect()
+    expected = read_table(spark, sf001, "bids").where("itemtype = 'console'").count()
+    assert rows[0].n == expected
