@@ -24,9 +24,14 @@ def partition_profile(df: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows")).orderBy("partition_id"))
 
 
-def hash_partitioned(df: DataFrame, partitions: int, *keys: str) -> DataFrame:
+def hash_layout(df: DataFrame, partitions: int, *keys: str) -> DataFrame:
     """Exactly ``partitions`` hash partitions; equal keys share a partition."""
-    return with_partition_id(df.repartition(partitions, *keys))
+    return df.repartition(partitions, *keys)
+
+
+def hash_partitioned(df: DataFrame, partitions: int, *keys: str) -> DataFrame:
+    """:func:`hash_layout`, each row tagged with its partition id."""
+    return with_partition_id(hash_layout(df, partitions, *keys))
 
 
 def range_partitioned_desc(df: DataFrame, partitions: int, measure: str,
@@ -51,4 +56,4 @@ def join_partitioned(left: DataFrame, right: DataFrame, key: str, partitions: in
     inputs instead does not hold: when both sides of a join are shuffles,
     Spark re-plans them with ``spark.sql.shuffle.partitions`` partitions.
     """
-    return left.join(right, key, how).repartition(partitions, key)
+    return hash_layout(left.join(right, key, how), partitions, key)

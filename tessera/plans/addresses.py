@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.partitioning import join_partitioned
+from tessera.operators.partitioning import hash_layout
 from tessera.operators.relational import count_by, group_values
+from tessera.operators.skew import salted_join
 from tessera.sources.tables import read_table
 
 JOIN_COLUMNS = ("address", "category", "pddistrict")
@@ -29,11 +30,11 @@ def address_districts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _address_join(spark: SparkSession, base_dir: str, how: str) -> DataFrame:
-    # A hot address multiplies on both sides; AQE's skew-join handling splits
-    # its partition across tasks instead of leaving it to one.
+    # A hot address multiplies on both sides (m x n pairs); the salted join
+    # spreads its pairs over many tasks instead of leaving them to one.
     left = address_categories(spark, base_dir)
     right = address_districts(spark, base_dir)
-    return left.join(right, "address", how).select(*JOIN_COLUMNS)
+    return salted_join(spark, left, right, "address", how).select(*JOIN_COLUMNS)
 
 
 def address_inner_join(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -72,10 +73,14 @@ FROM address_categories c RIGHT JOIN address_districts d ON c.address = d.addres
 def address_join_partitioned(spark: SparkSession, base_dir: str,
                              partitions: int = 8) -> DataFrame:
     """The inner address join in exactly ``partitions`` partitions, every row
-    of an address in one of them."""
-    joined = join_partitioned(address_categories(spark, base_dir),
-                              address_districts(spark, base_dir), "address", partitions)
-    return joined.select(*JOIN_COLUMNS)
+    of an address in one of them.
+
+    The layout is asked for on the join's output: when both inputs of a join
+    are shuffles, Spark re-plans them with ``spark.sql.shuffle.partitions``,
+    so partitioning the inputs would not fix the count.
+    """
+    joined = _address_join(spark, base_dir, "inner")
+    return hash_layout(joined, partitions, "address").select(*JOIN_COLUMNS)
 
 
 ADDRESS_JOIN_PARTITIONED_SQL = ADDRESS_INNER_JOIN_SQL

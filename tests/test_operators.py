@@ -95,3 +95,20 @@ def test_dense_codes_span_many_partitions(spark):
         for code, v in enumerate(sorted({v for gg, v in rows if gg == g and v is not None})):
             expected[(g, v)] = code
     assert got == expected
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "right", "full"])
+def test_salted_join_equals_plain_join(spark, how):
+    from tessera.operators.skew import hot_keys, salted_join
+    # Made-up keys: "hot" holds most rows on both sides; others are one-sided or null.
+    left = spark.createDataFrame(
+        [("hot", i) for i in range(40)] + [("a", 1), ("b", 2), (None, 3), ("only_left", 4)],
+        "k string, l int")
+    right = spark.createDataFrame(
+        [("hot", i) for i in range(30)] + [("a", 9), ("a", 8), (None, 7), ("only_right", 6)],
+        "k string, r int")
+    assert hot_keys(left, "k", 0.1) == ["hot"]
+    got = salted_join(spark, left, right, "k", how, hot_share=0.1, salts=5)
+    plain = left.join(right, "k", how)
+    assert got.count() == plain.count()
+    assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0
