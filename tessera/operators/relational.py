@@ -135,14 +135,9 @@ def materialise(spark: SparkSession, df: DataFrame) -> DataFrame:
     shared checkpoint folder.
 
     Used where a result is read several times (a loop round, a dictionary)
-    and must not be recomputed, or must not change between reads. It is
-    persisted first so that writing the checkpoint reuses the computed rows
-    instead of computing them a second time; the stored copy is released once
-    the checkpoint files exist.
+    and must not be recomputed, or must not change between reads. An eager
+    checkpoint runs a single job that computes the rows and writes them, so
+    nothing is computed twice and no cache is needed.
     """
     checkpoint_root(spark)
-    stored = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return stored.checkpoint(eager=True)
-    finally:
-        stored.unpersist()
+    return df.checkpoint(eager=True)
