@@ -6,8 +6,9 @@ only ever a destination. Edges are the distinct (origin id, destination id,
 distance) triples, so a route flown at two distances is two parallel edges.
 The fare of an edge is 50 + distance / 20.
 
-Edges and names are both aggregates over the flights scan, which is where
-the data volume is; everything after works on the small graph.
+Edges and names both come from one aggregate over the flights (the only
+pass over the data volume), checkpointed once per job; everything after
+works on the small graph.
 """
 
 from __future__ import annotations
