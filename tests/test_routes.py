@@ -184,3 +184,13 @@ def test_loops_on_random_graphs(spark, seed):
     best = dijkstra(edges, 1, lambda e: 50 + e[2] / 20.0)
     for v, c in best.items():
         assert (math.isinf(c) and math.isinf(costs[v])) or math.isclose(costs[v], c, rel_tol=1e-9)
+
+
+def test_important_airports_are_the_top_ranked_origins(spark, sf01):
+    ranks = plain_pagerank(_edges(sf01))
+    pairs = run_sql("SELECT DISTINCT org_id AS id, origin AS name FROM flights", sf01)
+    named = sorted(((-ranks[int(i)], int(i), n) for i, n in zip(pairs["id"], pairs["name"])))
+    expected = [(i, n) for _, i, n in named[:4]]
+    got = G.important_airports(spark, sf01).collect()
+    assert [(r.id, r.name) for r in got] == expected
+    assert all(math.isclose(r.rank, ranks[r.id], rel_tol=1e-9) for r in got)
