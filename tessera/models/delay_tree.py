@@ -13,6 +13,7 @@ all partitions; only the tree itself lives on the driver.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler, VectorIndexer
@@ -68,19 +69,36 @@ def fit_delay_tree(train: DataFrame, seed: int = SPLIT_SEED) -> DecisionTreeClas
     return tree.fit(train)
 
 
-def flight_delay_tree(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_or_fit_tree(spark: SparkSession, train: DataFrame,
+                     model_dir: str | None = None) -> DecisionTreeClassificationModel:
+    """The delay tree saved at ``model_dir``, or a new fit (saved there when
+    a folder is given), so several reports can share one fitted tree."""
+    if model_dir:
+        try:
+            return DecisionTreeClassificationModel.load(model_dir)
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+    model = fit_delay_tree(train)
+    if model_dir:
+        model.write().save(model_dir)
+    return model
+
+
+def flight_delay_tree(spark: SparkSession, base_dir: str,
+                      model_dir: str | None = None) -> DataFrame:
     """Train the balanced Gini tree on ~70% of rows and count its test errors."""
     data = labelled_vectors(spark, base_dir)
     train, test = train_test(data)
-    model = fit_delay_tree(train)
+    model = load_or_fit_tree(spark, train, model_dir)
     return confusion_counts(model.transform(test))
 
 
-def tree_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+def tree_summary(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
     """Depth, node count and split rules of the fitted delay tree."""
     data = labelled_vectors(spark, base_dir)
     train, _ = train_test(data)
-    model = fit_delay_tree(train)
+    model = load_or_fit_tree(spark, train, model_dir)
     return spark.createDataFrame(
         [(model.depth, model.numNodes, model.numFeatures, model.toDebugString)],
         "depth INT, num_nodes INT, num_features INT, rules STRING")
@@ -109,8 +127,10 @@ def flight_delay_deptime_tree(spark: SparkSession, base_dir: str,
     return accuracy(model.transform(test), label="indexedLabel")
 
 
-def delay_tree_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+def delay_tree_predictions(spark: SparkSession, base_dir: str,
+                           model_dir: str | None = None) -> DataFrame:
     """Label and prediction of every held-out row of the balanced delay tree."""
     data = labelled_vectors(spark, base_dir)
     train, test = train_test(data)
-    return fit_delay_tree(train).transform(test).select("label", "prediction")
+    model = load_or_fit_tree(spark, train, model_dir)
+    return model.transform(test).select("label", "prediction")
