@@ -32,6 +32,27 @@ def resolve(name: str):
     return job
 
 
+def list_jobs() -> list[tuple[str, str]]:
+    """(dotted name, first docstring paragraph) of every job: public
+    functions of the job modules that take ``spark`` and ``base_dir`` first
+    and return a DataFrame."""
+    import pkgutil
+
+    jobs = []
+    for package in JOB_PACKAGES:
+        pkg = importlib.import_module(f"tessera.{package}")
+        for info in pkgutil.iter_modules(pkg.__path__):
+            module = importlib.import_module(f"tessera.{package}.{info.name}")
+            for name, fn in inspect.getmembers(module, inspect.isfunction):
+                params = list(inspect.signature(fn).parameters)
+                returns = str(fn.__annotations__.get("return", ""))
+                if (fn.__module__ == module.__name__ and not name.startswith("_")
+                        and params[:2] == ["spark", "base_dir"] and "DataFrame" in returns):
+                    doc = (inspect.getdoc(fn) or "").split("\n\n")[0].replace("\n", " ")
+                    jobs.append((f"{package}.{info.name}.{name}", doc))
+    return sorted(jobs)
+
+
 def parse_params(pairs: list[str]) -> dict:
     """``NAME=VALUE`` pairs to keyword arguments; Python literals keep their type."""
     params = {}
@@ -48,14 +69,22 @@ def main(argv: list[str] | None = None) -> None:
     """Parse the command line, run the job, then show or write its result."""
     parser = argparse.ArgumentParser(prog="python -m tessera", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("job", help="module and function, e.g. plans.incidents.top_districts")
-    parser.add_argument("tables", help="folder holding the input tables")
+    parser.add_argument("job", nargs="?",
+                        help="module and function, e.g. plans.incidents.top_districts")
+    parser.add_argument("tables", nargs="?", help="folder holding the input tables")
+    parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
     parser.add_argument("--out", help="write the result to this new folder")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     parser.add_argument("--show", type=int, default=20, help="rows to show without --out")
     parser.add_argument("--master", help="Spark master; by default the session's own")
     args = parser.parse_args(argv)
+    if args.list:
+        for name, doc in list_jobs():
+            print(f"{name}\t{doc}")
+        return
+    if not args.job or not args.tables:
+        parser.error("give a job and a tables folder, or --list")
 
     from tessera.session import build_session
     job = resolve(args.job)

@@ -25,3 +25,11 @@ def test_writes_a_result_folder(spark, sf001, scratch):
     assert spark.read.parquet(out).count() == 3
     with pytest.raises(Exception):
         main(["plans.incidents.top_districts", sf001, "--out", out])
+
+
+def test_lists_every_job_module_function():
+    from tessera.__main__ import list_jobs
+    names = [n for n, _ in list_jobs()]
+    assert "plans.incidents.top_districts" in names
+    assert "models.recommender.als_evaluation" in names
+    assert all(n.split(".")[0] in ("plans", "models") for n in names)
