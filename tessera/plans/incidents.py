@@ -240,9 +240,13 @@ def partition_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def export_top_resolutions(spark: SparkSession, base_dir: str, out_dir: str,
                            k: int = 10) -> DataFrame:
     """Write the k commonest resolutions with their counts to ``out_dir``, one
-    JSON object per line, replacing earlier output; return what was written."""
+    JSON object per line; return what was written.
+
+    ``out_dir`` must be a new folder: earlier output is never deleted, so each
+    run writes its own folder (by default a new one in the shared work folder).
+    """
     top = top_k_by_count(incidents(spark, base_dir), "resolution", k, "inccount")
-    write_json_lines(top, out_dir, mode="overwrite")
+    write_json_lines(top, out_dir)
     written = spark.read.schema("resolution STRING, inccount BIGINT").json(out_dir)
     return order_by_count(written, "resolution", "inccount")
 
@@ -268,8 +272,9 @@ def export_category_year(spark: SparkSession, base_dir: str, out_dir: str,
 
     Reports the three commonest categories (logged, and written as JSON to
     ``report_dir`` when given), then writes address, resolution, date and time
-    of every row of ``category`` in ``year`` as JSON to ``out_dir``, replacing
-    earlier output. Returns the rows read back from ``out_dir``.
+    of every row of ``category`` in ``year`` as JSON to ``out_dir``, a new
+    folder (earlier output is never deleted). Returns the rows read back from
+    ``out_dir``.
     """
     table = incidents(spark, base_dir)
     top3 = top_k_by_count(table, "category", 3, "inccount")
@@ -281,7 +286,7 @@ def export_category_year(spark: SparkSession, base_dir: str, out_dir: str,
     rows = (table.where((F.col("category") == F.lit(category))
                         & (year_suffix("date") == F.lit(year)))
             .select("address", "resolution", "date", "time"))
-    write_json(rows, out_dir, mode="overwrite")
+    write_json(rows, out_dir)
     return spark.read.schema("address STRING, resolution STRING, date STRING, time STRING") \
         .json(out_dir)
 

@@ -5,12 +5,14 @@ state store, partitioned by key across ``spark.sql.shuffle.partitions``
 tasks. There is no watermark: no row is ever dropped as late, whatever order
 files or rows arrive in.
 
-Each micro-batch emits only the keys it changed (update mode). A
-``foreachBatch`` sink writes them into a change table partitioned by batch
-id with dynamic partition overwrite, so a batch replayed after a failure
-replaces its own earlier attempt instead of adding to it. Together with the
-stream checkpoint (which files were read, and the state) this gives
-exactly-once results across stops and restarts. The current result is the
+Each micro-batch emits only the keys it changed (update mode), with their
+full running values. A ``foreachBatch`` sink appends them to a change table
+partitioned by batch id; nothing is ever overwritten or deleted. A batch
+replayed after a failure recomputes the same values from the checkpointed
+state and appends them again under the same batch id, and since the current
+result takes, for every key, its row from the newest batch, the copy changes
+nothing. Together with the stream checkpoint (which files were read, and
+the state) this gives exactly-once results across stops and restarts. The current result is the
 latest change row of every key, found with one ``max_by`` aggregate; for a
 long-running stream, :func:`compact` folds the change table into a base
 snapshot so reads stop growing with the number of batches.
@@ -68,8 +70,7 @@ def start_running_aggregate(spark: SparkSession, base_dir: str, table: str,
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn(BATCH_COLUMN, F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH_COLUMN).parquet(changes))
+         .write.mode("append").partitionBy(BATCH_COLUMN).parquet(changes))
 
     writer = (running.writeStream.outputMode("update").foreachBatch(deliver)
               .option("checkpointLocation", f"{work_dir.rstrip('/')}/checkpoint"))

@@ -96,9 +96,11 @@ def test_resolutions_written_as_json_lines(spark, odd, scratch):
     assert [set(x) for x in lines] == [{"resolution", "inccount"}] * len(lines)
     assert sorted((x["resolution"] or "", x["inccount"]) for x in lines) == sorted(
         (r.resolution or "", r.inccount) for r in rows)
-    # A second run replaces the first output instead of adding to it.
-    I.export_top_resolutions(spark, odd, out, k=3)
-    assert spark.read.json(out).count() == 3
+    # Earlier output is never deleted: a second run into the same folder fails
+    # and leaves the first output as it was.
+    with pytest.raises(Exception):
+        I.export_top_resolutions(spark, odd, out, k=3)
+    assert spark.read.json(out).count() == len(rows)
 
 
 def test_year_forms_edge_cases(spark, scratch):
