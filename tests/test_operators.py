@@ -112,3 +112,21 @@ def test_salted_join_equals_plain_join(spark, how):
     plain = left.join(right, "k", how)
     assert got.count() == plain.count()
     assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("seed", [3, 4])
+def test_salted_join_on_random_bags(spark, seed):
+    import random
+
+    from tessera.operators.skew import salted_join
+    rnd = random.Random(seed)
+    keys = [None, "h1", "h2"] + [f"k{i}" for i in range(12)]
+    weights = [1, 30, 15] + [1] * 12
+    left = spark.createDataFrame([(rnd.choices(keys, weights)[0], i) for i in range(300)],
+                                 "k string, l int")
+    right = spark.createDataFrame([(rnd.choices(keys, weights)[0], i) for i in range(200)],
+                                  "k string, r int")
+    for how in ("inner", "left", "right"):
+        got = salted_join(spark, left, right, "k", how, hot_share=0.05, salts=4)
+        plain = left.join(right, "k", how)
+        assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0, how
