@@ -16,6 +16,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# State store for stream aggregates: keeps state on local disk in RocksDB
+# instead of executor memory, so many keys do not exhaust the heap. A stream's
+# checkpoint records the provider it started with.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(master: str | None = None, app_name: str = "tessera",
@@ -26,7 +30,8 @@ def build_session(master: str | None = None, app_name: str = "tessera",
     AQE re-plans joins and partition counts from runtime sizes (this is what
     turns a small dimension into a broadcast only once its size is known), the
     session time zone is pinned to UTC, checkpoint files of loop rounds are
-    removed once nothing refers to them, and the web UI is off. Without
+    removed once nothing refers to them, stream state lives in RocksDB, and
+    the web UI is off. Without
     ``master`` the one given by ``spark-submit`` (or Spark's local default)
     is used. ``shuffle_partitions`` is left to the cluster unless given:
     small local runs want a handful, a large cluster thousands, and AQE
@@ -45,6 +50,7 @@ def build_session(master: str | None = None, app_name: str = "tessera",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
