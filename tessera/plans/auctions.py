@@ -190,14 +190,17 @@ FROM per_auction
 """
 
 
-def export_bids_parquet(spark: SparkSession, base_dir: str, out_path: str) -> DataFrame:
+def export_bids_parquet(spark: SparkSession, base_dir: str, out_path: str,
+                        partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Save the typed bids as Parquet at a new path and report what was saved.
 
     Fails, leaving ``out_path`` untouched, if it already exists. The report
     (distinct auctions and rows written) is read back from the written table,
     which both avoids a second pass over the source and checks the round trip.
+    With ``partition_by`` (for example ``("itemtype",)``) the table is laid
+    out for partition pruning.
     """
-    write_parquet_new(bids(spark, base_dir), out_path)
+    write_parquet_new(bids(spark, base_dir), out_path, partition_by)
     written = spark.read.parquet(out_path)
     return written.agg(F.countDistinct("auctionid").alias("distinct_auctions"),
                        F.count(F.lit(1)).alias("rows_written"))

@@ -70,3 +70,13 @@ def test_distinct_bidders_estimate_within_five_percent(spark, odd):
     exact = run_sql("SELECT itemtype, count(DISTINCT bidder) AS n FROM bids GROUP BY itemtype", odd)
     for itemtype, n in zip(exact["itemtype"], exact["n"]):
         assert abs(got[itemtype] - n) <= 0.05 * n
+
+
+def test_partitioned_export_prunes_on_read(spark, odd, scratch):
+    out = f"{scratch}/by_type"
+    r = A.export_bids_parquet(spark, odd, out, partition_by=("itemtype",)).collect()[0]
+    assert r.rows_written == A.bids(spark, odd).count()
+    back = spark.read.parquet(out).where("itemtype = 'console'")
+    plan = back._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "itemtype" in plan
+    assert back.count() == A.bids(spark, odd).where("itemtype = 'console'").count()
