@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import clock_hour, delay_label, truncate_number
+from tessera.functions.columns import clock_hour, delay_label, truncate_number, uniform_hash
 from tessera.operators.ranking import dense_codes
 from tessera.operators.relational import materialise
 from tessera.session import new_work_dir
@@ -249,14 +249,16 @@ WHERE f.depdelaymins IS NOT NULL
 
 
 def with_draws(flight_rows: DataFrame, seed: int, *names: str) -> DataFrame:
-    """Add one uniform draw per name, taken as the rows are scanned.
+    """Add one uniform draw in [0, 1) per name to rows read from files.
 
-    Drawing before any shuffle ties each row's draw to its place in the
-    input files, so a rerun with the same seed draws the same values, and
-    exact repeated rows still get independent draws.
+    A draw is a seeded hash of the row's file and its position in that file,
+    so it is the same on every rerun with the same seed, whatever the
+    cluster size or split settings, exact repeated rows still get
+    independent draws, and no shuffle is needed.
     """
+    where = [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
     for i, name in enumerate(names):
-        flight_rows = flight_rows.withColumn(name, F.rand(seed + i))
+        flight_rows = flight_rows.withColumn(name, uniform_hash(seed + i, *where))
     return flight_rows
 
 

@@ -116,3 +116,15 @@ def test_tree_reports_share_a_saved_model(spark, sf001, scratch):
     again = T.tree_summary(spark, sf001, model_dir=folder).collect()[0]
     assert first == again
     assert counts == T.flight_delay_tree(spark, sf001).collect()[0]
+
+
+def test_sample_does_not_depend_on_split_settings(spark, sf01):
+    first = FL.balanced_flight_sample(spark, sf01).collect()
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        again = FL.balanced_flight_sample(spark, sf01)
+        assert FL.flights(spark, sf01).rdd.getNumPartitions() > 1
+        assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
