@@ -22,6 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SALT = "_salt"
+# Most salts per hot key by default: each salt copies the other side's rows of
+# that key once, so the count is kept small even on clusters with thousands of
+# shuffle partitions.
+MAX_SALTS = 32
 
 
 def hot_keys(df: DataFrame, key: str, hot_share: float) -> list:
@@ -35,10 +39,11 @@ def hot_keys(df: DataFrame, key: str, hot_share: float) -> list:
 def salted_join(spark: SparkSession, left: DataFrame, right: DataFrame, key: str,
                 how: str = "inner", hot_share: float = 0.01, salts: int | None = None,
                 seed: int = 11) -> DataFrame:
-    """``left.join(right, key, how)`` with hot keys spread over ``salts`` tasks."""
+    """``left.join(right, key, how)`` with hot keys spread over ``salts`` tasks
+    (by default the shuffle partition count, at most 32)."""
     if how in ("full", "outer", "full_outer", "fullouter"):
         return left.join(right, key, how)
-    n = salts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = salts or min(MAX_SALTS, int(spark.conf.get("spark.sql.shuffle.partitions")))
     salted_side, copied_side = (right, left) if how in ("right", "right_outer", "rightouter") \
         else (left, right)
     hot = hot_keys(salted_side, key, hot_share)
