@@ -57,7 +57,7 @@ def labelled_vectors(spark: SparkSession, base_dir: str, seed: int = SAMPLE_SEED
 
 
 def train_test(df: DataFrame, fraction: float = TEST_FRACTION) -> tuple[DataFrame, DataFrame]:
-    """(training rows, test rows) by the ``_split`` draw taken at the scan."""
+    """(training rows, test rows) by the ``_split`` draw of each flight row."""
     test = F.col("_split") < F.lit(fraction)
     return df.where(~test), df.where(test)
 
