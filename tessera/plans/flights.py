@@ -96,6 +96,31 @@ FROM flights GROUP BY origin, dest ORDER BY avg_depdelay DESC NULLS LAST, origin
 """
 
 
+def origin_delay_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per origin airport: flights that left more than 40 minutes late and
+    their share of all such flights, largest share first (ties by origin).
+
+    The total is a scalar subquery over the same counts, so the share needs
+    no window over all origins.
+    """
+    per_origin = flights(spark, base_dir).groupBy("origin").agg(
+        F.count_if(F.col("depdelaymins") > F.lit(40.0)).alias("delayed"))
+    total = per_origin.agg(F.sum("delayed")).scalar()
+    share = F.when(total > 0, F.col("delayed") / total)
+    return (per_origin.select("origin", "delayed", share.alias("delay_share"))
+            .orderBy(F.desc_nulls_last("delay_share"), "origin"))
+
+
+ORIGIN_DELAY_SHARE_SQL = """
+WITH per_origin AS (
+  SELECT origin, count(*) FILTER (WHERE depdelaymins > 40) AS delayed FROM flights GROUP BY origin)
+SELECT origin, delayed,
+       CASE WHEN (SELECT sum(delayed) FROM per_origin) > 0
+            THEN delayed / (SELECT sum(delayed) FROM per_origin) END AS delay_share
+FROM per_origin ORDER BY delay_share DESC NULLS LAST, origin
+"""
+
+
 def delay_quantiles_by_carrier_approx(spark: SparkSession, base_dir: str,
                                       accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of departure delay per carrier.

@@ -12,6 +12,7 @@ CASES = [
     (FL.flight_delay_labels, FL.FLIGHT_DELAY_LABELS_SQL, False),
     (FL.carrier_delay_report, FL.CARRIER_DELAY_REPORT_SQL, False),
     (FL.route_delay_report, FL.ROUTE_DELAY_REPORT_SQL, True),
+    (FL.origin_delay_share, FL.ORIGIN_DELAY_SHARE_SQL, True),
     (FL.origin_hour_delay_stream, FL.ORIGIN_HOUR_DELAY_STREAM_SQL, False),
     (FL.flight_category_codes, FL.FLIGHT_CATEGORY_CODES_SQL, False),
     (FL.flight_categorical_arity, FL.FLIGHT_CATEGORICAL_ARITY_SQL, False),
