@@ -29,11 +29,15 @@ MAX_SALTS = 32
 
 
 def hot_keys(df: DataFrame, key: str, hot_share: float) -> list:
-    """Keys holding more than ``hot_share`` of ``df``'s rows (never null)."""
-    total = df.agg(F.count(F.lit(1))).scalar()
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return [r[0] for r in counts.where(F.col("_n") > total * F.lit(hot_share))
-            .select(key).collect()]
+    """Keys holding more than ``hot_share`` of ``df``'s rows (never null).
+
+    One aggregate: the total is the sum of the per-key counts, so the scalar
+    subquery and the filter read the same exchange.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).scalar()
+    hot = counts.where(F.col(key).isNotNull() & (F.col("_n") > total * F.lit(hot_share)))
+    return [r[0] for r in hot.select(key).collect()]
 
 
 def salted_join(spark: SparkSession, left: DataFrame, right: DataFrame, key: str,
