@@ -47,6 +47,21 @@ def top_k_by_count(df: DataFrame, keys: str | Sequence[str], k: int,
     return order_by_count(count_by(df, keys, name), keys, name).limit(k)
 
 
+def top_k_by_count_sql(spark: SparkSession, df: DataFrame, key: str, k: int,
+                       name: str = "count") -> DataFrame:
+    """:func:`top_k_by_count` asked as Spark SQL text.
+
+    The column name is bound with ``IDENTIFIER`` and k as a parameter, so no
+    value is pasted into the SQL; Catalyst plans it exactly like the
+    DataFrame form.
+    """
+    return spark.sql(
+        "SELECT IDENTIFIER(:key), count(*) AS IDENTIFIER(:name) FROM {table} "
+        "GROUP BY IDENTIFIER(:key) "
+        "ORDER BY IDENTIFIER(:name) DESC, IDENTIFIER(:key) ASC NULLS LAST LIMIT :k",
+        args={"key": key, "name": name, "k": int(k)}, table=df)
+
+
 def group_size_stats(df: DataFrame, keys: str | Sequence[str], prefix: str = "",
                      include_avg: bool = True) -> DataFrame:
     """One row: smallest, mean and largest number of rows per key group."""

@@ -130,3 +130,13 @@ def test_salted_join_on_random_bags(spark, seed):
         got = salted_join(spark, left, right, "k", how, hot_share=0.05, salts=4)
         plain = left.join(right, "k", how)
         assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0, how
+
+
+@pytest.mark.parametrize("key,k", [("category", 3), ("address", 5), ("resolution", 10),
+                                   ("pddistrict", 5)])
+def test_sql_text_top_k_equals_dataframe_form(spark, odd, key, k):
+    from tessera.plans.incidents import incidents
+    df = incidents(spark, odd)
+    sql_form = RL.top_k_by_count_sql(spark, df, key, k, "inccount").collect()
+    assert sql_form == RL.top_k_by_count(df, key, k, "inccount").collect()
+    assert len(sql_form) == k
