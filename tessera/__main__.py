@@ -47,7 +47,7 @@ def list_jobs() -> list[tuple[str, str]]:
                 params = list(inspect.signature(fn).parameters)
                 returns = str(fn.__annotations__.get("return", ""))
                 if (fn.__module__ == module.__name__ and not name.startswith("_")
-                        and params[:2] == ["spark", "base_dir"] and "DataFrame" in returns):
+                        and params[:2] == ["spark", "base_dir"] and returns == "DataFrame"):
                     doc = (inspect.getdoc(fn) or "").split("\n\n")[0].replace("\n", " ")
                     jobs.append((f"{package}.{info.name}.{name}", doc))
     return sorted(jobs)
