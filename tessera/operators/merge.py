@@ -32,7 +32,10 @@ from pyspark.sql.types import StructType
 MANIFEST = "_manifest"
 BUCKET = "part_bucket"
 MANIFEST_SCHEMA = "version BIGINT, buckets INT, bucket INT, folder STRING"
-DEFAULT_BUCKETS = 64
+# Bucket sizing when a table is created: about this many rows per bucket
+# (roughly a large Parquet file), and at most this many buckets.
+ROWS_PER_BUCKET = 5_000_000
+MAX_BUCKETS = 4096
 
 
 def _root(table_dir: str) -> str:
@@ -79,16 +82,16 @@ def read_current(spark: SparkSession, table_dir: str, schema: StructType) -> Dat
 
 def merge_keep_latest(spark: SparkSession, table_dir: str, updates: DataFrame,
                       keys: Sequence[str], order: Sequence[Column],
-                      buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                      buckets: int | None = None) -> DataFrame:
     """Upsert ``updates`` into the table at ``table_dir`` and return it.
 
     For each key the row with the largest ``order`` tuple wins, whether it
-    was already in the table or is new. ``buckets`` applies when the table
-    is created (pick it so a bucket holds about a file's worth, ~1 GB);
-    later merges keep the table's own bucket count.
+    was already in the table or is new. The bucket count is fixed when the
+    table is created: ``buckets`` if given, else one bucket per
+    ``ROWS_PER_BUCKET`` rows of the first merge; later merges keep it.
     """
     version, existing, folders = current_layout(spark, table_dir)
-    n = existing or buckets
+    n = existing or buckets or min(MAX_BUCKETS, max(1, -(-updates.count() // ROWS_PER_BUCKET)))
     bucket_of = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n)).cast("int")
     touched = sorted(int(r[0]) for r in updates.select(bucket_of).distinct().collect())
     if not touched:

@@ -227,7 +227,8 @@ GROUP BY u.gender, u.age
 
 # --- merge and stream ------------------------------------------------------------------------
 
-def merge_ratings(spark: SparkSession, table_dir: str, updates: DataFrame) -> DataFrame:
+def merge_ratings(spark: SparkSession, table_dir: str, updates: DataFrame,
+                  buckets: int | None = None) -> DataFrame:
     """Upsert rating rows into the current-ratings table at ``table_dir``.
 
     Keeps one row per (user, product): the one with the latest ``rated_at``
@@ -238,7 +239,7 @@ def merge_ratings(spark: SparkSession, table_dir: str, updates: DataFrame) -> Da
                        F.lit(-(2 ** 63)).cast("bigint"))
     rows = updates.select("user_id", "product", "rating", "rated_at")
     return merge_keep_latest(spark, table_dir, rows, ["user_id", "product"],
-                             [stamp, F.col("rating"), F.col("rated_at")])
+                             [stamp, F.col("rating"), F.col("rated_at")], buckets)
 
 
 def read_current_ratings(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -105,7 +105,7 @@ def test_merge_rewrites_only_touched_buckets(spark, scratch):
     from tessera.operators.merge import current_layout
     table = f"{scratch}/current"
     rows = [(u, p, 3.0, "10") for u in range(40) for p in range(5)]
-    R.merge_ratings(spark, table, _ratings(spark, rows))
+    R.merge_ratings(spark, table, _ratings(spark, rows), buckets=16)
     version, buckets, first = current_layout(spark, table)
     assert version == 1 and buckets >= 2 and len(first) > 1
     R.merge_ratings(spark, table, _ratings(spark, [(7, 2, 5.0, "20")]))
@@ -115,3 +115,12 @@ def test_merge_rewrites_only_touched_buckets(spark, scratch):
     current = {(r.user_id, r.product): r.rating
                for r in R.read_current_ratings(spark, table).collect()}
     assert len(current) == 200 and current[(7, 2)] == 5.0 and current[(7, 3)] == 3.0
+
+
+def test_bucket_count_follows_the_first_merge(spark, scratch):
+    from tessera.operators.merge import current_layout
+    table = f"{scratch}/small"
+    R.merge_ratings(spark, table, _ratings(spark, [(1, 1, 4.0, "5"), (2, 1, 3.0, "6")]))
+    assert current_layout(spark, table)[1] == 1
+    R.merge_ratings(spark, table, _ratings(spark, [(3, 1, 2.0, "7")]), buckets=64)
+    assert current_layout(spark, table)[1] == 1
