@@ -51,3 +51,9 @@ def test_graph_jobs_read_the_materialised_routes_not_the_flights(spark, sf01):
 def test_no_python_in_the_report_plans(spark, sf01):
     for job in (I.incidents_per_year, R.demographic_rating_summary, A.auction_summary_report):
         assert "EvalPython" not in plan_of(job(spark, sf01))
+
+
+def test_address_join_salts_its_hot_addresses(spark, sf01):
+    plan = plan_of(AD.address_inner_join(spark, sf01))
+    assert "Generate explode" in plan and "Union" in plan
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
