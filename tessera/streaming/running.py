@@ -27,6 +27,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tessera.sources.tables import read_stream_table, table_path
 
@@ -108,7 +109,7 @@ def run_running_aggregate(spark: SparkSession, base_dir: str, table: str,
 
 def query_schema(spark: SparkSession, base_dir: str, table: str, keys: Sequence[str],
                  aggregates: Sequence[Column], source: str | None,
-                 derive: Callable[[DataFrame], DataFrame] | None):
+                 derive: Callable[[DataFrame], DataFrame] | None) -> StructType:
     """The schema of the running aggregate (no data is read)."""
     stream = stream_source(spark, base_dir, table, source)
     if derive is not None:
@@ -116,6 +117,7 @@ def query_schema(spark: SparkSession, base_dir: str, table: str, keys: Sequence[
     return stream.groupBy(*keys).agg(*aggregates).schema
 
 
+# Marker lines of compactions: the last batch each base snapshot covers.
 COMPACTIONS = "_compactions"
 
 
@@ -130,7 +132,7 @@ def _last_compaction(spark: SparkSession, work_dir: str) -> tuple[int, str] | No
 
 
 def latest_per_key(spark: SparkSession, changes: str, keys: Sequence[str],
-                   schema) -> DataFrame:
+                   schema: StructType) -> DataFrame:
     """The newest change row of every key (an aggregate, not a window).
 
     After a :func:`compact`, only the compacted base and the batches after it
@@ -152,7 +154,8 @@ def latest_per_key(spark: SparkSession, changes: str, keys: Sequence[str],
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def compact(spark: SparkSession, work_dir: str, keys: Sequence[str], schema) -> int:
+def compact(spark: SparkSession, work_dir: str, keys: Sequence[str],
+            schema: StructType) -> int:
     """Fold the change table into a base snapshot of the current rows.
 
     Writes the current rows to a new folder and records the last batch it
