@@ -28,7 +28,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 WORD = re.compile(r" *[^ ]+| +")
 # Words that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 1_000_000
 LONGEST_REMEMBERED = 64
 
 
@@ -67,14 +67,41 @@ class PieceCodec(dict):
             if text:
                 self.automaton.add_word(text, (len(text), score, i))
         self.automaton.make_automaton()
+        self.lengths = [len(text) for text, _ in self.pieces]
+        self.single = {text for text, _ in self.pieces if len(text) == 1}
         self.unknown = min(score for _, score in self.pieces) - 10
         self.by_word = not any(" " in text.lstrip(" ") for text, _ in self.pieces)
         for value, i in enumerate(self.byte_ids):
             self.texts[i] = bytes([value])
 
     def __missing__(self, word: str) -> bytes:
-        best, back, at = [0.0], [(0, -1)], 0
         size = len(word)
+        if self.single.issuperset(word):
+            found = np.array(self._segment(word, size), dtype=np.int32).tobytes()
+        else:
+            found = np.array(self._segment_with_bytes(word, size), dtype=np.int32).tobytes()
+        if size <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[word] = found
+        return found
+
+    def _segment(self, word: str, size: int) -> list[int]:
+        """Best pieces of a word whose characters all are pieces themselves."""
+        best, last = [0.0] + [-1e300] * size, [0] * (size + 1)
+        for end, (length, score, piece) in self.automaton.iter(word):
+            total = best[end + 1 - length] + score
+            if total > best[end + 1]:
+                best[end + 1], last[end + 1] = total, piece
+        ids = []
+        while size:
+            ids.append(last[size])
+            size -= self.lengths[last[size]]
+        return ids[::-1]
+
+    def _segment_with_bytes(self, word: str, size: int) -> list[int]:
+        """Best pieces of a word where single characters may become bytes."""
+        best, back, at = [0.0], [(0, -1)], 0
         for end, (length, score, piece) in self.automaton.iter(word):
             while at <= end:
                 best.append(best[at] + self.unknown)
@@ -84,6 +111,7 @@ class PieceCodec(dict):
             if total > best[end + 1]:
                 best[end + 1], back[end + 1] = total, (length, piece)
         while at < size:
+            best.append(best[at] + self.unknown)
             back.append((1, -1))
             at += 1
         ids: list[int] = []
@@ -94,12 +122,7 @@ class PieceCodec(dict):
             else:
                 ids += [self.byte_ids[b] for b in reversed(word[at - 1].encode())]
             at -= length
-        found = np.array(ids[::-1], dtype=np.int32).tobytes()
-        if size <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
-            self[word] = found
-        return found
+        return ids[::-1]
 
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of a text; its first word counts as one after a space."""

@@ -54,17 +54,18 @@ class SeverityModel:
         texts, features = texts[used], features[used]
         scale = evidence[features] / 3
         weights, thresholds = np.full(1 << BITS, 0.5), np.array([1.0, 3.0])
-        balance = np.where(toxic, 0.5 / toxic.mean(), 0.5 / (~toxic).mean()) / n
+        # Toxic texts are rarer; half of that imbalance is made up for.
+        balance = np.where(toxic, toxic.mean() ** -0.5, 1.0)[:, None] / n
         squares = np.full(1 << BITS, 1e-8)
-        for _ in range(300):
+        for _ in range(500):
             score = np.bincount(texts, weights=weights[features] * scale, minlength=n)
             above = _logistic(score[:, None] - thresholds)
-            error = (above - (grade[:, None] > np.arange(2))) * balance[:, None]
+            error = (above - (grade[:, None] > np.arange(2))) * balance
             gradient = np.bincount(features, weights=error.sum(axis=1)[texts] * scale, minlength=1 << BITS)
             gradient += 1e-6 * weights
             squares += gradient ** 2
-            weights = np.maximum(weights - 0.05 * gradient / np.sqrt(squares), 0)
-            thresholds = np.sort(thresholds + 2 * error.sum(axis=0))
+            weights = np.maximum(weights - 0.1 * gradient / np.sqrt(squares), 0)
+            thresholds = np.sort(thresholds + 4 * error.sum(axis=0))
         self.weights, self.thresholds = weights * evidence / 3, thresholds
 
     def above(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ from tessera.llm import text_hash
 IN_WORD = np.zeros(256, dtype=bool)
 IN_WORD[65:91] = IN_WORD[97:123] = True
 IN_WORD[128:] = True
-PREFIX_BYTES = (5, 7, 9)
+PREFIX_BYTES = (5, 6, 7, 8)
 BITS = 16
 
 
