@@ -74,11 +74,11 @@ def drop_boilerplate_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS)
     """
     stages = Stages(docs.sparkSession, "line-templates")
     dropped = boilerplate_lines(docs.select("doc_id", "text"), stages, min_documents)
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("places", i))
-    joined = docs.drop("n_dropped", "places").join(dropped, "doc_id", "left")
-    text = F.when(F.col("places").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("boilerplate_places", i))
+    joined = docs.join(dropped.withColumnRenamed("places", "boilerplate_places"), "doc_id", "left")
+    text = F.when(F.col("boilerplate_places").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     return joined.select(*[text.alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "n_dropped"],
-                         F.coalesce(F.size("places"), F.lit(0)).alias("n_dropped"))
+                         F.coalesce(F.size("boilerplate_places"), F.lit(0)).alias("n_dropped"))
 
 
 def documents_without_boilerplate(spark: SparkSession, base_dir: str) -> DataFrame:
