@@ -209,10 +209,11 @@ def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame,
                     text = b"".join([*parts, raw[at:]]).decode()
                 texts.append(text)
             index = rows.schema.get_field_index("text")
-            yield rows.set_column(index, "text", pa.array(texts, pa.string())).select(inner.columns)
+            yield rows.set_column(index, "text", pa.array(texts, pa.string())).select(names)
 
     # Numbered names keep the documents' own columns apart from those of the hits.
     inner = docs.withColumnsRenamed({c: f"_{i}" for i, c in enumerate(docs.columns) if c != "text"})
+    names = inner.columns
     return find_benchmark_passages(inner, benchmark, size).mapInArrow(cut, inner.schema).toDF(*docs.columns)
 
 
