@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import delay_label
 from tessera.models.metrics import accuracy, confusion_counts
+from tessera.operators.relational import saved
 from tessera.plans.flights import (CALENDAR_ARITY, CATEGORY_SLOTS, FEATURE_NAMES, SAMPLE_SEED,
                                    balance_classes, code_table,
                                    feature_columns, flights, with_draws)
@@ -53,7 +54,9 @@ def labelled_vectors(spark: SparkSession, base_dir: str, seed: int = SAMPLE_SEED
         if n in slot_of else F.col(n) for n in FEATURE_NAMES])
     assembler = VectorAssembler(inputCols=list(FEATURE_NAMES), outputCol="features",
                                 handleInvalid="keep")
-    return assembler.transform(tagged).select("label", "features", "_split")
+    # Fitting and scoring read these rows many times.
+    return saved(spark, assembler.transform(tagged).select("label", "features", "_split"),
+                 "labelled-vectors")
 
 
 def train_test(df: DataFrame, fraction: float = TEST_FRACTION) -> tuple[DataFrame, DataFrame]:
@@ -116,7 +119,8 @@ def flight_delay_deptime_tree(spark: SparkSession, base_dir: str,
     rows = with_draws(flights(spark, base_dir), seed, "_split").where(
         F.col("deptime").isNotNull() & F.col("arrdelay").isNotNull())
     data = VectorAssembler(inputCols=["deptime"], outputCol="features").transform(
-        rows.select(delay_label("arrdelay").alias("delayed"), "deptime", "_split"))
+        saved(spark, rows.select(delay_label("arrdelay").alias("delayed"), "deptime", "_split"),
+              "departure-times"))
     label_index = StringIndexer(inputCol="delayed", outputCol="indexedLabel").fit(data)
     feature_index = VectorIndexer(inputCol="features", outputCol="indexedFeatures",
                                   maxCategories=4).fit(data)

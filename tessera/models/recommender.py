@@ -79,10 +79,10 @@ def _ranked(recs: DataFrame) -> DataFrame:
                            F.col("rec.rating").cast("double").alias("score"))
 
 
-def als_recommend_all_users(spark: SparkSession, base_dir: str, n: int = TOP_N) -> DataFrame:
+def als_recommend_all_users(spark: SparkSession, base_dir: str, n: int = TOP_N,
+                            model_dir: str | None = None) -> DataFrame:
     """Top n products for every user with training ratings, ranked 1..n."""
-    train, _ = train_side(spark, base_dir)
-    model = fit_als(spark, train)
+    model = load_or_train(spark, base_dir, model_dir or new_work_dir(spark, "als-model"))
     return _ranked(model.recommendForAllUsers(n))
 
 
@@ -102,7 +102,9 @@ def load_or_train(spark: SparkSession, base_dir: str, model_dir: str) -> ALSMode
 def recommend_for_user(spark: SparkSession, base_dir: str, model: ALSModel, user_id: int,
                        n: int = TOP_N) -> DataFrame:
     """The user's top n movies with titles, best first; none for an unknown user."""
-    users = spark.createDataFrame([(int(user_id),)], "user_id INT")
+    # The model holds 32-bit ids; any other id is unknown to it.
+    known = [(int(user_id),)] if abs(int(user_id)) < 2 ** 31 else []
+    users = spark.createDataFrame(known, "user_id INT")
     recs = _ranked(model.recommendForUserSubset(users, n))
     titled = recs.join(movies(spark, base_dir), recs["product"] == F.col("movie_id"), "left")
     return titled.select("user_id", "product", "title", "score").orderBy(
@@ -116,11 +118,12 @@ def als_recommendations(spark: SparkSession, base_dir: str, user_id: int = DEFAU
     return recommend_for_user(spark, base_dir, load_or_train(spark, base_dir, folder), user_id)
 
 
-def als_false_positives(spark: SparkSession, base_dir: str) -> DataFrame:
+def als_false_positives(spark: SparkSession, base_dir: str,
+                        model_dir: str | None = None) -> DataFrame:
     """Held-out ratings of 1 or less that the model scores 4 or more, with
     titles (null when not catalogued), worst miss first."""
-    train, test = train_side(spark, base_dir)
-    model = fit_als(spark, train)
+    _, test = train_side(spark, base_dir)
+    model = load_or_train(spark, base_dir, model_dir or new_work_dir(spark, "als-model"))
     misses = rating_false_positives(model.transform(test))
     titled = misses.join(movies(spark, base_dir), misses["product"] == F.col("movie_id"), "left")
     return titled.select(F.col("user_id").cast("bigint"), F.col("product").cast("bigint"),

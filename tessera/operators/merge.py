@@ -7,8 +7,8 @@ every bucket, the folder of the newest version that wrote it.
 
 A merge finds the buckets its new rows fall in (at most ``buckets`` small
 integers), reads only those buckets of the current table, keeps the winning
-row of every key with one ``max_by`` aggregate (partial, so a hot key is
-reduced map-side), writes the touched buckets as new folders and only then
+row of every key with one ``max_by`` aggregate (partial, so a key with very
+many rows is reduced before they move), writes the touched buckets as new folders and only then
 appends their manifest lines. Untouched buckets are neither read nor
 rewritten, so a merge costs in proportion to the data it touches. A crash
 before the manifest lines leaves the previous version current; nothing is
@@ -29,13 +29,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tessera.operators.relational import saved
+
 MANIFEST = "_manifest"
 BUCKET = "part_bucket"
 MANIFEST_SCHEMA = "version BIGINT, buckets INT, bucket INT, folder STRING"
-# Bucket sizing when a table is created: about this many rows per bucket
-# (roughly a large Parquet file), and at most this many buckets.
-ROWS_PER_BUCKET = 5_000_000
-MAX_BUCKETS = 4096
+# How finely later merges can leave parts of the table alone. Any number of
+# tasks and files can hold one bucket, so it does not limit the table's size.
+BUCKETS = 32
 
 
 def _root(table_dir: str) -> str:
@@ -86,12 +87,14 @@ def merge_keep_latest(spark: SparkSession, table_dir: str, updates: DataFrame,
     """Upsert ``updates`` into the table at ``table_dir`` and return it.
 
     For each key the row with the largest ``order`` tuple wins, whether it
-    was already in the table or is new. The bucket count is fixed when the
-    table is created: ``buckets`` if given, else one bucket per
-    ``ROWS_PER_BUCKET`` rows of the first merge; later merges keep it.
+    was already in the table or is new. The number of buckets (``buckets`` or
+    ``BUCKETS``) is fixed when the table is created; later merges keep it.
+    ``updates`` is evaluated once, so rows that would differ between
+    evaluations cannot get lost.
     """
     version, existing, folders = current_layout(spark, table_dir)
-    n = existing or buckets or min(MAX_BUCKETS, max(1, -(-updates.count() // ROWS_PER_BUCKET)))
+    n = existing or buckets or BUCKETS
+    updates = saved(spark, updates, "merge-updates")
     bucket_of = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n)).cast("int")
     touched = sorted(int(r[0]) for r in updates.select(bucket_of).distinct().collect())
     if not touched:
@@ -101,13 +104,13 @@ def merge_keep_latest(spark: SparkSession, table_dir: str, updates: DataFrame,
     before = _read_buckets(spark, table_dir, [folders[b] for b in touched if b in folders],
                            updates.schema)
     rank = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)])
-    # One exchange: rows move to their bucket's task, and grouping by
-    # (bucket, key) needs no further shuffle, so each bucket is written by a
-    # single task as a single file set.
-    merged = (before.unionByName(updates).withColumn(BUCKET, bucket_of).repartition(BUCKET)
+    # Rebalancing gathers a small bucket in one file and lets several tasks
+    # write a large one.
+    merged = (before.unionByName(updates).withColumn(BUCKET, bucket_of)
               .groupBy(BUCKET, *keys)
               .agg(F.max_by(F.struct(*values), rank).alias("_v"))
-              .select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values], BUCKET))
+              .select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values], BUCKET)
+              .hint("rebalance", BUCKET))
     folder = f"v{version + 1:08d}-{uuid.uuid4().hex[:8]}"
     merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{_root(table_dir)}/{folder}")
     lines = [(version + 1, n, b, f"{folder}/{BUCKET}={b}") for b in touched]

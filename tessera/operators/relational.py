@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint_root
+from tessera.session import checkpoint_root, new_work_dir
 
 
 def _cols(keys: str | Sequence[str]) -> list[str]:
@@ -145,6 +145,18 @@ def cached(df: DataFrame,
         stored.unpersist()
 
 
+def saved(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder in the shared work folder and read it back.
+
+    Used for results that are read several times and joined: unlike a
+    checkpoint, the written table has its real size, from which Spark decides
+    whether to broadcast it, and column metadata stays.
+    """
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def materialise(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a checkpoint in the
     shared checkpoint folder.

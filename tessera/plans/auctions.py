@@ -238,3 +238,25 @@ AUCTION_STREAM_TOTALS_SQL = """
 SELECT auctionid, count(*) AS bid_count, max(bid) AS max_bid, max(bidtime) AS last_bidtime
 FROM bids GROUP BY auctionid
 """
+
+
+def auction_price_by_length(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean and spread of final prices per auction length, one price per auction.
+
+    If the rows of an auction disagree, its largest length and price count.
+    """
+    auctions = bids(spark, base_dir).groupBy("auctionid").agg(
+        F.max("daystolive").alias("daystolive"), F.max("price").alias("price"))
+    return auctions.groupBy("daystolive").agg(
+        F.count("*").alias("auctions"), F.avg("price").alias("price_mean"),
+        F.stddev_samp("price").alias("price_stddev"), F.min("price").alias("price_min"),
+        F.max("price").alias("price_max"))
+
+
+AUCTION_PRICE_BY_LENGTH_SQL = """
+WITH auctions AS (SELECT auctionid, max(daystolive) AS daystolive, max(price) AS price
+                  FROM bids GROUP BY auctionid)
+SELECT daystolive, count(*) AS auctions, avg(price) AS price_mean, stddev_samp(price) AS price_stddev,
+       min(price) AS price_min, max(price) AS price_max
+FROM auctions GROUP BY daystolive
+"""

@@ -5,21 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.schemas import TABLES
-from tessera.sources.tables import read_table
+from tessera.sources.tables import file_schema
 
 SCHEMA_REPORT_COLUMNS = "table_name STRING, position INT, column_name STRING, data_type STRING"
 
 
 def table_schema_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per column of every input table: table, 1-based position,
-    name and Spark type name, as the tables are read.
-
-    Only Parquet footers are touched; the rows are built from the resolved
-    schemas, a few dozen entries whatever the table sizes.
+    name and Spark type name, as the files have them.
     """
     rows = []
     for table in TABLES:
-        schema = read_table(spark, base_dir, table).schema
+        schema = file_schema(spark, base_dir, table)
         rows += [(table, i + 1, f.name, f.dataType.simpleString())
                  for i, f in enumerate(schema.fields)]
     return spark.createDataFrame(rows, SCHEMA_REPORT_COLUMNS)

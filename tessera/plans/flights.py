@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import clock_hour, delay_label, truncate_number, uniform_hash
 from tessera.operators.ranking import dense_codes
-from tessera.operators.relational import materialise
+from tessera.operators.relational import saved
 from tessera.session import new_work_dir
 from tessera.sources.tables import read_table
 from tessera.streaming.running import run_running_aggregate
@@ -217,20 +217,20 @@ UNION ALL SELECT 7, count(DISTINCT dest) FROM flights
 
 
 def code_table(spark: SparkSession, flight_rows: DataFrame) -> DataFrame:
-    """:func:`category_codes` computed once and checkpointed.
+    """:func:`category_codes` computed once and saved.
 
     The three code lookups each read this table filtered by kind; computed
     once, the flights are scanned for dictionaries a single time instead of
     once per kind.
     """
-    return materialise(spark, category_codes(spark, flight_rows))
+    return saved(spark, category_codes(spark, flight_rows), "category-codes")
 
 
 def feature_columns(flight_rows: DataFrame, codes: DataFrame):
     """Flights with label, the eight named feature columns and their codes.
 
-    The three code lookups are joins on small dictionaries; AQE broadcasts
-    them once their measured size is small, so the flights are not shuffled.
+    The three code lookups are joins with the saved dictionary, whose size
+    Spark knows: a small one is broadcast and the flights are not shuffled.
     """
     rows = flight_rows.where(F.col("depdelaymins").isNotNull())
     for kind in CATEGORY_KINDS:
@@ -276,12 +276,12 @@ WHERE f.depdelaymins IS NOT NULL
 def with_draws(flight_rows: DataFrame, seed: int, *names: str) -> DataFrame:
     """Add one uniform draw in [0, 1) per name to rows read from files.
 
-    A draw is a seeded hash of the row's file and its position in that file,
+    A draw is a seeded hash of the row's file name and its position in that file,
     so it is the same on every rerun with the same seed, whatever the
     cluster size or split settings, exact repeated rows still get
     independent draws, and no shuffle is needed.
     """
-    where = [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
+    where = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
     for i, name in enumerate(names):
         flight_rows = flight_rows.withColumn(name, uniform_hash(seed + i, *where))
     return flight_rows

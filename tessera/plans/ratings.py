@@ -225,6 +225,47 @@ GROUP BY u.gender, u.age
 """
 
 
+# --- simple predictors -----------------------------------------------------------------------
+
+def rating_abs_error_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Errors of predicting held-out ratings by three plain means.
+
+    Every fifth (user, product) pair, by the sum of its ids, is held out. The
+    predictors are the mean training rating overall, of the user and of the
+    movie; compared are the held-out ratings whose user and movie both occur
+    in training. One row per predictor, with nulls if nothing is compared.
+    """
+    rows = ratings(spark, base_dir)
+    held_out = F.coalesce((F.col("user_id") + F.col("product")) % 5 == 0, F.lit(False))
+    train, test = rows.where(~held_out), rows.where(held_out)
+    by_user = train.groupBy("user_id").agg(F.avg("rating").alias("user_mean"))
+    by_movie = train.groupBy("product").agg(F.avg("rating").alias("movie_mean"))
+    pairs = (test.join(by_user, "user_id").join(by_movie, "product")
+             .withColumn("overall_mean", train.agg(F.avg("rating")).scalar()))
+    predictors = ("overall_mean", "user_mean", "movie_mean")
+    errors = pairs.agg(F.count("*").alias("compared"),
+                       *[F.sum(F.abs(F.col("rating") - F.col(p))).alias(p) for p in predictors])
+    one = F.explode(F.array(*[F.struct(F.lit(p).alias("predictor"), F.col(p).alias("total"))
+                              for p in predictors]))
+    return errors.select("compared", one.alias("p")).select(
+        "p.predictor", "compared", F.col("p.total").alias("sum_abs_error"),
+        F.try_divide("p.total", "compared").alias("mean_abs_error"))
+
+
+RATING_ABS_ERROR_REPORT_SQL = """
+WITH train AS (SELECT * FROM ratings WHERE NOT coalesce((user_id + product) % 5 = 0, false)),
+u AS (SELECT user_id, avg(rating) AS m FROM train GROUP BY user_id),
+p AS (SELECT product, avg(rating) AS m FROM train GROUP BY product),
+test AS (SELECT r.rating, (SELECT avg(rating) FROM train) AS o, u.m AS u, p.m AS p
+         FROM ratings r JOIN u USING (user_id) JOIN p USING (product)
+         WHERE (r.user_id + r.product) % 5 = 0)
+SELECT 'overall_mean' AS predictor, count(*) AS compared, sum(abs(rating - o)) AS sum_abs_error,
+       sum(abs(rating - o)) / count(*) AS mean_abs_error FROM test
+UNION ALL SELECT 'user_mean', count(*), sum(abs(rating - u)), sum(abs(rating - u)) / count(*) FROM test
+UNION ALL SELECT 'movie_mean', count(*), sum(abs(rating - p)), sum(abs(rating - p)) / count(*) FROM test
+"""
+
+
 # --- merge and stream ------------------------------------------------------------------------
 
 def merge_ratings(spark: SparkSession, table_dir: str, updates: DataFrame,

@@ -35,15 +35,22 @@ def flights(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def route_rows(flight_rows: DataFrame) -> DataFrame:
-    """One row per distinct (src, dst, dist) with the smallest origin code
-    seen on it: the only pass over the flights the graph needs."""
-    return flight_rows.groupBy(F.col("org_id").alias("src"), F.col("dest_id").alias("dst"),
-                               "dist").agg(F.min("origin").alias("origin_name"))
+    """Distinct (src, dst, dist, origin code): the only pass over the flights
+    the graph needs. Codes are part of the key, which keeps this a hash
+    aggregate; a source with two codes has two rows for an edge."""
+    return flight_rows.select(F.col("org_id").alias("src"), F.col("dest_id").alias("dst"),
+                              "dist", F.col("origin").alias("origin_name")).distinct()
 
 
 def edges_of(routes: DataFrame) -> DataFrame:
     """The graph edges ``(src, dst, dist)`` of the route rows."""
-    return routes.select("src", "dst", "dist")
+    return routes.select("src", "dst", "dist").distinct()
+
+
+def direct_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The edges straight from the flights, for jobs that use them once."""
+    return flights(spark, base_dir).select(F.col("org_id").alias("src"), F.col("dest_id").alias("dst"),
+                                           "dist").distinct()
 
 
 def origin_names(routes: DataFrame) -> DataFrame:
@@ -94,7 +101,7 @@ SELECT DISTINCT org_id AS id, origin AS name FROM flights
 
 def route_edges(spark: SparkSession, base_dir: str) -> DataFrame:
     """The graph's edges."""
-    return route_graph(spark, base_dir).edges
+    return direct_edges(spark, base_dir)
 
 
 ROUTE_EDGES_SQL = f"WITH {_EDGES_CTE} SELECT src, dst, dist FROM edges"
@@ -138,7 +145,7 @@ FROM edges e JOIN vertices s ON e.src = s.id JOIN vertices d ON e.dst = d.id
 def long_routes(spark: SparkSession, base_dir: str,
                 miles: int = LONG_ROUTE_MILES) -> DataFrame:
     """Edges longer than ``miles``."""
-    return route_graph(spark, base_dir).edges.where(F.col("dist") > F.lit(miles))
+    return direct_edges(spark, base_dir).where(F.col("dist") > F.lit(miles))
 
 
 LONG_ROUTES_SQL = f"WITH {_EDGES_CTE} SELECT src, dst, dist FROM edges WHERE dist > 1000"
@@ -245,7 +252,7 @@ ORDER BY d.out_degree DESC, d.id LIMIT 3
 
 def route_fares(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every edge with its fare."""
-    return route_graph(spark, base_dir).edges.withColumn("fare", route_fare("dist"))
+    return direct_edges(spark, base_dir).withColumn("fare", route_fare("dist"))
 
 
 ROUTE_FARES_SQL = f"""
@@ -307,8 +314,9 @@ def airport_pagerank(spark: SparkSession, base_dir: str,
 def important_airports(spark: SparkSession, base_dir: str, k: int = 4,
                        tolerance: float = PAGERANK_TOLERANCE) -> DataFrame:
     """The k highest-ranked airports that appear as an origin, with names."""
-    ranks = airport_pagerank(spark, base_dir, tolerance)
-    named = ranks.join(airports_from_origins(spark, base_dir), "id")
+    routes = materialise(spark, route_rows(flights(spark, base_dir)))
+    ranks = pagerank(spark, edges_of(routes), tolerance)
+    named = ranks.join(routes.select(F.col("src").alias("id"), F.col("origin_name").alias("name")).distinct(), "id")
     return named.orderBy(F.desc("rank"), "id", "name").limit(k).select("id", "name", "rank")
 
 

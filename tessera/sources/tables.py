@@ -8,6 +8,7 @@ Parquet scan (``ReadSchema`` and ``PushedFilters`` in the plan).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tessera.schemas import TABLES, schema_of
 
@@ -17,11 +18,26 @@ def table_path(base_dir: str, table: str) -> str:
     return f"{base_dir.rstrip('/')}/{table}.parquet"
 
 
+def file_schema(spark: SparkSession, base_dir: str, table: str) -> StructType:
+    """The schema that the files of ``table`` have themselves."""
+    return spark.read.parquet(table_path(base_dir, table)).schema
+
+
 def read_table(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
-    """Read ``table`` from ``base_dir`` with its declared schema."""
+    """Read ``table`` from ``base_dir`` with its declared schema.
+
+    A file without a declared column, or with another type for it, is an
+    error: Spark would read such a column as null.
+    """
     if table not in TABLES:
         raise KeyError(f"unknown table {table!r}; known: {', '.join(TABLES)}")
-    return spark.read.schema(schema_of(table)).parquet(table_path(base_dir, table))
+    declared = schema_of(table)
+    found = {f.name: f.dataType for f in file_schema(spark, base_dir, table)}
+    wrong = [f"{f.name} {f.dataType.simpleString()}" for f in declared if found.get(f.name) != f.dataType]
+    if wrong:
+        raise ValueError(f"table {table} lacks the declared columns {', '.join(wrong)}; it has "
+                         + ", ".join(f"{n} {t.simpleString()}" for n, t in found.items()))
+    return spark.read.schema(declared).parquet(table_path(base_dir, table))
 
 
 def read_stream_table(spark: SparkSession, path: str, table: str,

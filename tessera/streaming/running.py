@@ -20,7 +20,6 @@ snapshot so reads stop growing with the number of batches.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -41,12 +40,9 @@ def stream_source(spark: SparkSession, base_dir: str, table: str,
     from the table's own files under ``base_dir``."""
     if source is not None:
         return read_stream_table(spark, source, table, max_files_per_trigger)
-    path = table_path(base_dir, table)
-    if "://" not in path and os.path.isfile(path.removeprefix("file:")):
-        # A single-file table: stream its folder, keeping only that file.
-        return read_stream_table(spark, base_dir, table, max_files_per_trigger,
-                                 file_pattern=f"{table}.parquet")
-    return read_stream_table(spark, path, table, max_files_per_trigger)
+    # As a pattern the path may stand for one file or for a folder of files.
+    return read_stream_table(spark, f"{table_path(base_dir, table)[:-1]}[t]", table,
+                             max_files_per_trigger)
 
 
 def start_running_aggregate(spark: SparkSession, base_dir: str, table: str,

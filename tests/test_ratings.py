@@ -117,10 +117,22 @@ def test_merge_rewrites_only_touched_buckets(spark, scratch):
     assert len(current) == 200 and current[(7, 2)] == 5.0 and current[(7, 3)] == 3.0
 
 
-def test_bucket_count_follows_the_first_merge(spark, scratch):
-    from tessera.operators.merge import current_layout
+def test_large_merge_after_a_tiny_one_uses_several_tasks(spark, scratch):
     table = f"{scratch}/small"
-    R.merge_ratings(spark, table, _ratings(spark, [(1, 1, 4.0, "5"), (2, 1, 3.0, "6")]))
-    assert current_layout(spark, table)[1] == 1
-    R.merge_ratings(spark, table, _ratings(spark, [(3, 1, 2.0, "7")]), buckets=64)
-    assert current_layout(spark, table)[1] == 1
+    R.merge_ratings(spark, table, _ratings(spark, [(-1, 1, 4.0, "5")]), buckets=1)
+    old = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        many = spark.range(60_000).selectExpr("id AS user_id", "id % 50 AS product", "3.0D AS rating",
+                                              "string(id) AS rated_at")
+        current = R.merge_ratings(spark, table, many)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", old)
+    assert current.count() == 60_001
+    assert len(current.inputFiles()) > 1
+
+
+def test_merge_of_rows_that_change_between_reads(spark, scratch):
+    drawn = spark.range(500).selectExpr("CAST(rand() * 1e9 AS BIGINT) AS user_id", "id AS product",
+                                        "3.0D AS rating", "'7' AS rated_at")
+    assert R.merge_ratings(spark, f"{scratch}/drawn", drawn).count() == 500
