@@ -25,28 +25,22 @@ SIMILARITY = 0.6
 MIN_DOCUMENTS = 10
 
 
-def _lines(text: str = "text") -> F.Column:
-    """Each line's place, text with variable fields masked, and leaf."""
-    def described(line, place):
-        clean = F.trim(line)
-        masked = F.when(clean.rlike("[0-9]"), F.regexp_replace(clean, r"[^ ]*[0-9][^ ]*", "<*>")).otherwise(clean)
-        lead = F.substring_index(masked, " ", DEPTH)
-        count = F.length(masked) - F.length(F.translate(masked, " ", ""))
-        return F.struct(place.alias("place"), F.when(clean != "", F.xxhash64(count, lead)).alias("leaf"))
-    return F.transform(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), described)
+def _lines(docs: DataFrame) -> DataFrame:
+    """Every line that is not blank, with its place, variable fields masked, and leaf."""
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    lines = lines.withColumn("line", F.trim("line")).filter("line <> ''")
+    masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", "[^ ]*[0-9][^ ]*", "<*>"))
+    lines = lines.withColumn("line", F.coalesce(masked, "line"))
+    tokens = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
+    return lines.withColumn("leaf", F.xxhash64(tokens, F.substring_index("line", " ", DEPTH)))
 
 
 def boilerplate_lines(docs: DataFrame, stages: Stages, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """The places of all lines to drop: ``doc_id`` and ``places`` (0-based)."""
-    leaves = (docs.select(F.explode(F.array_distinct(F.transform(_lines(), lambda x: x["leaf"]))).alias("leaf"))
-              .filter("leaf IS NOT NULL").groupBy("leaf").agg(F.count("*").alias("n"))
+    # A template in enough documents has at least as many lines.
+    leaves = (_lines(docs).groupBy("leaf").agg(F.count("*").alias("n"))
               .filter(F.col("n") >= min_documents).select("leaf"))
-    lines = (docs.select("doc_id", F.split(F.coalesce("text", F.lit("")), "\n").alias("raw"),
-                         F.explode(_lines()).alias("line"))
-             .select("doc_id", "line.*", F.trim(F.element_at("raw", F.col("line.place") + 1)).alias("line")))
-    lines = lines.join(leaves, "leaf")
-    masked = F.regexp_replace("line", r"[^ ]*[0-9][^ ]*", "<*>")
-    lines = stages.save(lines.select("leaf", "doc_id", "place", masked.alias("line"), F.xxhash64(masked).alias("form")))
+    lines = stages.save(_lines(docs).join(leaves, "leaf").withColumn("form", F.xxhash64("line")))
 
     forms = lines.groupBy("leaf", "form").agg(F.first("line").alias("line"), F.count("*").alias("n"))
     tokens = forms.select("leaf", "n", F.posexplode(F.split("line", " ")).alias("position", "token"))

@@ -35,7 +35,7 @@ from tessera.llm import text_hash
 from tessera.llm.stages import Stages, read_input
 
 STRING_BYTES = 100
-TRIGGER_BYTES = 16
+TRIGGER_BYTES = 36
 
 # A phrase's place: 16 bits that tell apart texts with one id, 32 bits for its
 # first byte and 8 bits for its number of further strings.
@@ -132,25 +132,34 @@ def _with_places(docs: DataFrame, places: DataFrame, how: str) -> DataFrame:
             .select("doc_id", "copy", "text", "places"))
 
 
+def _judged_phrases(docs: DataFrame, place: str, length: int) -> DataFrame:
+    """Phrases that are repeated as a whole, or may be in part."""
+    phrases = docs.mapInArrow(_phrases(length), f"{place}, trigger long, phrase long").repartition("trigger")
+    corpus_order = Window.partitionBy("trigger", "phrase").orderBy("doc_id", "place")
+    by_trigger = Window.partitionBy("trigger")
+    return (phrases.withColumn("nth", F.rank().over(corpus_order))
+            .withColumn("partly", F.min("phrase").over(by_trigger) != F.max("phrase").over(by_trigger))
+            .withColumn("repeated", F.col("phrase").isNull() | (F.col("nth") > 1))
+            .filter("repeated OR partly").select("doc_id", "place", "repeated"))
+
+
+def _later_strings(docs: DataFrame, phrases: DataFrame, place: str, length: int) -> DataFrame:
+    """Places of the strings in the given phrases that start earlier as well."""
+    strings = _with_places(docs, phrases, "inner").mapInArrow(_suffixes(length), f"{place}, string long")
+    sorted_strings = Window.partitionBy("string").orderBy("doc_id", "place")
+    return (strings.withColumn("nth", F.rank().over(sorted_strings)).filter("nth > 1")
+            .select("doc_id", "place"))
+
+
 def repeated_spans(docs: DataFrame, length: int = STRING_BYTES) -> DataFrame:
     """The documents with ``places``, the packed places of their repeated strings."""
     stages = Stages(docs.sparkSession, "repeated-text")
     place = PLACE.format(kind=docs.schema["doc_id"].dataType.simpleString())
     docs = docs.select("doc_id", "text", (F.xxhash64("text").bitwiseAND(0xFFFF)).alias("copy"))
-    phrases = docs.mapInArrow(_phrases(length), f"{place}, trigger long, phrase long").repartition("trigger")
-    corpus_order = Window.partitionBy("trigger", "phrase").orderBy("doc_id", "place")
-    by_trigger = Window.partitionBy("trigger")
-    judged = (phrases.withColumn("nth", F.rank().over(corpus_order))
-              .withColumn("partly", F.min("phrase").over(by_trigger) != F.max("phrase").over(by_trigger))
-              .withColumn("repeated", F.col("phrase").isNull() | (F.col("nth") > 1))
-              .filter("repeated OR partly").select("doc_id", "place", "repeated"))
-    judged = stages.save(judged)
-
-    strings = (_with_places(docs, judged.filter("NOT repeated"), "inner")
-               .mapInArrow(_suffixes(length), f"{place}, string long"))
-    sorted_strings = Window.partitionBy("string").orderBy("doc_id", "place")
-    later = stages.save(strings.withColumn("nth", F.rank().over(sorted_strings)).filter("nth > 1")
-                        .select("doc_id", "place"))
+    judged = stages.save(_judged_phrases(docs, place, length))
+    stages.release()
+    later = stages.save(_later_strings(docs, judged.filter("NOT repeated"), place, length))
+    stages.release()
     return _with_places(docs, judged.filter("repeated").select("doc_id", "place").union(later), "left")
 
 

@@ -7,6 +7,8 @@ known sizes, and a stage's files can go once the next one is written.
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,15 @@ class Stages:
         self._paths[id(saved)] = path
         return saved
 
+    def release(self) -> None:
+        """Let Spark delete the shuffle files of saved tables.
+
+        Spark does so once the garbage collector has found their plans
+        unused, which in a long run may be long after the disks are full.
+        """
+        gc.collect()
+        self.spark._jvm.System.gc()
+
     def drop(self, *tables: DataFrame) -> None:
         """Delete tables that this run saved and needs no more."""
         jvm = self.spark._jvm
