@@ -120,14 +120,19 @@ def test_merge_rewrites_only_touched_buckets(spark, scratch):
 def test_large_merge_after_a_tiny_one_uses_several_tasks(spark, scratch):
     table = f"{scratch}/small"
     R.merge_ratings(spark, table, _ratings(spark, [(-1, 1, 4.0, "5")]), buckets=1)
-    old = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    # Small enough partitions that this merge counts as a large one.
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    old = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         many = spark.range(60_000).selectExpr("id AS user_id", "id % 50 AS product", "3.0D AS rating",
                                               "string(id) AS rated_at")
         current = R.merge_ratings(spark, table, many)
     finally:
-        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", old)
+        for key, value in old.items():
+            spark.conf.set(key, value)
     assert current.count() == 60_001
     assert len(current.inputFiles()) > 1
 
