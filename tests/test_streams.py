@@ -102,3 +102,10 @@ def test_compaction_keeps_the_result_and_prunes_old_batches(spark, odd, scratch)
     plan = latest_per_key(spark, changes_dir(work), ["auctionid"], schema)._jdf \
         .queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "batch_id" in plan
+
+
+def test_stream_reads_a_table_given_as_a_uri(spark, sf001, scratch):
+    from tessera.plans import auctions
+    plain = auctions.auction_stream_totals(spark, sf001, work_dir=f"{scratch}/plain")
+    uri = auctions.auction_stream_totals(spark, f"file://{sf001}", work_dir=f"{scratch}/uri")
+    assert sorted(map(str, uri.collect())) == sorted(map(str, plain.collect()))

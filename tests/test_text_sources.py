@@ -83,3 +83,12 @@ def test_sql_text_with_bound_parameters(spark, sf001):
                    {"t": "console"}, tables=("bids",)).collect()
     expected = read_table(spark, sf001, "bids").where("itemtype = 'console'").count()
     assert rows[0].n == expected
+
+
+def test_renamed_column_fails_the_read_and_shows_in_its_schema(spark, sf001, scratch):
+    from tessera.sources.tables import file_schema, read_table
+    renamed = read_table(spark, sf001, "ratings").withColumnRenamed("product", "movie")
+    renamed.write.parquet(f"{scratch}/ratings.parquet")
+    assert "movie" in file_schema(spark, scratch, "ratings").names
+    with pytest.raises(ValueError, match="product bigint"):
+        read_table(spark, scratch, "ratings")
