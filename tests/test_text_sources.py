@@ -92,3 +92,20 @@ def test_renamed_column_fails_the_read_and_shows_in_its_schema(spark, sf001, scr
     assert "movie" in file_schema(spark, scratch, "ratings").names
     with pytest.raises(ValueError, match="product bigint"):
         read_table(spark, scratch, "ratings")
+
+
+def test_text_loads_as_a_table_with_bad_lines_apart(spark, sf001, scratch):
+    from tessera.plans.loading import load_text_table
+    ratings = read_table(spark, sf001, "ratings").na.drop()
+    good = ratings.select(F.concat_ws("::", *[F.col(c).cast("string") for c in ratings.columns]).alias("value"))
+    # Made-up bad lines for the test, one of them twice.
+    bad = ["1::2", "x::1::3.0", "x::1::3.0", ""]
+    good.union(spark.createDataFrame([(x,) for x in bad], "value string")).write.text(f"{scratch}/text")
+    counts = load_text_table(spark, scratch, "ratings", f"{scratch}/text").first()
+    assert (counts.loaded, counts.rejected) == (ratings.count(), len(bad))
+    back = read_table(spark, scratch, "ratings")
+    assert back.exceptAll(ratings).count() == 0 and ratings.exceptAll(back).count() == 0
+    rejected = spark.read.parquet(f"{scratch}/ratings.rejected.parquet")
+    assert sorted(r.line for r in rejected.collect()) == sorted(bad)
+    with pytest.raises(Exception, match="(?i)exist"):
+        load_text_table(spark, scratch, "ratings", f"{scratch}/text")
