@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.models.metrics import is_false_positive, rating_false_positives
-from tessera.operators.relational import cached
 from tessera.plans.ratings import DEFAULT_USER, movies, ratings, split_ratings
 from tessera.session import checkpoint_root, new_work_dir
 
@@ -51,7 +50,7 @@ def train_side(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame
     return split_ratings(ratings(spark, base_dir).select("user_id", "product", "rating"))
 
 
-def als_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
+def als_evaluation(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
     """Mean absolute error on held-out ratings, gross misses, and the error of
     always predicting the training mean.
 
@@ -59,17 +58,13 @@ def als_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     (the model has no factors for them).
     """
     train, test = train_side(spark, base_dir)
-    with cached(train) as train:
-        model = fit_als(spark, train)
-        scored = model.transform(test)
-        mean_rating = train.agg(F.avg("rating")).scalar()
-        err = F.abs(F.col("rating") - F.col("prediction"))
-        result = scored.agg(
-            F.count(F.lit(1)).alias("test_pairs"), F.avg(err).alias("mae"),
-            F.count_if(is_false_positive()).alias("false_positives"),
-            F.avg(F.abs(F.col("rating") - mean_rating)).alias("baseline_mae"))
-        # One summary row, computed while the training rows are still cached.
-        return spark.createDataFrame(result.collect(), result.schema)
+    model = load_or_train(spark, base_dir, model_dir or new_work_dir(spark, "als-model"))
+    mean_rating = train.agg(F.avg("rating")).scalar()
+    err = F.abs(F.col("rating") - F.col("prediction"))
+    return model.transform(test).agg(
+        F.count(F.lit(1)).alias("test_pairs"), F.avg(err).alias("mae"),
+        F.count_if(is_false_positive()).alias("false_positives"),
+        F.avg(F.abs(F.col("rating") - mean_rating)).alias("baseline_mae"))
 
 
 def _ranked(recs: DataFrame) -> DataFrame:
