@@ -38,8 +38,9 @@ def _lines(docs: DataFrame) -> DataFrame:
 def boilerplate_lines(docs: DataFrame, stages: Stages, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """The places of all lines to drop: ``doc_id`` and ``places`` (0-based)."""
     # A template in enough documents has at least as many lines.
-    leaves = (_lines(docs).groupBy("leaf").agg(F.count("*").alias("n"))
-              .filter(F.col("n") >= min_documents).select("leaf"))
+    # Saved, so that the join below knows its size and need not shuffle all lines' text for a short list.
+    leaves = stages.save(_lines(docs).groupBy("leaf").agg(F.count("*").alias("n"))
+                         .filter(F.col("n") >= min_documents).select("leaf"))
     lines = stages.save(_lines(docs).join(leaves, "leaf").withColumn("form", F.xxhash64("line")))
 
     forms = lines.groupBy("leaf", "form").agg(F.first("line").alias("line"), F.count("*").alias("n"))
