@@ -80,9 +80,11 @@ def _phrases(length: int):
                          | ((first - offsets[text]) << 8) | (count - 1))
                 order = docs.fill_null(-(1 << 63)).to_numpy(zero_copy_only=False)
                 by = np.lexsort((place, order, phrase))
-                same = np.concatenate(([False], (phrase[by][1:] == phrase[by][:-1])))
+                fresh = np.concatenate(([True], phrase[by][1:] != phrase[by][:-1]))
+                earliest = by[np.maximum.accumulate(np.where(fresh, np.arange(len(by)), 0))]
+                # A row that occurs twice has its phrases twice at one place, which repeats nothing.
                 known = np.zeros(len(by), dtype=bool)
-                known[by] = same
+                known[by] = (order[by] != order[earliest]) | (place[by] != place[earliest])
                 anchor = np.where(known, text_hash.mix(place.view(np.uint64)).view(np.int64), anchor)
                 yield pa.RecordBatch.from_arrays(
                     [docs, pa.array(place), pa.array(anchor), pa.array(phrase, mask=known)],

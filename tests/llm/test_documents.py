@@ -90,6 +90,15 @@ def test_repeated_text_is_removed_byte_for_byte(docs, texts):
         assert row.kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+@pytest.mark.parametrize("partitions", [1, 2])
+def test_repeated_rows_keep_their_text(spark, partitions):
+    text = made_up(7, 200)
+    rows = spark.createDataFrame([(1, text), (2, text), (1, text), (2, text)], "doc_id long, text string")
+    report = repeated_text.repetition_report(rows.coalesce(1) if partitions == 1 else rows.repartition(2)).collect()
+    size = len(text.encode())
+    assert sorted((r.doc_id, r.n_removed) for r in report) == [(1, 0), (1, 0), (2, size), (2, size)]
+
+
 def test_benchmark_passages(spark, docs, texts, monkeypatch):
     items = [(1, " ".join(texts[0][1].split(" ")[20:35])), (2, "TWO"), (3, None), (4, "..."), (None, "one two")]
     items = spark.createDataFrame(items, "item_id long, text string")
