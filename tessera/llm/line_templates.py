@@ -3,9 +3,10 @@
 A fixed-depth parse tree sorts lines by their number of tokens and then by
 their first ``DEPTH`` tokens, with every token that holds a digit standing for
 any value. Within a leaf, a position whose most common token covers at least
-half of the lines is constant and every other position is variable; a line
-belongs to the leaf's template when at least ``SIMILARITY`` of its tokens are
-the template's constants. A template found in ``MIN_DOCUMENTS`` documents or
+half of the lines is constant if that token is a word, and every other position
+is variable; a line belongs to the leaf's template when at least ``SIMILARITY``
+of its tokens, and of those after the first ``DEPTH``, are the template's
+constants. A template found in ``MIN_DOCUMENTS`` documents or
 more is boilerplate. Its lines are dropped everywhere except in the document
 with the smallest id that has one.
 
@@ -23,6 +24,7 @@ from tessera.llm.stages import Stages, read_input
 DEPTH = 3
 SIMILARITY = 0.6
 MIN_DOCUMENTS = 10
+WORD = r"\p{L}"  # in a token that is no figure, mark or masked field
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -48,10 +50,15 @@ def boilerplate_lines(docs: DataFrame, stages: Stages, min_documents: int = MIN_
     counts = tokens.groupBy("leaf", "position", "token").agg(F.sum("n").alias("n"))
     constant = (counts.groupBy("leaf", "position")
                 .agg(F.max_by("token", "n").alias("token"), F.max("n").alias("top"), F.sum("n").alias("all"))
-                .filter("2 * top >= all")
+                .filter((2 * F.col("top") >= F.col("all")) & F.col("token").rlike(WORD))
                 .groupBy("leaf").agg(F.map_from_entries(F.collect_list(F.struct("position", "token"))).alias("template")))
-    fits = F.size(F.filter(F.split("line", " "), lambda t, i: F.coalesce(F.col("template")[i] == t, F.lit(False))))
-    members = (forms.join(constant, "leaf").filter(fits >= SIMILARITY * F.size(F.split("line", " ")))
+    tokens = F.split("line", " ")
+    fits = F.filter(F.sequence(F.lit(0), F.size(tokens) - 1),
+                    lambda i: F.coalesce(F.col("template")[i] == F.get(tokens, i), F.lit(False)))
+    free = F.filter(fits, lambda i: i >= DEPTH)
+    members = (forms.join(constant, "leaf")
+               .filter((F.size(fits) >= SIMILARITY * F.size(tokens))
+                       & (F.size(free) >= SIMILARITY * (F.size(tokens) - DEPTH)))
                .select("leaf", "form"))
     found = stages.save(lines.drop("line").join(members, ["leaf", "form"]).select("leaf", "doc_id", "place"))
     recurring = (found.groupBy("leaf", "doc_id").agg(F.count("*")).groupBy("leaf")

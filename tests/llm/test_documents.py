@@ -140,6 +140,18 @@ def test_boilerplate_lines(spark):
         assert clean[i].text == expected and clean[i].n_dropped == int(0 < i < 12)
 
 
+def dropped_lines(spark, lines):
+    """Numbers of dropped lines, for made-up documents of one line each."""
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    return {r.doc_id for r in line_templates.drop_boilerplate_lines(docs).collect() if r.n_dropped}
+
+
+def test_lines_with_a_common_opening_stay(spark):
+    openings = [f"It was the {made_up(i, 1)}x {made_up(i + 40, 1)}y" for i in range(20)]
+    figures = [f"{i} {i * 7} {i * 3} {i + 5}" for i in range(20)]
+    assert dropped_lines(spark, openings + figures) == set()
+
+
 def test_quality_on_held_out_documents(spark, sf01):
     rows = quality.document_quality(spark, sf01).join(
         spark.read.parquet(f"{sf01}/labels.parquet").select("doc_id", "quality").dropna(), "doc_id")
