@@ -2,13 +2,21 @@
 
 A fixed-depth parse tree sorts lines by their number of tokens and then by
 their first ``DEPTH`` tokens, with every token that holds a digit standing for
-any value. Within a leaf, a position whose most common token covers at least
-half of the lines is constant if that token is a word, and every other position
-is variable; a line belongs to the leaf's template when at least ``SIMILARITY``
-of its tokens, and of those after the first ``DEPTH``, are the template's
-constants. A template found in ``MIN_DOCUMENTS`` documents or
-more is boilerplate. Its lines are dropped everywhere except in the document
-with the smallest id that has one.
+any value. Two kinds of templates are found within a leaf:
+
+* A line that is the same in all tokens is a template of its own, if it has no
+  fewer words than variable fields. Rows of figures are data.
+* Lines that differ in some words are grouped by a further word they share. In a
+  group, a word that at least half of the lines have at its position is constant.
+  A line belongs to the template when ``SIMILARITY`` of its tokens are constants,
+  and as many of those that did not choose its group.
+
+Every line joins the group of its most common word in each order of magnitude
+(by twos) of the words' counts in the leaf. So one of its groups is about as
+large as its template, however many unrelated lines the leaf holds.
+
+A template found in ``MIN_DOCUMENTS`` documents or more is boilerplate. Its lines
+are dropped everywhere except in the document with the smallest id that has one.
 
 Everything is DataFrame expressions. Only leaves that enough documents share
 are looked at token by token.
@@ -37,6 +45,42 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.withColumn("leaf", F.xxhash64(tokens, F.substring_index("line", " ", DEPTH)))
 
 
+def _repeated_forms(forms: DataFrame) -> DataFrame:
+    """Masked lines that are templates of their own: ``template`` and ``form``."""
+    tokens = F.split("line", " ")
+    words = F.size(F.filter(tokens, lambda t: t.rlike(WORD)))
+    fields = F.size(F.filter(tokens, lambda t: t == "<*>"))
+    return forms.filter(words >= fields).select(F.col("form").alias("template"), "form")
+
+
+def _similar_forms(forms: DataFrame, min_documents: int) -> DataFrame:
+    """Masked lines that fit the template of a group: ``template`` and ``form``."""
+    words = (forms.select("leaf", "form", "n", F.posexplode(F.split("line", " ")).alias("position", "token"))
+             .filter((F.col("position") >= DEPTH) & F.col("token").rlike(WORD)))
+    common = (words.groupBy("leaf", "position", "token").agg(F.sum("n").alias("total"))
+              .filter(F.col("total") >= min_documents))
+    groups = (words.join(common, ["leaf", "position", "token"])
+              .groupBy("leaf", "form", F.floor(F.log2("total")).alias("magnitude"))
+              .agg(F.max(F.struct("total", "position", "token")).alias("key"))
+              .select("form", F.col("key.position").alias("key"),
+                      F.xxhash64("leaf", "key.position", "key.token").alias("template")))
+    grouped = forms.select("form", "line", "n").join(groups, "form")
+    counts = (grouped.select("template", "n", F.posexplode(F.split("line", " ")).alias("position", "token"))
+              .groupBy("template", "position", "token").agg(F.sum("n").alias("n")))
+    constant = (counts.groupBy("template", "position")
+                .agg(F.max_by("token", "n").alias("token"), F.max("n").alias("top"), F.sum("n").alias("all"))
+                .filter((2 * F.col("top") >= F.col("all")) & F.col("token").rlike(WORD)).groupBy("template")
+                .agg(F.map_from_entries(F.collect_list(F.struct("position", "token"))).alias("constants")))
+    tokens = F.split("line", " ")
+    fits = F.filter(F.sequence(F.lit(0), F.size(tokens) - 1),
+                    lambda i: F.coalesce(F.col("constants")[i] == F.get(tokens, i), F.lit(False)))
+    free = F.filter("fits", lambda i: (i >= DEPTH) & (i != F.col("key")))
+    return (grouped.join(constant, "template").withColumn("fits", fits)
+            .filter((F.size("fits") >= SIMILARITY * F.size(tokens))
+                    & (F.size(free) >= SIMILARITY * (F.size(tokens) - DEPTH - 1)))
+            .select("template", "form"))
+
+
 def boilerplate_lines(docs: DataFrame, stages: Stages, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """The places of all lines to drop: ``doc_id`` and ``places`` (0-based)."""
     # A template in enough documents has at least as many lines.
@@ -45,26 +89,17 @@ def boilerplate_lines(docs: DataFrame, stages: Stages, min_documents: int = MIN_
                          .filter(F.col("n") >= min_documents).select("leaf"))
     lines = stages.save(_lines(docs).join(leaves, "leaf").withColumn("form", F.xxhash64("line")))
 
-    forms = lines.groupBy("leaf", "form").agg(F.first("line").alias("line"), F.count("*").alias("n"))
-    tokens = forms.select("leaf", "n", F.posexplode(F.split("line", " ")).alias("position", "token"))
-    counts = tokens.groupBy("leaf", "position", "token").agg(F.sum("n").alias("n"))
-    constant = (counts.groupBy("leaf", "position")
-                .agg(F.max_by("token", "n").alias("token"), F.max("n").alias("top"), F.sum("n").alias("all"))
-                .filter((2 * F.col("top") >= F.col("all")) & F.col("token").rlike(WORD))
-                .groupBy("leaf").agg(F.map_from_entries(F.collect_list(F.struct("position", "token"))).alias("template")))
-    tokens = F.split("line", " ")
-    fits = F.filter(F.sequence(F.lit(0), F.size(tokens) - 1),
-                    lambda i: F.coalesce(F.col("template")[i] == F.get(tokens, i), F.lit(False)))
-    free = F.filter(fits, lambda i: i >= DEPTH)
-    members = (forms.join(constant, "leaf")
-               .filter((F.size(fits) >= SIMILARITY * F.size(tokens))
-                       & (F.size(free) >= SIMILARITY * (F.size(tokens) - DEPTH)))
-               .select("leaf", "form"))
-    found = stages.save(lines.drop("line").join(members, ["leaf", "form"]).select("leaf", "doc_id", "place"))
-    recurring = (found.groupBy("leaf", "doc_id").agg(F.count("*")).groupBy("leaf")
+    forms = stages.save(lines.groupBy("leaf", "form").agg(F.first("line").alias("line"), F.count("*").alias("n")))
+    members = stages.save(_repeated_forms(forms).union(_similar_forms(forms, min_documents)))
+    found = lines.select("form", "doc_id").distinct().join(members, "form")
+    recurring = (found.groupBy("template", "doc_id").agg(F.count("*")).groupBy("template")
                  .agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id"))
                  .filter(F.col("n") >= min_documents))
-    return (found.join(recurring, "leaf").filter(~F.col("doc_id").eqNullSafe(F.col("first_id")))
+    # A line stays only where it is the first of all its templates.
+    dropped = stages.save(members.join(recurring, "template").groupBy("form")
+                          .agg(F.min("first_id").alias("low"), F.max("first_id").alias("high")))
+    first = F.col("doc_id").eqNullSafe(F.col("low")) & F.col("doc_id").eqNullSafe(F.col("high"))
+    return (lines.select("form", "doc_id", "place").join(dropped, "form").filter(~first)
             .groupBy("doc_id").agg(F.collect_set("place").alias("places")))
 
 

@@ -152,6 +152,14 @@ def test_lines_with_a_common_opening_stay(spark):
     assert dropped_lines(spark, openings + figures) == set()
 
 
+def test_several_templates_share_a_leaf(spark):
+    copies = [line for line in ("Read the full story on our front page", "Read the full terms before you sign up",
+                                "Read the full list of all known issues") for _ in range(12)]
+    names = [f"Read the full report that {made_up(i, 1)}x wrote today" for i in range(12)]
+    other = [f"Read the full {' '.join(made_up(100 * i + j, 1) + 'z' for j in range(5))}" for i in range(60)]
+    assert dropped_lines(spark, copies + names + other) == set(range(48)) - {0, 12, 24, 36}
+
+
 def test_quality_on_held_out_documents(spark, sf01):
     rows = quality.document_quality(spark, sf01).join(
         spark.read.parquet(f"{sf01}/labels.parquet").select("doc_id", "quality").dropna(), "doc_id")
