@@ -38,7 +38,8 @@ def _logistic(x: np.ndarray) -> np.ndarray:
 class SeverityModel:
     """Feature weights and two ordered thresholds."""
 
-    def __init__(self, texts: np.ndarray, features: np.ndarray, toxic: np.ndarray):
+    def __init__(self, texts: np.ndarray, features: np.ndarray, toxic: np.ndarray, counts: np.ndarray):
+        """``counts``: how many labelled documents each text stands for."""
         self.weights, self.thresholds = np.zeros(1 << BITS), np.array([30.0, 30.0])
         if not toxic.any() or toxic.all():
             return
@@ -55,7 +56,8 @@ class SeverityModel:
         scale = evidence[features] / 3
         weights, thresholds = np.full(1 << BITS, 0.5), np.array([1.0, 3.0])
         # Toxic texts are rarer; half of that imbalance is made up for.
-        balance = np.where(toxic, toxic.mean() ** -0.5, 1.0)[:, None] / n
+        balance = np.where(toxic, (counts[toxic].sum() / counts.sum()) ** -0.5, 1.0)
+        balance = (balance * counts / counts.sum())[:, None]
         squares = np.full(1 << BITS, 1e-8)
         for _ in range(500):
             score = np.bincount(texts, weights=weights[features] * scale, minlength=n)
@@ -84,15 +86,16 @@ def fit_severity(docs: DataFrame, labels: DataFrame) -> SeverityModel:
                 ends = np.searchsorted(texts, np.arange(rows.num_rows + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id").cast(pa.string()), rows.column("label").cast(pa.int32()),
+                     rows.column("weight"),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(features.astype(np.int32)))],
-                    ["doc_id", "label", "features"])
+                    ["doc_id", "label", "weight", "features"])
 
     sample = labelled_sample(docs, labels, "toxic", DOCUMENTS_PER_LABEL)
-    rows = sample.mapInArrow(describe, "doc_id string, label int, features array<int>").toPandas()
+    rows = sample.mapInArrow(describe, "doc_id string, label int, weight double, features array<int>").toPandas()
     rows = rows.sort_values("doc_id")
     texts = np.repeat(np.arange(len(rows)), rows.features.map(len).to_numpy(dtype=np.int64))
     features = np.concatenate([np.empty(0, np.int32), *rows.features]).astype(np.int64)
-    return SeverityModel(texts, features, rows.label.to_numpy() == 1)
+    return SeverityModel(texts, features, rows.label.to_numpy() == 1, rows.weight.to_numpy())
 
 
 def score_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:

@@ -173,6 +173,19 @@ def test_toxic_documents_score_higher(spark, sf01):
     assert sum(r.found == bool(r.toxic) for r in rows) >= 0.9 * len(rows)
 
 
+def test_bounded_samples_keep_the_share_of_labels(spark, monkeypatch):
+    # Made-up labels that say next to nothing about the texts; one in seven is bad and toxic.
+    docs = spark.createDataFrame([(i, made_up(i, 30) + " marked" * (i % 42 == 0)) for i in range(700)],
+                                 "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 7 > 0), int(i % 7 == 0)) for i in range(700)],
+                                   "doc_id long, quality int, toxic int")
+    monkeypatch.setattr(quality, "DOCUMENTS_PER_LABEL", 60)
+    monkeypatch.setattr(toxicity, "DOCUMENTS_PER_LABEL", 60)
+    rejected = quality.score_quality(docs, quality.fit_quality(docs, labels)).filter("score < 0.5").count()
+    flagged = toxicity.score_toxicity(docs, toxicity.fit_severity(docs, labels)).filter("toxic").count()
+    assert rejected < 210 and flagged < 210
+
+
 def test_language_model_prefers_usual_order(spark):
     rows = [(i, "the cat sat on the mat and the dog lay by the door " * 20) for i in range(40)]
     docs = spark.createDataFrame([*rows, (98, None), (99, "mat the the on door cat by lay sat dog and the")],
