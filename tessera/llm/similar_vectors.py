@@ -5,8 +5,10 @@ shard gets a hierarchical navigable small-world graph: every layer holds a
 sixteenth of the layer below, and each vector is joined to near vectors in
 different directions. Every vector is looked up in every shard of its label, in
 blocks: a search walks down the layers and then follows links from a beam of
-best vectors. After each search a sample of the queries is compared with the
-whole shard; the beam is widened until the sample's links are all but found.
+best vectors. After each search, queries drawn at random are compared with the
+whole shard until they have ``AUDITED_LINKS`` links with other vectors; the beam is
+widened until these are all but found. Where links are so rare that this takes all
+queries, the comparison itself is the result.
 Queries whose whole beam is linked go on with a wider one. Links are confirmed
 by their cosine in double precision.
 
@@ -29,6 +31,7 @@ LAYER_SHARE = 16
 NEIGHBOURS = 16
 FIRST_BEAM = 32
 AUDITED = 64
+AUDITED_LINKS = 500
 RECALL = 0.98
 
 
@@ -115,9 +118,12 @@ class SmallWorld:
         return _beam(self.vectors, self.tables[0], queries, entries, width)
 
 
-def _links(graph: SmallWorld, exact: np.ndarray, queries: np.ndarray,
+def _links(graph: SmallWorld, exact: np.ndarray, queries: np.ndarray, own: np.ndarray,
            least: float) -> tuple[np.ndarray, np.ndarray]:
-    """All (query, member) pairs found with at least the given cosine."""
+    """All (query, member) pairs found with at least the given cosine.
+
+    ``own`` is each query's own place among the members, or -1.
+    """
     single, members = queries.astype(np.float32), len(exact)
 
     def confirmed(query, member):
@@ -128,22 +134,30 @@ def _links(graph: SmallWorld, exact: np.ndarray, queries: np.ndarray,
         query, member = np.nonzero(single[chosen] @ graph.vectors.T >= least - 1e-4)
         return confirmed(chosen[query], member)
 
-    sample = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))
-    truth = scan(sample)
+    draw = np.random.default_rng(7)
     open_queries, width, found = np.arange(len(queries)), FIRST_BEAM, []
     while len(open_queries) and width < members // 8:
         beam = np.concatenate([graph.search(single[part], width)
                                for part in np.array_split(open_queries, -(-len(open_queries) // 1024))])
         row, column = np.nonzero(beam >= 0)
         query, member = confirmed(open_queries[row], beam[row, column])
-        counts = np.bincount(query, minlength=len(queries))
-        full = counts >= width
-        audited = np.isin(truth[0], open_queries) & ~full[truth[0]]
-        wanted = audited.sum()
-        hits = np.isin(truth[0][audited] * members + truth[1][audited], query * members + member).sum()
-        if hits >= RECALL * wanted:
-            settled = ~full[query]
-            found.append((query[settled], member[settled]))
+        full = np.bincount(query, minlength=len(queries)) >= width
+        waiting, truth, wanted = draw.permutation(open_queries[~full[open_queries]]), [], 0
+        while len(waiting) and wanted < AUDITED_LINKS:
+            q, m = scan(waiting[:AUDITED])
+            waiting = waiting[AUDITED:]
+            truth.append((q, m))
+            wanted += (m != own[q]).sum()
+        if len(waiting):
+            q, m = (np.concatenate(x) for x in zip(*truth))
+            others = m != own[q]
+            hits = np.isin(q[others] * members + m[others], query * members + member).sum()
+            enough = hits >= RECALL * wanted
+            truth = [(query[~full[query]], member[~full[query]])]
+        else:
+            enough = True
+        if enough:
+            found += truth
             open_queries = open_queries[full[open_queries]]
         width *= 4
     for part in np.array_split(open_queries, -(-len(open_queries) // 512)) if len(open_queries) else []:
@@ -179,7 +193,9 @@ def _compare(least: float):
         asked, members = ids[query], ids[~query]
         order = np.argsort(members)
         members, shard = members[order], exact[~query][order]
-        q, m = _links(SmallWorld(shard.astype(np.float32)), shard, exact[query], least)
+        own = np.minimum(np.searchsorted(members, asked), len(members) - 1)
+        own = np.where(members[own] == asked, own, -1)
+        q, m = _links(SmallWorld(shard.astype(np.float32)), shard, exact[query], own, least)
         other = asked[q] != members[m]
         q, m = q[other], m[other]
         counts = np.bincount(q, weights=sizes[~query][order][m], minlength=len(asked)).astype(np.int64)

@@ -3,6 +3,7 @@
 import itertools
 
 import numpy as np
+import pyarrow as pa
 
 from tessera.llm import chat_format, similar_vectors
 
@@ -31,6 +32,31 @@ def test_vector_groups_match_all_pairs(spark):
     assert all(found[i].n_links == 0 and found[i].component_id == i and found[i].kept for i, _, _ in odd)
 
 
+def test_rare_pairs_in_several_shards_are_found(spark):
+    draw = np.random.default_rng(4)
+    vectors = draw.normal(size=(3000, 64))
+    vectors[1:200:2] = vectors[:200:2] + draw.normal(size=(100, 64)) * 0.2
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)],
+                                  "vec_id long, embedding array<double>, label int")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    exact = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    found = {r.vec_id: r.n_links for r in similar_vectors.similar_vector_groups(table, shard=1000).collect()}
+    assert exact.sum() >= 190 and [found[i] for i in range(3000)] == exact.tolist()
+
+
+def test_searches_that_miss_rare_pairs_do_not_pass(monkeypatch):
+    draw = np.random.default_rng(4)
+    vectors = draw.normal(size=(400, 64))
+    vectors[[2, 4, 9]] = vectors[[1, 3, 8]] + draw.normal(size=(3, 64)) * 0.2
+    table = pa.table({"class_id": [*range(400)] * 2, "n": [1] * 800, "is_query": [False] * 400 + [True] * 400,
+                      "embedding": pa.array([*vectors.tolist()] * 2)})
+    # A search that finds nothing but the query itself.
+    monkeypatch.setattr(similar_vectors.SmallWorld, "search",
+                        lambda self, queries, width: (queries @ self.vectors.T).argmax(axis=1)[:, None])
+    links = similar_vectors._compare(0.93)(table).to_pylist()
+    assert {r["a"]: r["n"] for r in links if r["b"] is None} == {i: 1 for i in (1, 2, 3, 4, 8, 9)}
+
+
 def lowest_cost(roles: tuple) -> int:
     """Cost of the cheapest repair, over every choice of roles."""
     best = 10 ** 9
