@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
 from tessera.llm import (decontamination, language_model, line_templates, near_duplicates, pieces, quality,
@@ -186,6 +187,14 @@ def test_bounded_samples_keep_the_share_of_labels(spark, monkeypatch):
     assert rejected < 210 and flagged < 210
 
 
+def test_every_text_has_hidden_words():
+    sizes = np.array([1, 4, 4, 4, 15, 16, 17, 200])
+    text = np.repeat(np.arange(8), sizes)
+    for number in range(language_model.ROUNDS):
+        hidden = np.bincount(text[language_model.hidden_words(text, number)], minlength=8)
+        assert (hidden >= np.maximum(sizes // 16, 1)).all() and (hidden <= sizes // 16 + 1).all()
+
+
 def test_language_model_prefers_usual_order(spark):
     rows = [(i, "the cat sat on the mat and the dog lay by the door " * 20) for i in range(40)]
     docs = spark.createDataFrame([*rows, (98, None), (99, "mat the the on door cat by lay sat dog and the")],
