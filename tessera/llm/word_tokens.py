@@ -5,12 +5,14 @@ white space do. Its ids for a text are then the ids of the text's words in a
 row, and a word costs its encoding once, however often it occurs:
 
 1. Texts are cut into words, slice by slice of the table. A slice lists its
-   distinct words; each text keeps the places of its words in that list.
-2. The lists are dealt out by word, so that each distinct word of the table is
-   encoded once.
+   distinct words, commonest first; each text keeps the places of its words in
+   that list.
+2. The lists are dealt out by a hash of the word, so that each distinct word of
+   the table is encoded once.
 3. Its ids go back to the slices that list it, and join the texts by place.
 
-Only words, places and ids are shuffled, no texts. Going back, ids are joined to the
+Only words, places and ids are shuffled, no texts, and all of them packed: a row
+holds a slice's words with the same hash. Going back, ids are joined to the
 tokenizer's pieces, a table as small as its vocabulary.
 """
 
@@ -19,8 +21,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import Tokenizer
 
 from tessera.llm.stages import Stages, read_input
@@ -55,9 +59,9 @@ def split_words(text: str) -> list[str]:
     return WORD.findall(text) if CONTROLS.search(text) else text.split()
 
 
-def pack(places: np.ndarray) -> bytes:
+def pack(numbers: np.ndarray) -> bytes:
     """Compress 32-bit numbers, equal bytes of all numbers together."""
-    return zstandard.compress(places.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
 
 
 def unpack(packed: bytes) -> np.ndarray:
@@ -65,60 +69,70 @@ def unpack(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel()
 
 
-def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows with packed places instead of texts, and each slice's distinct words."""
-    part, number, size = TaskContext.get().partitionId(), 0, 0
-    known: defaultdict[str, int] = defaultdict()
-    known.default_factory = known.__len__
-    row_type = None
-
-    def word_rows() -> Iterator[pa.RecordBatch]:
-        words = list(known)
-        for start in range(0, len(words), 50_000):
-            part_of = pa.array(words[start: start + 50_000], pa.string())
-            n = len(part_of)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(n, (part << 32) + number)), part_of, pa.array(np.arange(start, start + n, dtype=np.int32)),
-                 pa.nulls(n, pa.binary()), pa.nulls(n, row_type)], ["slice", "word", "place", "places", "row"])
-
-    for batch in batches:
-        for start in range(0, batch.num_rows, 500):
-            rows = batch.slice(start, 500)
-            row_type = rows.column("row").type
-            places = []
-            for text in rows.column("text").to_pylist():
-                found = split_words(text or "")
-                places.append(pack(np.fromiter(map(known.__getitem__, found), np.uint32, len(found))))
-                size += len(text or "")
+def _list_words(row_type: pa.DataType, shares: int) -> Callable:
+    """Rows with packed places instead of texts, and each slice's words in ``shares`` parts."""
+    columns = ["slice", "share", "words", "places", "row"]
+
+    def slice_rows(number: int, known: list[str], texts: list[tuple]) -> Iterator[pa.RecordBatch]:
+        found = np.concatenate([places for _, own in texts for places in own])
+        order = np.argsort(-np.bincount(found, minlength=len(known)), kind="stable")
+        rank = np.empty(len(known), np.int64)
+        rank[order] = np.arange(len(known))
+        for rows, own in texts:
+            n = len(rows)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(n, number)), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()),
+                                              pa.array([pack(rank[places]) for places in own], pa.binary()), rows], columns)
+        share = np.fromiter((zlib.crc32(word.encode()) % shares for word in known), np.int64, len(known))[order]
+        for i in np.unique(share).tolist():
+            places = np.flatnonzero(share == i)
+            words = " ".join([known[j] for j in order[places].tolist()])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(rows), (part << 32) + number)), pa.nulls(len(rows), pa.string()),
-                 pa.nulls(len(rows), pa.int32()), pa.array(places, pa.binary()), rows.column("row")],
-                ["slice", "word", "place", "places", "row"])
-            if size >= SLICE_CHARACTERS:
-                yield from word_rows()
-                known.clear()
-                number, size = number + 1, 0
-    if known:
-        yield from word_rows()
+                [pa.array([number]), pa.array([i], pa.int32()), pa.array([zstandard.compress(words.encode())]),
+                 pa.array([pack(np.diff(places, prepend=0))]), pa.nulls(1, row_type)], columns)
+
+    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, size = TaskContext.get().partitionId() << 32, 0
+        known: defaultdict[str, int] = defaultdict()
+        known.default_factory = known.__len__
+        texts: list[tuple] = []
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                rows, own = batch.slice(start, 500), []
+                for text in rows.column("text").to_pylist():
+                    words = split_words(text or "")
+                    own.append(np.fromiter(map(known.__getitem__, words), np.int32, len(words)))
+                    size += len(text or "")
+                texts.append((rows.column("row"), own))
+                if size >= SLICE_CHARACTERS:
+                    yield from slice_rows(number, list(known), texts)
+                    known.clear()
+                    texts.clear()
+                    number, size = number + 1, 0
+        if texts:
+            yield from slice_rows(number, list(known), texts)
+
+    return list_words
 
 
 def _join_places(texts: pa.Table, words: pa.Table) -> pa.Table:
     """Put the ids of a slice's words where its texts have the words."""
-    order = np.argsort(words.column("place").to_numpy())
-    ids = words.column("ids").combine_chunks().take(pa.array(order))
-    ids = ids.combine_chunks() if isinstance(ids, pa.ChunkedArray) else ids
-    sizes = pc.list_value_length(ids).to_numpy(zero_copy_only=False).astype(np.int64)
-    flat = ids.flatten().to_numpy()
-    starts = np.cumsum(sizes) - sizes
+    places = [np.cumsum(unpack(p)) for p in words.column("places").to_pylist()]
+    sizes = np.zeros(sum(map(len, places)), dtype=np.int64)
+    starts, flat = sizes.copy(), []
+    offset = 0
+    for own, packed_sizes, packed_ids in zip(places, words.column("sizes").to_pylist(), words.column("ids").to_pylist()):
+        sizes[own] = unpack(packed_sizes)
+        flat.append(unpack(packed_ids))
+        starts[own] = offset + np.cumsum(sizes[own]) - sizes[own]
+        offset += len(flat[-1])
+    ids = np.concatenate([*flat, np.empty(0, np.uint32)]).astype(np.int32)
     found = []
     for packed in texts.column("places").to_pylist():
-        places = unpack(packed)
-        own = sizes[places]
-        ends = np.cumsum(own)
-        steps = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[places] - ends + own, own)
-        found.append(flat[steps])
-    column = pa.array(found, pa.list_(pa.int32()))
-    return pa.table({"row": texts.column("row"), "ids": column})
+        own = unpack(packed)
+        ends = np.cumsum(sizes[own])
+        steps = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[own] - ends + sizes[own], sizes[own])
+        found.append(ids[steps])
+    return pa.table({"row": texts.column("row"), "ids": pa.array(found, pa.list_(pa.int32()))})
 
 
 def encode_texts(stages: Stages, docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -131,32 +145,31 @@ def encode_texts(stages: Stages, docs: DataFrame, tokenizer: Tokenizer) -> DataF
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        last, last_ids = None, []
+        known: dict[str, bytes] = {}
         for batch in batches:
-            words = batch.column("word").dictionary_encode()
-            distinct = words.dictionary.to_pylist()
-            # Words come in order, so only the first can have been in the batch before.
-            ids = [last_ids] if distinct[:1] == [last] else []
-            ids += [e.ids for e in shared.value.encode_batch(distinct[len(ids):], add_special_tokens=False)]
-            if ids:
-                last, last_ids = distinct[-1], ids[-1]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("slice"), batch.column("place"), pa.array(ids, pa.list_(pa.int32())).take(words.indices)],
-                ["part", "place", "ids"])
+            for i in range(batch.num_rows):
+                words = zstandard.decompress(batch.column("words")[i].as_py()).decode().split(" ")
+                new = [word for word in words if word not in known]
+                for word, found in zip(new, shared.value.encode_batch(new, add_special_tokens=False)):
+                    known[word] = np.array(found.ids, "<u4").tobytes()
+                ids = [known[word] for word in words]
+                sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("slice").slice(i, 1), batch.column("places").slice(i, 1), pa.array([pack(sizes)]),
+                     pa.array([pack(np.frombuffer(b"".join(ids), "<u4"))])], ["part", "places", "sizes", "ids"])
 
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "ids")]
     # A struct needs a field even if texts are all there is.
     rows = docs.select(F.struct(F.lit(0).alias("_"), *others).alias("row"), "text")
     row_type = rows.schema["row"].dataType
-    listed = T.StructType([T.StructField("slice", T.LongType()), T.StructField("word", T.StringType()),
-                           T.StructField("place", T.IntegerType()), T.StructField("places", T.BinaryType()),
-                           T.StructField("row", row_type)])
-    listed_rows = stages.save(rows.mapInArrow(_list_words, listed))
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    words = (listed_rows.filter("word IS NOT NULL").select("slice", "word", "place")
-             .repartition(parts, "word").sortWithinPartitions("word")
-             .mapInArrow(encode, "part long, place int, ids array<int>"))
-    texts = listed_rows.filter("word IS NULL").select("slice", "places", "row")
+    listed_columns = T.StructType([
+        T.StructField("slice", T.LongType()), T.StructField("share", T.IntegerType()), T.StructField("words", T.BinaryType()),
+        T.StructField("places", T.BinaryType()), T.StructField("row", row_type)])
+    shares = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    listed = stages.save(rows.mapInArrow(_list_words(to_arrow_type(row_type), shares), listed_columns))
+    words = (listed.filter("words IS NOT NULL").select("slice", "share", "words", "places")
+             .repartitionById(shares, "share").mapInArrow(encode, "part long, places binary, sizes binary, ids binary"))
+    texts = listed.filter("words IS NULL").select("slice", "places", "row")
     joined = texts.groupBy("slice").cogroup(words.groupBy("part")).applyInArrow(
         _join_places, T.StructType([texts.schema["row"], T.StructField("ids", T.ArrayType(T.IntegerType()))]))
     return joined.select("row.*", "ids").drop("_")
