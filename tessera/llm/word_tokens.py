@@ -12,7 +12,7 @@ row, and a word costs its encoding once, however often it occurs:
 3. Its ids go back to the slices that list it, and join the texts by place.
 
 Only words, places and ids are shuffled, no texts, and all of them packed: a row
-holds a slice's words with the same hash. Going back, ids are joined to the
+holds the places of ``TEXTS_AT_ONCE`` texts or a slice's words with the same hash. Going back, ids are joined to the
 tokenizer's pieces, a table as small as its vocabulary.
 """
 
@@ -41,6 +41,7 @@ from tessera.llm.stages import Stages, read_input
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Characters of text that share one list of distinct words.
 SLICE_CHARACTERS = 32_000_000
+TEXTS_AT_ONCE = 500
 # Four control characters end a word for Python, but not for tokenizers.
 CONTROLS = re.compile("[\x1c-\x1f]")
 WORD = re.compile("(?:\\S|[\x1c-\x1f])+")
@@ -71,7 +72,7 @@ def unpack(packed: bytes) -> np.ndarray:
 
 def _list_words(row_type: pa.DataType, shares: int) -> Callable:
     """Rows with packed places instead of texts, and each slice's words in ``shares`` parts."""
-    columns = ["slice", "share", "words", "places", "row"]
+    columns = ["slice", "share", "words", "places", "sizes", "rows"]
 
     def slice_rows(number: int, known: list[str], texts: list[tuple]) -> Iterator[pa.RecordBatch]:
         found = np.concatenate([places for _, own in texts for places in own])
@@ -79,16 +80,17 @@ def _list_words(row_type: pa.DataType, shares: int) -> Callable:
         rank = np.empty(len(known), np.int64)
         rank[order] = np.arange(len(known))
         for rows, own in texts:
-            n = len(rows)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(n, number)), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()),
-                                              pa.array([pack(rank[places]) for places in own], pa.binary()), rows], columns)
+            sizes = np.array([len(places) for places in own])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([number]), pa.nulls(1, pa.int32()), pa.nulls(1, pa.binary()), pa.array([pack(rank[np.concatenate(own)])]),
+                 pa.array([pack(sizes)]), pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows)], columns)
         share = np.fromiter((zlib.crc32(word.encode()) % shares for word in known), np.int64, len(known))[order]
         for i in np.unique(share).tolist():
             places = np.flatnonzero(share == i)
             words = " ".join([known[j] for j in order[places].tolist()])
             yield pa.RecordBatch.from_arrays(
                 [pa.array([number]), pa.array([i], pa.int32()), pa.array([zstandard.compress(words.encode())]),
-                 pa.array([pack(np.diff(places, prepend=0))]), pa.nulls(1, row_type)], columns)
+                 pa.array([pack(np.diff(places, prepend=0))]), pa.nulls(1, pa.binary()), pa.nulls(1, pa.list_(row_type))], columns)
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, size = TaskContext.get().partitionId() << 32, 0
@@ -96,8 +98,8 @@ def _list_words(row_type: pa.DataType, shares: int) -> Callable:
         known.default_factory = known.__len__
         texts: list[tuple] = []
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                rows, own = batch.slice(start, 500), []
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                rows, own = batch.slice(start, TEXTS_AT_ONCE), []
                 for text in rows.column("text").to_pylist():
                     words = split_words(text or "")
                     own.append(np.fromiter(map(known.__getitem__, words), np.int32, len(words)))
@@ -126,13 +128,15 @@ def _join_places(texts: pa.Table, words: pa.Table) -> pa.Table:
         starts[own] = offset + np.cumsum(sizes[own]) - sizes[own]
         offset += len(flat[-1])
     ids = np.concatenate([*flat, np.empty(0, np.uint32)]).astype(np.int32)
-    found = []
-    for packed in texts.column("places").to_pylist():
+    found, ends = [], [np.zeros(1, np.int64)]
+    for packed, packed_sizes in zip(texts.column("places").to_pylist(), texts.column("sizes").to_pylist()):
         own = unpack(packed)
-        ends = np.cumsum(sizes[own])
-        steps = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[own] - ends + sizes[own], sizes[own])
-        found.append(ids[steps])
-    return pa.table({"row": texts.column("row"), "ids": pa.array(found, pa.list_(pa.int32()))})
+        size = sizes[own]
+        end = np.cumsum(size)
+        found.append(ids[np.repeat(starts[own] - end + size, size) + np.arange(size.sum())])
+        ends.append(ends[-1][-1] + np.concatenate([[0], end])[np.cumsum(unpack(packed_sizes))])
+    column = pa.ListArray.from_arrays(pa.array(np.concatenate(ends), pa.int32()), pa.array(np.concatenate(found)))
+    return pa.table({"row": pc.list_flatten(texts.column("rows")), "ids": column})
 
 
 def encode_texts(stages: Stages, docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -164,52 +168,65 @@ def encode_texts(stages: Stages, docs: DataFrame, tokenizer: Tokenizer) -> DataF
     row_type = rows.schema["row"].dataType
     listed_columns = T.StructType([
         T.StructField("slice", T.LongType()), T.StructField("share", T.IntegerType()), T.StructField("words", T.BinaryType()),
-        T.StructField("places", T.BinaryType()), T.StructField("row", row_type)])
+        T.StructField("places", T.BinaryType()), T.StructField("sizes", T.BinaryType()), T.StructField("rows", T.ArrayType(row_type))])
     shares = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     listed = stages.save(rows.mapInArrow(_list_words(to_arrow_type(row_type), shares), listed_columns))
     words = (listed.filter("words IS NOT NULL").select("slice", "share", "words", "places")
              .repartitionById(shares, "share").mapInArrow(encode, "part long, places binary, sizes binary, ids binary"))
-    texts = listed.filter("words IS NULL").select("slice", "places", "row")
+    texts = listed.filter("words IS NULL").select("slice", "places", "sizes", "rows")
     joined = texts.groupBy("slice").cogroup(words.groupBy("part")).applyInArrow(
-        _join_places, T.StructType([texts.schema["row"], T.StructField("ids", T.ArrayType(T.IntegerType()))]))
+        _join_places, T.StructType([T.StructField("row", texts.schema["rows"].dataType.elementType), T.StructField("ids", T.ArrayType(T.IntegerType()))]))
     return joined.select("row.*", "ids").drop("_")
 
 
+def piece_table(tokenizer: Tokenizer) -> pa.Array:
+    """The tokenizer's pieces in order of their ids."""
+    return pa.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())], pa.string())
+
+
+def join_pieces(ids: pa.ListArray, pieces: pa.Array) -> pa.Array:
+    """The pieces of each list of ids with spaces between them."""
+    ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
+    found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pieces.take(ids.flatten()))
+    return pc.if_else(ids.is_valid(), pc.binary_join(found, " "), None)
+
+
 def decode_ids(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add ``decoded``, the pieces that ``ids`` stand for with spaces between them.
 
     This is how tokenizers without a decoder of their own write ids. Null ids
     give null, no ids an empty text; an own column ``decoded`` is replaced.
     """
-    pieces = pa.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())], pa.string())
-    shared = encoded.sparkSession.sparkContext.broadcast(pieces)
+    shared = encoded.sparkSession.sparkContext.broadcast(piece_table(tokenizer))
     encoded = encoded.drop("decoded")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                rows = batch.slice(start, 500)
-                ids = rows.column("ids")
-                ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
-                pieces_of = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), shared.value.take(ids.flatten()))
-                texts = pc.if_else(ids.is_valid(), pc.binary_join(pieces_of, " "), None)
-                yield pa.RecordBatch.from_arrays([*rows.columns, texts], [*rows.schema.names, "decoded"])
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                rows = batch.slice(start, TEXTS_AT_ONCE)
+                yield pa.RecordBatch.from_arrays([*rows.columns, join_pieces(rows.column("ids"), shared.value)],
+                                                 [*rows.schema.names, "decoded"])
 
     return encoded.mapInArrow(decode, T.StructType([*encoded.schema, T.StructField("decoded", T.StringType())]))
 
 
-def _id_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        digests = [hashlib.sha256(ids.values.to_numpy().astype("<u4").tobytes()).hexdigest() for ids in batch.column("ids")]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pc.list_value_length(batch.column("ids")).cast(pa.int64()), pa.array(digests),
-             batch.column("decoded")], ["doc_id", "n_tokens", "ids_sha256", "decoded"])
-
-
 def document_tokens(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of the text they decode to."""
     tokenizer = load_tokenizer(tokenizer_dir)
+    shared = spark.sparkContext.broadcast(piece_table(tokenizer))
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                rows = batch.slice(start, TEXTS_AT_ONCE)
+                ids = rows.column("ids")
+                decoded = join_pieces(ids, shared.value).cast(pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("doc_id"), pc.list_value_length(ids).cast(pa.int64()),
+                     pa.array([hashlib.sha256(i.values.to_numpy().astype("<u4")).hexdigest() for i in ids], pa.string()),
+                     pa.array([hashlib.sha256(text.as_buffer()).hexdigest() for text in decoded], pa.string())],
+                    ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
     docs = read_input(spark, base_dir, "documents", "doc_id", "text")
-    decoded = decode_ids(encode_texts(Stages(spark, "tokens"), docs, tokenizer), tokenizer)
-    return (decoded.mapInArrow(_id_digests, "doc_id long, n_tokens long, ids_sha256 string, decoded string")
-            .select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")))
+    return (encode_texts(Stages(spark, "tokens"), docs, tokenizer)
+            .mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"))
