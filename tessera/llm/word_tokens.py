@@ -12,7 +12,9 @@ row, and a word costs its encoding once, however often it occurs:
 3. Its ids go back to the slices that list it, and join the texts by place.
 
 Only words, places and ids are shuffled, no texts, and all of them packed: a row
-holds the places of ``TEXTS_AT_ONCE`` texts or a slice's words with the same hash. Going back, ids are joined to the
+holds the places of ``TEXTS_AT_ONCE`` texts or a slice's words with the same hash.
+Texts are cut into words once for the lists and once for the places, which costs
+less than keeping the places. Going back, ids are joined to the
 tokenizer's pieces, a table as small as its vocabulary.
 """
 
@@ -36,11 +38,11 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import Tokenizer
 
-from tessera.llm.stages import Stages, read_input
+from tessera.llm.stages import read_input
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Characters of text that share one list of distinct words.
-SLICE_CHARACTERS = 32_000_000
+SLICE_CHARACTERS = 12_000_000
 TEXTS_AT_ONCE = 500
 # Four control characters end a word for Python, but not for tokenizers.
 CONTROLS = re.compile("[\x1c-\x1f]")
@@ -72,24 +74,25 @@ def unpack(packed: bytes) -> np.ndarray:
 
 def _list_words(row_type: pa.DataType, shares: int) -> Callable:
     """Rows with packed places instead of texts, and each slice's words in ``shares`` parts."""
-    columns = ["slice", "share", "words", "places", "sizes", "rows"]
+    columns = ["slice", "share", "check", "words", "places", "sizes", "rows"]
 
     def slice_rows(number: int, known: list[str], texts: list[tuple]) -> Iterator[pa.RecordBatch]:
         found = np.concatenate([places for _, own in texts for places in own])
         order = np.argsort(-np.bincount(found, minlength=len(known)), kind="stable")
         rank = np.empty(len(known), np.int64)
         rank[order] = np.arange(len(known))
+        check = zlib.crc32(" ".join(known).encode())
         for rows, own in texts:
             sizes = np.array([len(places) for places in own])
             yield pa.RecordBatch.from_arrays(
-                [pa.array([number]), pa.nulls(1, pa.int32()), pa.nulls(1, pa.binary()), pa.array([pack(rank[np.concatenate(own)])]),
+                [pa.array([number]), pa.nulls(1, pa.int32()), pa.array([check]), pa.nulls(1, pa.binary()), pa.array([pack(rank[np.concatenate(own)])]),
                  pa.array([pack(sizes)]), pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows)], columns)
         share = np.fromiter((zlib.crc32(word.encode()) % shares for word in known), np.int64, len(known))[order]
         for i in np.unique(share).tolist():
             places = np.flatnonzero(share == i)
             words = " ".join([known[j] for j in order[places].tolist()])
             yield pa.RecordBatch.from_arrays(
-                [pa.array([number]), pa.array([i], pa.int32()), pa.array([zstandard.compress(words.encode())]),
+                [pa.array([number]), pa.array([i], pa.int32()), pa.array([check]), pa.array([zstandard.compress(words.encode())]),
                  pa.array([pack(np.diff(places, prepend=0))]), pa.nulls(1, pa.binary()), pa.nulls(1, pa.list_(row_type))], columns)
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,6 +121,8 @@ def _list_words(row_type: pa.DataType, shares: int) -> Callable:
 
 def _join_places(texts: pa.Table, words: pa.Table) -> pa.Table:
     """Put the ids of a slice's words where its texts have the words."""
+    if len(set(texts.column("check").to_pylist()) | set(words.column("check").to_pylist())) > 1:
+        raise ValueError("the texts came in another order when read again: write them to a table first")
     places = [np.cumsum(unpack(p)) for p in words.column("places").to_pylist()]
     sizes = np.zeros(sum(map(len, places)), dtype=np.int64)
     starts, flat = sizes.copy(), []
@@ -139,11 +144,12 @@ def _join_places(texts: pa.Table, words: pa.Table) -> pa.Table:
     return pa.table({"row": pc.list_flatten(texts.column("rows")), "ids": column})
 
 
-def encode_texts(stages: Stages, docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """The other columns of ``docs`` and ``ids``, the token ids of ``text``.
 
     Null, empty and blank texts have no ids. Repeated rows stay, and an
-    own column ``ids`` is replaced.
+    own column ``ids`` is replaced. ``docs`` is read twice and must give its rows
+    in the same order, as files do; results of a shuffle need writing first.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
@@ -159,21 +165,21 @@ def encode_texts(stages: Stages, docs: DataFrame, tokenizer: Tokenizer) -> DataF
                 ids = [known[word] for word in words]
                 sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("slice").slice(i, 1), batch.column("places").slice(i, 1), pa.array([pack(sizes)]),
-                     pa.array([pack(np.frombuffer(b"".join(ids), "<u4"))])], ["part", "places", "sizes", "ids"])
+                    [*(batch.column(c).slice(i, 1) for c in ("slice", "check", "places")), pa.array([pack(sizes)]),
+                     pa.array([pack(np.frombuffer(b"".join(ids), "<u4"))])], ["part", "check", "places", "sizes", "ids"])
 
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "ids")]
     # A struct needs a field even if texts are all there is.
     rows = docs.select(F.struct(F.lit(0).alias("_"), *others).alias("row"), "text")
     row_type = rows.schema["row"].dataType
     listed_columns = T.StructType([
-        T.StructField("slice", T.LongType()), T.StructField("share", T.IntegerType()), T.StructField("words", T.BinaryType()),
-        T.StructField("places", T.BinaryType()), T.StructField("sizes", T.BinaryType()), T.StructField("rows", T.ArrayType(row_type))])
+        T.StructField("slice", T.LongType()), T.StructField("share", T.IntegerType()), T.StructField("check", T.LongType()),
+        T.StructField("words", T.BinaryType()), T.StructField("places", T.BinaryType()), T.StructField("sizes", T.BinaryType()), T.StructField("rows", T.ArrayType(row_type))])
     shares = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    listed = stages.save(rows.mapInArrow(_list_words(to_arrow_type(row_type), shares), listed_columns))
-    words = (listed.filter("words IS NOT NULL").select("slice", "share", "words", "places")
-             .repartitionById(shares, "share").mapInArrow(encode, "part long, places binary, sizes binary, ids binary"))
-    texts = listed.filter("words IS NULL").select("slice", "places", "sizes", "rows")
+    listed = rows.mapInArrow(_list_words(to_arrow_type(row_type), shares), listed_columns)
+    words = (listed.filter("words IS NOT NULL").select("slice", "share", "check", "words", "places")
+             .repartitionById(shares, "share").mapInArrow(encode, "part long, check long, places binary, sizes binary, ids binary"))
+    texts = listed.filter("words IS NULL").select("slice", "check", "places", "sizes", "rows")
     joined = texts.groupBy("slice").cogroup(words.groupBy("part")).applyInArrow(
         _join_places, T.StructType([T.StructField("row", texts.schema["rows"].dataType.elementType), T.StructField("ids", T.ArrayType(T.IntegerType()))]))
     return joined.select("row.*", "ids").drop("_")
@@ -228,5 +234,5 @@ def document_tokens(spark: SparkSession, base_dir: str, tokenizer_dir: str | Non
                     ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     docs = read_input(spark, base_dir, "documents", "doc_id", "text")
-    return (encode_texts(Stages(spark, "tokens"), docs, tokenizer)
+    return (encode_texts(docs, tokenizer)
             .mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"))

@@ -1,7 +1,6 @@
 """Token ids of texts against the tokenizer run on each text alone."""
 
 from tessera.llm import word_tokens
-from tessera.llm.stages import Stages
 
 
 def test_ids_and_decoded_texts_equal_the_tokenizers_own(spark, monkeypatch):
@@ -11,9 +10,9 @@ def test_ids_and_decoded_texts_equal_the_tokenizers_own(spark, monkeypatch):
              "stop<|endoftext|>go <|startoftext|>", "the cat the dog the cat", "the cat the dog the cat", "\u0085 12 3.5€ \U0001f600",
              " ".join(f"word{i % 90}" for i in range(3000))]
     rows = [(i % 11 if i else None, text, "kept", [1]) for i, text in enumerate(texts)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, word string, ids array<int>").repartition(3)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, word string, ids array<int>").coalesce(3)
     tokenizer = word_tokens.load_tokenizer()
-    encoded = word_tokens.encode_texts(Stages(spark, "test"), docs, tokenizer)
+    encoded = word_tokens.encode_texts(docs, tokenizer)
     assert encoded.columns == ["doc_id", "word", "ids"]
     found = word_tokens.decode_ids(encoded, tokenizer).collect()
     expected = []
@@ -26,7 +25,7 @@ def test_ids_and_decoded_texts_equal_the_tokenizers_own(spark, monkeypatch):
 def test_no_texts_and_null_ids(spark):
     tokenizer = word_tokens.load_tokenizer()
     empty = spark.createDataFrame([], "text string")
-    assert word_tokens.encode_texts(Stages(spark, "test"), empty, tokenizer).collect() == []
+    assert word_tokens.encode_texts(empty, tokenizer).collect() == []
     ids = spark.createDataFrame([(1, None), (2, [])], "n int, ids array<int>")
     decoded = {r.n: r.decoded for r in word_tokens.decode_ids(ids, tokenizer).collect()}
     assert decoded == {1: None, 2: ""}
