@@ -19,7 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.relational import materialise
+from tessera.operators.relational import materialise, saved
 
 # Name given to a vertex that appears only as an edge endpoint.
 DEFAULT_VERTEX_NAME = "nowhere"
@@ -140,3 +140,34 @@ def shortest_paths(spark: SparkSession, edges: DataFrame, source: int,
         raise RuntimeError(f"cheapest paths still improving after {limit} rounds")
     finally:
         links.unpersist()
+
+
+def connected_components(spark: SparkSession, graph: Graph, max_rounds: int = 100) -> DataFrame:
+    """The smallest vertex id that edges link each vertex to, ``(id, component)``.
+
+    Edges count in both directions; a vertex without any is its own component.
+    Every vertex points to a smaller or equal one. In each round an edge offers
+    its ends, and what they point to, the smallest id known at the other end;
+    then every vertex points where its target does. Pointers so double their
+    reach each round, and a long chain takes a logarithmic number of rounds.
+    """
+    both = graph.edges.select("src", "dst").filter("src <> dst")
+    links = both.union(both.select("dst", "src")).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    # Written tables, as Spark would multiply the estimated sizes of checkpoints in every round.
+    state = saved(spark, graph.vertices.select("id", F.col("id").alias("component")), "components")
+    try:
+        for _ in range(max_rounds):
+            here = state.select(F.col("id").alias("src"), F.col("component").alias("here"))
+            there = state.select(F.col("id").alias("dst"), F.col("component").alias("offer"))
+            offers = (links.join(here, "src").join(there, "dst").filter("offer < here")
+                      .select(F.explode(F.array("src", "here")).alias("id"), "offer")
+                      .groupBy("id").agg(F.min("offer").alias("offer")))
+            pointed = saved(spark, state.join(offers, "id", "left").select(
+                "id", F.least("component", "offer").alias("to"), F.col("offer").isNotNull().alias("moved")), "components")
+            targets = pointed.select(F.col("id").alias("to"), F.col("to").alias("component"))
+            if pointed.filter("moved").isEmpty():
+                return state
+            state = saved(spark, pointed.join(targets, "to").select("id", "component"), "components")
+        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    finally:
+        links.unpersist()

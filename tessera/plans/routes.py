@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import route_description, route_fare
-from tessera.operators.graph import Graph, build_graph, degrees, pagerank, shortest_paths, triplets
+from tessera.operators.graph import (Graph, build_graph, connected_components, degrees, pagerank, shortest_paths,
+                                     triplets)
 from tessera.operators.relational import materialise
 from tessera.sources.tables import read_table
 
@@ -342,3 +343,21 @@ def route_graph_report(spark: SparkSession, base_dir: str,
         best("degree").alias("max_degree_id"),
     ).select("num_vertices", "num_edges", max_dist.alias("max_dist"), "max_in_id",
              "max_out_id", "max_degree_id", top_rank.alias("top_rank_id"))
+
+
+# --- what if the hub closes ------------------------------------------------------------------
+
+def hub_closure_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which airports routes still link once the busiest one closes.
+
+    The airport with the most edges (ties to the smaller id) goes with its
+    edges. Each remaining one gets the smallest id in its group and the
+    group's size; an airport that only the hub served is a group of its own.
+    """
+    graph = route_graph(spark, base_dir)
+    hub = degrees(graph.edges).orderBy(F.desc("degree"), "id").limit(1).select("id").scalar()
+    open_graph = Graph(materialise(spark, graph.vertices.where(F.col("id") != hub)),
+                       materialise(spark, graph.edges.where((F.col("src") != hub) & (F.col("dst") != hub))))
+    groups = connected_components(spark, open_graph).withColumnRenamed("component", "group_id")
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return open_graph.vertices.join(groups, "id").join(sizes, "group_id").select("id", "name", "group_id", "group_size")
