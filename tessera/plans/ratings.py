@@ -227,6 +227,24 @@ GROUP BY u.gender, u.age
 
 # --- simple predictors -----------------------------------------------------------------------
 
+def score_predictions(actual: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Errors of predicted ratings: one row per predictor.
+
+    ``predictions`` has one row per ``user_id`` and ``product`` and a column for
+    each predictor. Compared are the rows of ``actual`` that it covers, repeated
+    ones included; without any, the sums and means are null.
+    """
+    predictors = [c for c in predictions.columns if c not in ("user_id", "product")]
+    pairs = actual.select("user_id", "product", F.col("rating").alias("_rating")).join(predictions, ["user_id", "product"])
+    errors = pairs.agg(F.count("*").alias("compared"),
+                       *[F.sum(F.abs(F.col("_rating") - F.col(f"`{p}`"))).alias(p) for p in predictors])
+    one = F.explode(F.array(*[F.struct(F.lit(p).alias("predictor"), F.col(f"`{p}`").alias("total"))
+                              for p in predictors]))
+    return errors.select("compared", one.alias("p")).select(
+        "p.predictor", "compared", F.col("p.total").alias("sum_abs_error"),
+        F.try_divide("p.total", "compared").alias("mean_abs_error"))
+
+
 def rating_abs_error_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Errors of predicting held-out ratings by three plain means.
 
@@ -240,16 +258,10 @@ def rating_abs_error_report(spark: SparkSession, base_dir: str) -> DataFrame:
     train, test = rows.where(~held_out), rows.where(held_out)
     by_user = train.groupBy("user_id").agg(F.avg("rating").alias("user_mean"))
     by_movie = train.groupBy("product").agg(F.avg("rating").alias("movie_mean"))
-    pairs = (test.join(by_user, "user_id").join(by_movie, "product")
-             .withColumn("overall_mean", train.agg(F.avg("rating")).scalar()))
-    predictors = ("overall_mean", "user_mean", "movie_mean")
-    errors = pairs.agg(F.count("*").alias("compared"),
-                       *[F.sum(F.abs(F.col("rating") - F.col(p))).alias(p) for p in predictors])
-    one = F.explode(F.array(*[F.struct(F.lit(p).alias("predictor"), F.col(p).alias("total"))
-                              for p in predictors]))
-    return errors.select("compared", one.alias("p")).select(
-        "p.predictor", "compared", F.col("p.total").alias("sum_abs_error"),
-        F.try_divide("p.total", "compared").alias("mean_abs_error"))
+    predictions = (test.select("user_id", "product").distinct().join(by_user, "user_id").join(by_movie, "product")
+                   .withColumn("overall_mean", train.agg(F.avg("rating")).scalar())
+                   .select("user_id", "product", "overall_mean", "user_mean", "movie_mean"))
+    return score_predictions(test, predictions)
 
 
 RATING_ABS_ERROR_REPORT_SQL = """

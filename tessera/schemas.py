@@ -41,6 +41,17 @@ TABLE_DDL: dict[str, str] = {
     "user_lines": "line STRING",
 }
 
+# Columns that may lack a value; every row has all others.
+OPTIONAL_COLUMNS: dict[str, tuple[str, ...]] = {
+    "bids": ("bidder", "bidderrate"),
+    "incidents": ("pddistrict", "x", "y"),
+    "address_categories": (),
+    "address_districts": (),
+    "flights": ("tailnum", "deptime", "depdelaymins", "arrtime", "arrdelay"),
+    "movies": ("genres",),
+    "ratings": ("rated_at",),
+}
+
 TABLES: tuple[str, ...] = tuple(TABLE_DDL)
 
 

@@ -9,6 +9,8 @@ to the table, the rest unchanged to a quarantine output.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -45,21 +47,24 @@ def is_integer_text(field: Column, cast_type: str) -> Column:
     return field.rlike(_INTEGER) & field.try_cast(cast_type).isNotNull()
 
 
-def _record_check(fields: Column, schema: StructType) -> Column:
+def _record_check(fields: Column, schema: StructType, optional: Collection[str] | None) -> Column:
     """True when ``fields`` has the schema's field count and every numeric
-    field converts to its type."""
+    field converts to its type. Given ``optional`` columns, only these may be empty."""
     ok = F.size(fields) == len(schema.fields)
     for i, field in enumerate(schema.fields):
+        piece = F.try_element_at(fields, F.lit(i + 1))
         type_name = field.dataType.simpleString()
-        if type_name != "string":
-            piece = F.try_element_at(fields, F.lit(i + 1))
-            ok = ok & piece.try_cast(type_name).isNotNull()
+        fits = F.lit(True) if type_name == "string" else piece.try_cast(type_name).isNotNull()
+        if optional is not None:
+            fits = fits | (piece == "") if field.name in optional else fits & (piece != "")
+        ok = ok & fits
     return F.coalesce(ok, F.lit(False))
 
 
-def _typed(fields: Column, schema: StructType) -> list[Column]:
-    return [F.try_element_at(fields, F.lit(i + 1)).cast(f.dataType).alias(f.name)
-            for i, f in enumerate(schema.fields)]
+def _typed(fields: Column, schema: StructType, optional: Collection[str] | None) -> list[Column]:
+    pieces = [F.try_element_at(fields, F.lit(i + 1)) for i in range(len(schema.fields))]
+    return [(piece if optional is None else F.nullif(piece, F.lit(""))).cast(f.dataType).alias(f.name)
+            for piece, f in zip(pieces, schema.fields)]
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str,
@@ -76,23 +81,24 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str,
     if not strict:
         return route_delimited(spark, path, schema, sep)[0]
     lines = spark.read.text(path).select(split_fields("value", sep).alias("_f"), "value")
-    checked = lines.where(F.when(_record_check(F.col("_f"), schema), F.lit(True)).otherwise(
+    checked = lines.where(F.when(_record_check(F.col("_f"), schema, None), F.lit(True)).otherwise(
         F.raise_error(F.concat(F.lit("malformed line: "), F.col("value")))))
-    return checked.select(*_typed(F.col("_f"), schema))
+    return checked.select(*_typed(F.col("_f"), schema, None))
 
 
-def route_delimited(spark: SparkSession, path: str, schema: StructType,
-                    sep: str) -> tuple[DataFrame, DataFrame]:
+def route_delimited(spark: SparkSession, path: str, schema: StructType, sep: str,
+                    optional: Collection[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Split text lines into (typed valid records, unchanged invalid lines).
 
     A line is valid when it has the schema's field count and every numeric
     field converts; invalid lines come back in a ``line`` column, once per
-    occurrence.
+    occurrence. With ``optional``, an empty field means null and is valid
+    only in these columns.
     """
     lines = spark.read.text(path).select(F.col("value").alias("line"),
                                          split_fields("value", sep).alias("_f"))
-    tagged = lines.withColumn("_ok", _record_check(F.col("_f"), schema))
-    valid = tagged.where("_ok").select(*_typed(F.col("_f"), schema))
+    tagged = lines.withColumn("_ok", _record_check(F.col("_f"), schema, optional))
+    valid = tagged.where("_ok").select(*_typed(F.col("_f"), schema, optional))
     invalid = tagged.where(~F.col("_ok")).select("line")
     return valid, invalid
 

@@ -141,3 +141,13 @@ def test_merge_of_rows_that_change_between_reads(spark, scratch):
     drawn = spark.range(500).selectExpr("CAST(rand() * 1e9 AS BIGINT) AS user_id", "id AS product",
                                         "3.0D AS rating", "'7' AS rated_at")
     assert R.merge_ratings(spark, f"{scratch}/drawn", drawn).count() == 500
+
+
+def test_any_predictions_can_be_scored(spark):
+    actual = _ratings(spark, [(1, 10, 3.0, None), (1, 10, 3.0, None), (2, 10, 5.0, None), (3, 11, 1.0, None)])
+    guesses = spark.createDataFrame([(1, 10, 4.0, 3.0), (2, 10, 2.0, 5.0), (9, 9, 1.0, 1.0)],
+                                    "user_id long, product long, mine double, `the.other` double")
+    found = {r.predictor: tuple(r)[1:] for r in R.score_predictions(actual, guesses).collect()}
+    assert found == {"mine": (3, 5.0, 5 / 3), "the.other": (3, 0.0, 0.0)}
+    none = R.score_predictions(actual, guesses.where("user_id = 9")).collect()
+    assert {tuple(r)[1:] for r in none} == {(0, None, None)}

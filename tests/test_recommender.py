@@ -51,3 +51,16 @@ def test_listed_misses_match_the_evaluation_count(spark, sf01):
     misses = M.als_false_positives(spark, sf01).collect()
     assert all(r.rating <= 1.0 and r.prediction >= 4.0 for r in misses)
     assert len(misses) == M.als_evaluation(spark, sf01).collect()[0].false_positives
+
+
+def test_selection_saves_the_best_model_of_all_ratings(spark, sf01, scratch):
+    rows = M.als_model_selection(spark, sf01, model_dir=f"{scratch}/model").collect()
+    assert sorted((r.rank, r.regularisation) for r in rows) == [(10, 0.01), (10, 0.1), (20, 0.01), (20, 0.1)]
+    assert len({(r.test_pairs, r.baseline_mae) for r in rows}) == 1 and rows[0].test_pairs > 0
+    best, = (r for r in rows if r.chosen)
+    assert best.mae == min(r.mae for r in rows) < best.baseline_mae
+    model = M.ALSModel.load(f"{scratch}/model")
+    everyone = R.ratings(spark, sf01)
+    assert model.rank == best.rank
+    assert model.userFactors.count() == everyone.select("user_id").distinct().count()
+    assert model.itemFactors.count() == everyone.select("product").distinct().count()

@@ -109,3 +109,17 @@ def test_text_loads_as_a_table_with_bad_lines_apart(spark, sf001, scratch):
     assert sorted(r.line for r in rejected.collect()) == sorted(bad)
     with pytest.raises(Exception, match="(?i)exist"):
         load_text_table(spark, scratch, "ratings", f"{scratch}/text")
+
+
+def test_empty_fields_load_as_null_where_the_table_allows_them(spark, scratch):
+    from tessera.plans.loading import load_text_table
+    # Made-up bid lines for the test.
+    good = ["a1,10.0,0.5,b,3,5.0,9.0,console,3", "a1,10.0,0.5,,,5.0,9.0, console ,3", "a1,10.0,0.5,,,5.0,9.0, console ,3"]
+    bad = [",10.0,0.5,b,3,5.0,9.0,console,3", "a1,10.0,0.5,b,3,5.0,9.0,,3", "a1,,0.5,b,3,5.0,9.0,console,3",
+           "a1,10.0,0.5,b,3.5,5.0,9.0,console,3", "a1,10.0,0.5,b,c,3,5.0,9.0,console,3"]
+    _write_lines(spark, good + bad, f"{scratch}/text")
+    load_text_table(spark, scratch, "bids", f"{scratch}/text")
+    found = sorted(read_table(spark, scratch, "bids").select("bidder", "bidderrate", "itemtype").collect(), key=repr)
+    assert [tuple(r) for r in found] == [("b", 3, "console"), (None, None, " console "), (None, None, " console ")]
+    rejected = spark.read.parquet(f"{scratch}/bids.rejected.parquet")
+    assert sorted(r.line for r in rejected.collect()) == sorted(bad)
