@@ -13,12 +13,13 @@ broadcast at a time, and the documents pass through one scan for each block.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.llm import text_hash
 from tessera.llm.stages import Stages, read_input
@@ -76,7 +77,7 @@ def _word_hashes(text: str) -> np.ndarray:
 
 
 def _scan(index, size: int):
-    """Word ranges hit by the index's windows, in bytes of each text."""
+    """The word ranges of each text that the index's windows hit."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: WindowIndex = index.value
         for batch in batches:
@@ -133,6 +134,32 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, str]]]:
     yield block
 
 
+def _find(docs: DataFrame, benchmark: DataFrame, size: int, finish: Callable, schema: str | T.StructType) -> DataFrame:
+    """Scan ``docs`` for every block of the benchmark and ``finish`` the batches with all hits.
+
+    With a single block, both happen in the same pass.
+    """
+    spark = docs.sparkSession
+    benchmark = (benchmark.select(F.col("item_id").cast("string"), "text")
+                 .filter("item_id IS NOT NULL AND text IS NOT NULL"))
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
+    blocks = _blocks(benchmark)
+    block, following = next(blocks), next(blocks, None)
+    scan = _scan(spark.sparkContext.broadcast(WindowIndex(block, size)), size)
+    if following is None:
+        return docs.mapInArrow(lambda batches: finish(scan(batches)), schema)
+    found, stages = docs.mapInArrow(scan, f"{columns}, {HITS}"), Stages(spark, "decontamination")
+    while following is not None:
+        index = spark.sparkContext.broadcast(WindowIndex(following, size))
+        found = stages.save(found.withColumnsRenamed({"hits": "_hits", "items": "_items"}).drop("n_words"))
+        wider = f"{columns}, _hits array<struct<start: int, end: int>>, _items array<string>, {HITS}"
+        found = (found.mapInArrow(_scan(index, size), wider)
+                 .withColumn("hits", F.concat("hits", "_hits"))
+                 .withColumn("items", F.array_union("items", "_items")).drop("_hits", "_items"))
+        following = next(blocks, None)
+    return found.mapInArrow(finish, schema)
+
+
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame,
                             size: int = WINDOW_WORDS) -> DataFrame:
     """Add to every document its benchmark hits.
@@ -143,24 +170,9 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame,
     empty texts have no words and no hits; an item without text or id has no
     windows.
     """
-    spark = docs.sparkSession
     docs = docs.drop("n_words", "hits", "items")
-    benchmark = (benchmark.select(F.col("item_id").cast("string"), "text")
-                 .filter("item_id IS NOT NULL AND text IS NOT NULL"))
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    found, stages = None, None
-    for block in _blocks(benchmark):
-        index = spark.sparkContext.broadcast(WindowIndex(block, size))
-        if found is None:
-            found = docs.mapInArrow(_scan(index, size), f"{columns}, {HITS}")
-            continue
-        stages = stages or Stages(spark, "decontamination")
-        found = stages.save(found.withColumnsRenamed({"hits": "_hits", "items": "_items"}).drop("n_words"))
-        wider = f"{columns}, _hits array<struct<start: int, end: int>>, _items array<string>, {HITS}"
-        found = (found.mapInArrow(_scan(index, size), wider)
-                 .withColumn("hits", F.concat("hits", "_hits"))
-                 .withColumn("items", F.array_union("items", "_items")).drop("_hits", "_items"))
-    return found
+    return _find(docs, benchmark, size, lambda batches: batches, f"{columns}, {HITS}")
 
 
 def _hit_words(ranges: list) -> int:
@@ -181,9 +193,8 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, size: int = WIND
             ], ["doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated"])
 
     docs = docs.select("doc_id", "text")
-    found = find_benchmark_passages(docs, benchmark, size).drop("text")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return found.mapInArrow(count, f"doc_id {kind}, n_words long, n_hit long, n_items long, "
+    return _find(docs, benchmark, size, count, f"doc_id {kind}, n_words long, n_hit long, n_items long, "
                                    "items_sha256 string, contaminated boolean")
 
 
@@ -214,7 +225,7 @@ def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame,
     # Numbered names keep the documents' own columns apart from those of the hits.
     inner = docs.withColumnsRenamed({c: f"_{i}" for i, c in enumerate(docs.columns) if c != "text"})
     names = inner.columns
-    return find_benchmark_passages(inner, benchmark, size).mapInArrow(cut, inner.schema).toDF(*docs.columns)
+    return _find(inner, benchmark, size, cut, inner.schema).toDF(*docs.columns)
 
 
 def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ WORD = r"\p{L}"  # in a token that is no figure, mark or masked field
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line that is not blank, with its place, variable fields masked, and leaf."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    lines = docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
     lines = lines.withColumn("line", F.trim("line")).filter("line <> ''")
     masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", "[^ ]*[0-9][^ ]*", "<*>"))
     lines = lines.withColumn("line", F.coalesce(masked, "line"))
@@ -82,7 +82,10 @@ def _similar_forms(forms: DataFrame, min_documents: int) -> DataFrame:
 
 
 def boilerplate_lines(docs: DataFrame, stages: Stages, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """The places of all lines to drop: ``doc_id`` and ``places`` (0-based)."""
+    """The places of all lines to drop: ``doc_id``, ``text_id`` and ``places`` (0-based).
+
+    ``text_id`` is a hash of the text, which tells texts with the same id apart.
+    """
     # A template in enough documents has at least as many lines.
     # Saved, so that the join below knows its size and need not shuffle all lines' text for a short list.
     leaves = stages.save(_lines(docs).groupBy("leaf").agg(F.count("*").alias("n"))
@@ -99,8 +102,8 @@ def boilerplate_lines(docs: DataFrame, stages: Stages, min_documents: int = MIN_
     dropped = stages.save(members.join(recurring, "template").groupBy("form")
                           .agg(F.min("first_id").alias("low"), F.max("first_id").alias("high")))
     first = F.col("doc_id").eqNullSafe(F.col("low")) & F.col("doc_id").eqNullSafe(F.col("high"))
-    return (lines.select("form", "doc_id", "place").join(dropped, "form").filter(~first)
-            .groupBy("doc_id").agg(F.collect_set("place").alias("places")))
+    return (lines.select("form", "doc_id", "text_id", "place").join(dropped, "form").filter(~first)
+            .groupBy("doc_id", "text_id").agg(F.collect_set("place").alias("places")))
 
 
 def drop_boilerplate_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -111,11 +114,15 @@ def drop_boilerplate_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS)
     """
     stages = Stages(docs.sparkSession, "line-templates")
     dropped = boilerplate_lines(docs.select("doc_id", "text"), stages, min_documents)
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("boilerplate_places", i))
-    joined = docs.join(dropped.withColumnRenamed("places", "boilerplate_places"), "doc_id", "left")
-    text = F.when(F.col("boilerplate_places").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return joined.select(*[text.alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "n_dropped"],
-                         F.coalesce(F.size("boilerplate_places"), F.lit(0)).alias("n_dropped"))
+    docs = docs.drop("n_dropped")
+    # Numbered names keep the documents' own columns apart from those of the places.
+    inner = (docs.withColumnsRenamed({c: f"_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")})
+             .withColumn("text_id", F.xxhash64("text")))
+    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("places", i))
+    text = F.when(F.col("places").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    return (inner.join(dropped, ["doc_id", "text_id"], "left")
+            .select(*[text.alias("text") if c == "text" else F.col(c) for c in inner.columns if c != "text_id"],
+                    F.coalesce(F.size("places"), F.lit(0)).alias("n_dropped")).toDF(*docs.columns, "n_dropped"))
 
 
 def documents_without_boilerplate(spark: SparkSession, base_dir: str) -> DataFrame:

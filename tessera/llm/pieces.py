@@ -28,7 +28,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 WORD = re.compile(r" *[^ ]+| +")
 # Words that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 150_000
 LONGEST_REMEMBERED = 64
 
 

@@ -19,7 +19,7 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 BYTE_VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * 2 + 1
 # Texts hashed together; each byte takes about 60 bytes of working memory.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 _powers: dict[int, np.ndarray] = {}
 
