@@ -9,6 +9,8 @@ are lost.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,22 +23,28 @@ def _with_length(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
 
 
+def _apart(docs: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run a stage with numbered names for the documents' other columns, so that
+    none it adds replaces one of them, and give them their names back."""
+    inner = docs.withColumnsRenamed({c: f"_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")})
+    return stage(inner).select(inner.columns).toDF(*docs.columns)
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that the quality model rejects."""
     labels = read_input(spark, base_dir, "labels", "doc_id", "quality")
     model = quality.fit_quality(docs, labels)
-    return quality.score_quality(docs, model).filter("score >= 0.5").select(docs.columns)
+    return _apart(docs, lambda rows: quality.score_quality(rows, model).filter("score >= 0.5"))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop lines of templates that recur across documents; every document stays."""
-    return _with_length(line_templates.drop_boilerplate_lines(docs).select(docs.columns))
+    return _with_length(_apart(docs, line_templates.drop_boilerplate_lines))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    copies = near_duplicates.near_duplicate_groups(docs).filter("NOT kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return _apart(docs, near_duplicates.keep_one_of_each_group)
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -62,7 +70,10 @@ STAGES = [
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
     """All stages over the whole document table."""
     stages = Stages(spark, "corpus")
-    docs = spark.read.parquet(f"{base_dir}/documents.parquet")
+    docs, saved = spark.read.parquet(f"{base_dir}/documents.parquet"), None
     for _, stage in STAGES:
-        docs = stages.save(stage(spark, docs, base_dir))
+        before, docs = saved, stages.save(stage(spark, docs, base_dir))
+        if before is not None:
+            stages.drop(before)
+        saved = docs
     return docs
