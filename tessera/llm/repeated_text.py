@@ -35,7 +35,7 @@ from tessera.llm import text_hash
 from tessera.llm.stages import Stages, read_input
 
 STRING_BYTES = 100
-TRIGGER_BYTES = 36
+TRIGGER_BYTES = 24
 
 # A phrase's place: 16 bits that tell apart texts with one id, 32 bits for its
 # first byte and 8 bits for its number of further strings.
