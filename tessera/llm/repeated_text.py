@@ -35,7 +35,9 @@ from tessera.llm import text_hash
 from tessera.llm.stages import Stages, read_input
 
 STRING_BYTES = 100
-TRIGGER_BYTES = 24
+# Texts parsed together: repeats among them are settled without a shuffle.
+PARSED_BYTES = 2_000_000
+TRIGGER_BYTES = 36
 
 # A phrase's place: 16 bits that tell apart texts with one id, 32 bits for its
 # first byte and 8 bits for its number of further strings.
@@ -58,7 +60,7 @@ def _triggers(data: np.ndarray, sums: np.ndarray, length: int) -> tuple[np.ndarr
 def _phrases(length: int):
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in text_hash.text_slices(batch):
+            for rows, data, offsets in text_hash.text_slices(batch, limit=PARSED_BYTES):
                 if len(data) < length:
                     continue
                 sums = text_hash.prefix_sums(data)
@@ -96,7 +98,7 @@ def _suffixes(length: int):
     """Hashes of the strings that start in the given phrases."""
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in text_hash.text_slices(batch, limit=text_hash.SLICE_BYTES // 4):
+            for rows, data, offsets in text_hash.text_slices(batch, limit=PARSED_BYTES // 4):
                 places = rows.column("places")
                 parts = places.flatten().to_numpy()
                 text = np.repeat(np.arange(rows.num_rows), places.value_lengths().to_numpy())
