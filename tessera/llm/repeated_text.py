@@ -161,9 +161,7 @@ def repeated_spans(docs: DataFrame, length: int = STRING_BYTES) -> DataFrame:
     place = PLACE.format(kind=docs.schema["doc_id"].dataType.simpleString())
     docs = docs.select("doc_id", "text", (F.xxhash64("text").bitwiseAND(0xFFFF)).alias("copy"))
     judged = stages.save(_judged_phrases(docs, place, length))
-    stages.release()
     later = stages.save(_later_strings(docs, judged.filter("NOT repeated"), place, length))
-    stages.release()
     return _with_places(docs, judged.filter("repeated").select("doc_id", "place").union(later), "left")
 
 

@@ -7,13 +7,13 @@ known sizes, and a stage's files can go once the next one is written.
 
 from __future__ import annotations
 
-import gc
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import new_work_dir
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_input(spark: SparkSession, base_dir: str, table: str, *columns: str) -> DataFrame:
     """The named columns of one input table."""
@@ -30,23 +30,23 @@ class Stages:
         self._count = 0
 
     def save(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` and return the written table."""
+        """Write ``df`` and return the written table.
+
+        Spark deletes the shuffle files as soon as the table is written, rather
+        than when the garbage collector finds their plans unused.
+        """
         self._count += 1
         path = f"{self.root}/{self._count}"
-        df.write.parquet(path)
+        before = self.spark.conf.get(SHUFFLE_CLEANUP, "false")
+        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(SHUFFLE_CLEANUP, before)
         saved = self.spark.read.schema(df.schema).parquet(path)
         self._paths[id(saved)] = path
         return saved
 
-    def release(self) -> None:
-        """Let Spark delete the shuffle files of saved tables.
-
-        Spark does so once the garbage collector has found their plans
-        unused, which in a long run may be long after the disks are full.
-        """
-        gc.collect()
-        self.spark._jvm.System.gc()
-
     def drop(self, *tables: DataFrame) -> None:
         """Delete tables that this run saved and needs no more."""
         jvm = self.spark._jvm
