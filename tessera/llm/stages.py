@@ -7,7 +7,7 @@ known sizes, and a stage's files can go once the next one is written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.session import new_work_dir
@@ -59,28 +59,33 @@ def connected_components(stages: Stages, links: DataFrame) -> DataFrame:
     """The smallest node reachable from every node that has a link.
 
     ``links`` has the columns ``a`` and ``b`` (any direction, repeats allowed,
-    no nulls); the result has ``node`` and ``root``. Each round points every
-    node at the smallest node among its neighbours, first for larger and then
-    for smaller neighbours, which keeps the number of links bounded by their
-    first number and needs a logarithmic number of rounds.
+    no nulls); the result has ``node`` and ``root``. Each round links the larger
+    neighbours of every node, and then the smaller ones, to the smallest of
+    them. Every link becomes one link, so their number never grows, and the
+    number of rounds is logarithmic. A round takes two shuffles.
     """
-    edges = stages.save(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                        .filter("a <> b").distinct())
-    state = None
+    near = Window.partitionBy("a").orderBy("b")
+
+    def round_of(edges: DataFrame) -> DataFrame:
+        both = edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
+        larger = (both.withColumn("least", F.least("a", F.first("b").over(near))).filter("b > a")
+                  .select(F.col("b").alias("a"), F.col("least").alias("b")))
+        return (larger.withColumn("least", F.first("b").over(near)).withColumn("before", F.lag("b").over(near))
+                .filter("before IS NULL OR before <> b")
+                .select(F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"),
+                        F.col("least").alias("b")))
+
+    edges, saved, state = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), None, None
+    edges = edges.filter("a <> b")
     while True:
-        both = edges.union(edges.select("b", "a"))
-        smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
-        large = (both.join(smallest, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                 .union(smallest.filter("m < a").select("a", F.col("m").alias("b"))).distinct())
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = (large.join(least, "a").filter("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                 .union(least.select("a", F.col("m").alias("b"))).distinct())
-        following = stages.save(small)
-        stages.drop(edges)
-        edges = following
+        following = stages.save(round_of(round_of(edges)))
+        if saved is not None:
+            stages.drop(saved)
+        edges = saved = following
         seen = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if seen == state:
             break
         state = seen
+    # Settled links lead from every node straight to its root.
     roots = edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
     return roots.union(edges.select("b", "b").distinct())
