@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.stages import Stages
+from tessera.operators.ranking import dense_codes
 from tessera.operators.relational import materialise
 from tessera.plans.ratings import movies, ratings
 
 # Ratings of one user that a task pairs with each other at most.
 PAIRED_RATINGS = 500
+# Ratings that a task holds to compare a block of movies with all others.
+HELD_RATINGS = 8_000_000
+# Copies of all ratings that are on disk at once, and copied ratings that are few in any case.
+COPIES = 8
+FEW_COPIES = 20_000_000
 COMMON_RATERS = 10
 SIMILAR_MOVIES = 10
 # A deviation below this comes from rounding.
@@ -22,7 +31,7 @@ LEAST_SHARE = 0.01
 
 def deviations(rows: DataFrame) -> DataFrame:
     """How far each user's score for a product is from the mean of all their scores."""
-    scores = rows.groupBy("user_id", "product").agg(F.avg("rating").alias("score"))
+    scores = rows.repartition("user_id").groupBy("user_id", "product").agg(F.avg("rating").alias("score"))
     own = Window.partitionBy("user_id")
     off = F.col("score") - F.avg("score").over(own)
     return scores.select("user_id", "product", F.when(F.abs(off) > NO_DEVIATION, off).otherwise(0.0).alias("off"),
@@ -44,8 +53,97 @@ def product_pairs(scores: DataFrame, paired: int = PAIRED_RATINGS) -> DataFrame:
     return first.join(second, ["user_id", "i", "j"]).filter("i < j OR one < two")
 
 
+def pair_sums(pairs: DataFrame, common: int) -> DataFrame:
+    """Raters and similarity of each two products with at least ``common`` raters, both ways round."""
+    a, b = F.col("a"), F.col("b")
+    sums = (pairs.groupBy(F.least("one", "two").alias("one"), F.greatest("one", "two").alias("two"))
+            .agg(F.count("*").alias("common_raters"), F.sum(a * b).alias("ab"),
+                 F.sum(F.when(F.col("one") < F.col("two"), a * a).otherwise(b * b)).alias("aa"),
+                 F.sum(F.when(F.col("one") < F.col("two"), b * b).otherwise(a * a)).alias("bb"))
+            .filter((F.col("common_raters") >= common) & (F.col("aa") * F.col("bb") > 0)))
+    likeness = F.col("ab") / F.sqrt(F.col("aa") * F.col("bb"))
+    return sums.select(F.inline(F.array(
+        F.struct(F.col("one").alias("code"), F.col("two").alias("other"), "common_raters", likeness.alias("similarity")),
+        F.struct(F.col("two").alias("code"), F.col("one").alias("other"), "common_raters", likeness.alias("similarity")))))
+
+
+def _alike(blocks: int, popular: list[int], common: int, top: int):
+    """Compare the products of one block with all products that their raters rated."""
+    def compare(table: pa.Table) -> pa.Table:
+        lists = table.column("codes").combine_chunks()
+        codes = lists.flatten().to_numpy()
+        offs = table.column("offs").combine_chunks().flatten().to_numpy()
+        sizes = lists.value_lengths().to_numpy().astype(np.int64)
+        ends = np.cumsum(sizes)
+        own = np.flatnonzero(codes % blocks == table.column("block")[0].as_py())
+        own = own[~np.isin(codes[own], popular)]
+        own = own[np.argsort(codes[own], kind="stable")]
+        cuts = np.flatnonzero(np.diff(codes[own], prepend=-1, append=-1))
+        place_of = np.zeros(codes.max() + 1, dtype=np.int64)
+        found = [(np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0))]
+        for first, last in zip(cuts[:-1], cuts[1:]):
+            if last - first < common:
+                continue
+            mine = own[first:last]
+            user = np.searchsorted(ends, mine, "right")
+            n = sizes[user]
+            at = np.arange(n.sum()) + np.repeat(ends[user] - np.cumsum(n), n)
+            other = codes[at]
+            # All ratings of one product are summed at the place of one of them.
+            place_of[other] = np.arange(len(at))
+            place = place_of[other]
+            raters = np.bincount(place, minlength=len(at))
+            raters[place_of[codes[mine[0]]]] = 0
+            kept = np.flatnonzero(raters[place] >= common)
+            place, a, b = place[kept], np.repeat(offs[mine], n)[kept], offs[at[kept]]
+            ab, aa, bb = (np.bincount(place, x, len(at)) for x in (a * b, a * a, b * b))
+            pairs = np.flatnonzero((raters >= common) & (aa * bb > 0))
+            likeness = ab[pairs] / np.sqrt(aa[pairs] * bb[pairs])
+            if len(pairs) > top:
+                # Those that rounding may still put among the first stay.
+                best = likeness >= np.partition(likeness, -top)[-top] - 2e-6
+                pairs, likeness = pairs[best], likeness[best]
+            found.append((np.full(len(pairs), codes[mine[0]]), other[pairs], raters[pairs], likeness))
+        return pa.table([np.concatenate(x) for x in zip(*found)], ["code", "other", "common_raters", "similarity"])
+    return compare
+
+
+def most_similar(stages: Stages, baskets: DataFrame, common: int, top: int, paired: int, held: int) -> DataFrame:
+    """At least the ``top`` most similar products of each one.
+
+    Products are dealt into blocks, and a task gets all ratings of everybody who
+    rated a product of its block, so no sums of pairs are moved. Blocks are as
+    many as a task's ratings need and are done in turns, so that the copies on
+    disk stay in proportion to the ratings. Products whose raters have more
+    ratings than a task holds are summed in parts by many tasks.
+    """
+    n = F.size("codes").cast("long")
+    loads = baskets.select(n.alias("n"), F.explode("codes").alias("code")).groupBy("code").agg(F.sum("n").alias("n"))
+    popular = [r.code for r in loads.filter(F.col("n") > held).select("code").collect()]
+    counts = [2 ** k for k in range(4, 24)]
+    ratings, *copies = baskets.agg(F.sum(n), *(F.sum(n * F.least(n, F.lit(c))) for c in counts)).first()
+    blocks, copied = next(((c, x) for c, x in zip(counts, copies) if (x or 0) <= c * held), (counts[-1], copies[-1]))
+    turns = -(-(copied or 0) // max(COPIES * (ratings or 0), FEW_COPIES)) or 1
+    own = F.filter("codes", lambda c: ~c.isin(popular)) if popular else F.col("codes")
+    found = []
+    for turn in range(turns):
+        wanted = F.array_distinct(F.transform(own, lambda c: c % blocks))
+        wanted = F.filter(wanted, lambda block: block % turns == turn) if turns > 1 else wanted
+        found.append(stages.save(baskets.select("codes", "offs", F.explode(wanted).alias("block")).groupBy("block")
+                                 .applyInArrow(_alike(blocks, popular, common, top),
+                                               "code int, other int, common_raters long, similarity double")))
+    if popular:
+        scores = baskets.select("user_id", n.alias("n"), F.inline(F.arrays_zip(F.col("codes").alias("product"), F.col("offs").alias("off"))))
+        pairs = product_pairs(scores, paired).filter(F.col("one").isin(popular) | F.col("two").isin(popular))
+        found.append(stages.save(pair_sums(pairs, common).filter(F.col("code").isin(popular))))
+    best = found[0]
+    for more in found[1:]:
+        best = best.union(more)
+    return best
+
+
 def similar_movies(spark: SparkSession, base_dir: str, common: int = COMMON_RATERS, top: int = SIMILAR_MOVIES,
-                   paired: int = PAIRED_RATINGS) -> DataFrame:
+                   paired: int = PAIRED_RATINGS, held: int = HELD_RATINGS) -> DataFrame:
     """For every movie, those that the same people rated most alike.
 
     Similarity is the cosine of the deviations of all users who rated both: 1 if
@@ -53,23 +151,23 @@ def similar_movies(spark: SparkSession, base_dir: str, common: int = COMMON_RATE
     with fewer than ``common`` such users don't count. Repeated ratings of a movie
     count by their mean.
     """
-    pairs = product_pairs(deviations(ratings(spark, base_dir)), paired)
-    a, b = F.col("a"), F.col("b")
-    sums = (pairs.groupBy(F.least("one", "two").alias("one"), F.greatest("one", "two").alias("two"))
-            .agg(F.count("*").alias("common_raters"), F.sum(a * b).alias("ab"),
-                 F.sum(F.when(F.col("one") < F.col("two"), a * a).otherwise(b * b)).alias("aa"),
-                 F.sum(F.when(F.col("one") < F.col("two"), b * b).otherwise(a * a)).alias("bb"))
-            .filter((F.col("common_raters") >= common) & (F.col("aa") * F.col("bb") > 0)))
-    likeness = F.round(F.col("ab") / F.sqrt(F.col("aa") * F.col("bb")), 6)
-    both_ways = sums.select("common_raters", likeness.alias("similarity"), F.explode(F.array(
-        F.struct(F.col("one").alias("movie_id"), F.col("two").alias("similar_id")),
-        F.struct(F.col("two").alias("movie_id"), F.col("one").alias("similar_id")))).alias("pair"))
-    order = Window.partitionBy("movie_id").orderBy(F.desc("similarity"), "similar_id")
-    best = (both_ways.select("pair.*", "common_raters", "similarity").withColumn("rank", F.row_number().over(order))
+    stages, rows = Stages(spark, "similar-movies"), ratings(spark, base_dir)
+    products = stages.save(dense_codes(spark, rows.select(F.lit(0).alias("all"), "product"), "all", "product")
+                           .select("product", "code"))
+    # Equal deviations side by side take little room in shuffle files.
+    items = F.array_sort(F.collect_list(F.struct("off", "code")))
+    baskets = stages.save(deviations(rows).filter("user_id IS NOT NULL").join(products, "product")
+                          .groupBy("user_id").agg(items.alias("items"))
+                          .select("user_id", F.col("items.code").alias("codes"), F.col("items.off").alias("offs")))
+    order = Window.partitionBy("code").orderBy(F.desc("similarity"), "other")
+    best = (most_similar(stages, baskets, common, top, paired, held)
+            .withColumn("similarity", F.round("similarity", 6)).withColumn("rank", F.row_number().over(order))
             .filter(F.col("rank") <= top))
-    titles = movies(spark, base_dir).select("movie_id", "title")
-    similar = titles.select(F.col("movie_id").alias("similar_id"), F.col("title").alias("similar_title"))
-    return (best.join(titles, "movie_id", "left").join(similar, "similar_id", "left")
+    titled = products.join(movies(spark, base_dir), F.col("product") == F.col("movie_id"), "left")
+    movie = titled.select("code", F.col("product").alias("movie_id"), "title")
+    similar = titled.select(F.col("code").alias("other"), F.col("product").alias("similar_id"),
+                            F.col("title").alias("similar_title"))
+    return (best.join(movie, "code").join(similar, "other")
             .select("movie_id", "title", "rank", "similar_id", "similar_title", "common_raters", "similarity"))
 
 

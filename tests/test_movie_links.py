@@ -3,7 +3,9 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
+from tessera.llm.stages import Stages
 from tessera.plans import movie_links as M
 from tests.oracle import assert_matches, run_sql
 
@@ -15,6 +17,23 @@ def test_similar_movies_match_sql(spark, request, which, paired):
     assert_matches(M.similar_movies(spark, base, paired=paired), M.SIMILAR_MOVIES_SQL, base, False)
 
 
+@pytest.mark.parametrize("held", [20_000, 2_000])
+def test_blocks_turns_and_popular_movies_match_sql(spark, sf01, monkeypatch, held):
+    monkeypatch.setattr(M, "COPIES", 3)
+    monkeypatch.setattr(M, "FEW_COPIES", 1)
+    assert_matches(M.similar_movies(spark, sf01, held=held), M.SIMILAR_MOVIES_SQL, sf01, False)
+
+
+def test_no_sums_of_pairs_are_moved(spark, sf01):
+    """Each task returns the best of its movies and not every pair with enough raters."""
+    rows = M.ratings(spark, sf01).select("user_id", F.col("product").cast("int").alias("code"))
+    baskets = (rows.distinct().groupBy("user_id").agg(F.collect_list("code").alias("codes"))
+               .withColumn("offs", F.transform("codes", lambda c: (F.hash("user_id", c) % 1009).cast("double"))))
+    best = M.most_similar(Stages(spark, "test"), baskets, 2, 3, 500, 10 ** 7)
+    most = best.groupBy("code").count().agg(F.max("count")).first()[0]
+    assert best.count() > 0 and most < 50
+
+
 def test_similarity_is_symmetric(spark, sf01):
     rows = M.similar_movies(spark, sf01, top=10_000).collect()
     found = {(r.movie_id, r.similar_id): (r.common_raters, r.similarity) for r in rows}
