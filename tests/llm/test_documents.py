@@ -192,7 +192,15 @@ def test_every_text_has_hidden_words():
     text = np.repeat(np.arange(8), sizes)
     for number in range(language_model.ROUNDS):
         hidden = np.bincount(text[language_model.hidden_words(text, number)], minlength=8)
-        assert (hidden >= np.maximum(sizes // 16, 1)).all() and (hidden <= sizes // 16 + 1).all()
+        share = sizes // language_model.ROUNDS
+        assert (hidden >= np.maximum(share, 1)).all() and (hidden <= share + 1).all()
+
+
+@pytest.mark.parametrize("rounds", [1, 2, 5])
+def test_every_word_is_hidden_once(rounds):
+    text = np.repeat(np.arange(4), [5, 6, 17, 200])
+    hidden = np.concatenate([language_model.hidden_words(text, number, rounds) for number in range(rounds)])
+    assert sorted(hidden) == list(range(len(text)))
 
 
 def test_language_model_prefers_usual_order(spark):
