@@ -1,4 +1,4 @@
-"""Bounded training samples of labelled documents."""
+"""Labelled documents for training."""
 
 from __future__ import annotations
 
@@ -6,6 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def clear_labels(labels: DataFrame, label: str) -> DataFrame:
+    """``doc_id`` and ``label`` (0 or 1), without labels that are null or contradict each other."""
+    return (labels.filter(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1)).groupBy("doc_id")
+            .agg(F.min(label).alias("label"), F.max(label).alias("_top")).filter("label = _top").drop("_top"))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_value: int) -> DataFrame:
     """Texts with label 0 or 1: at most ``per_value`` documents of each.
 
@@ -14,8 +20,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_value: i
     are broadcast; their number is bounded by ``per_value``. ``weight`` is the
     number of labelled documents that a chosen one stands for.
     """
-    clear = (labels.filter(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1)).groupBy("doc_id")
-             .agg(F.min(label).alias("label"), F.max(label).alias("_top")).filter("label = _top"))
+    clear = clear_labels(labels, label)
     chosen = None
     for value in (0, 1):
         part = (clear.filter(F.col("label") == value).select("doc_id", "label")

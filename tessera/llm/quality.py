@@ -3,9 +3,10 @@
 Each pair of a good and a bad labelled document is one preference. The
 Bradley-Terry model gives every document a strength, linear in its layout
 figures, and the chance that one document is preferred is the logistic
-function of the difference of strengths. The cut between good and bad is the
-quantile of the labelled strengths at the share of bad labels. Sampled documents
-count for it as often as the labelled ones they stand for.
+function of the difference of strengths. All labelled documents take part: they
+are dealt into groups, each group gives weights, and their mean is the model.
+The cut between good and bad is the quantile of all labelled strengths at the
+share of bad labels.
 """
 
 from __future__ import annotations
@@ -18,18 +19,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import text_hash
-from tessera.llm.labelled import labelled_sample
-from tessera.llm.stages import read_input
+from tessera.llm.labelled import clear_labels
+from tessera.llm.stages import Stages, read_input
 from tessera.llm.word_features import layout_statistics
 
-# Bounds of the training sample: labelled documents of each kind, and pairs.
+# About half the labelled documents of a group, and the fewest pairs made of them.
 DOCUMENTS_PER_LABEL = 10_000
 PAIRS = 40_000
+# Strengths this close count as equal for the cut.
+STEP = 1e-3
 
 
-def _features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _features(x: np.ndarray) -> np.ndarray:
     """Layout figures with their squares and products."""
-    x = layout_statistics(data, offsets)
     i, j = np.triu_indices(x.shape[1])
     return np.hstack([x, x[:, i] * x[:, j]])
 
@@ -41,49 +43,79 @@ def _quantile(values: np.ndarray, counts: np.ndarray, share: float) -> float:
     return float(np.interp(middle[0] + share * (middle[-1] - middle[0]), middle, values[order]))
 
 
+def preference_weights(x: np.ndarray, good: np.ndarray, seed: int = 1) -> np.ndarray:
+    """Weights under which good documents are stronger than bad ones.
+
+    Every document is in at least one pair; both kinds must occur.
+    """
+    scale = x.std(axis=0) + 1e-6
+    x = (x - x.mean(axis=0)) / scale
+    draw = np.random.default_rng(seed)
+    pairs = max(PAIRS, good.sum(), (~good).sum())
+
+    def dealt(members: np.ndarray) -> np.ndarray:
+        return np.concatenate([draw.permutation(members) for _ in range(-(-pairs // len(members)))])[:pairs]
+
+    difference = x[dealt(np.flatnonzero(good))] - x[dealt(np.flatnonzero(~good))]
+    weights, speed = np.zeros(x.shape[1]), np.zeros(x.shape[1])
+    for _ in range(400):
+        missed = 1 / (1 + np.exp(np.clip(difference @ weights, -30, 30)))
+        speed = 0.9 * speed + missed @ difference / pairs - 1e-4 * weights
+        weights += 0.3 * speed
+    return weights / scale
+
+
 class QualityModel:
     """Strengths of texts and the cut between good and bad ones."""
 
-    def __init__(self, x: np.ndarray, good: np.ndarray, counts: np.ndarray, seed: int = 1):
-        """``counts``: how many labelled documents each row stands for."""
-        self.centre, self.cut = np.zeros(x.shape[1]), 0.0
-        self.weights = np.zeros(x.shape[1])
-        if not good.any() or good.all():
-            return
-        self.centre, scale = x.mean(axis=0), x.std(axis=0) + 1e-6
-        x = (x - self.centre) / scale
-        draw = np.random.default_rng(seed)
-        better = draw.choice(np.flatnonzero(good), PAIRS)
-        worse = draw.choice(np.flatnonzero(~good), PAIRS)
-        difference = x[better] - x[worse]
-        weights, speed = np.zeros(x.shape[1]), np.zeros(x.shape[1])
-        for _ in range(400):
-            missed = 1 / (1 + np.exp(np.clip(difference @ weights, -30, 30)))
-            speed = 0.9 * speed + missed @ difference / PAIRS - 1e-4 * weights
-            weights += 0.3 * speed
-        self.cut = _quantile(x @ weights, counts, counts[~good].sum() / counts.sum())
-        self.weights = weights / scale
+    def __init__(self, weights: np.ndarray, cut: float = 0.0):
+        self.weights, self.cut = weights, cut
 
     def score(self, x: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip((x - self.centre) @ self.weights - self.cut, -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(x @ self.weights - self.cut, -30, 30)))
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Train on a bounded sample of the labelled documents."""
+    """Train on all labelled documents; only weights and counts reach the driver."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_hash.text_slices(batch):
-                x = _features(data, offsets)
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id").cast(pa.string()), rows.column("label").cast(pa.int32()),
-                     rows.column("weight"), pa.array(list(x), pa.list_(pa.float64()))],
-                    ["doc_id", "label", "weight", "x"])
+                x = layout_statistics(data, offsets)
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(list(x), pa.list_(pa.float64()))],
+                                                 ["doc_id", "x"])
+
+    def figures(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+        return _features(np.array(rows.column("x").to_pylist()))
+
+    def train(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("doc_id", "ascending"), ("place", "ascending")])
+        good = rows.column("label").to_numpy() == 1
+        if good.all() or not good.any():
+            return pa.table({"weights": pa.array([], pa.list_(pa.float64())), "n": pa.array([], pa.int64())})
+        return pa.table({"weights": [preference_weights(figures(rows), good)], "n": [len(good)]})
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    described = docs.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, x array<double>")
+    known = Stages(docs.sparkSession, "quality").save(
+        described.join(clear_labels(labels, "quality").withColumn("label", F.col("label").cast("int")), "doc_id"))
+    total, good = known.agg(F.count("*"), F.sum("label")).first()
+    groups = -(-total // (2 * DOCUMENTS_PER_LABEL)) or 1
+    place = F.xxhash64("doc_id", "x")
+    found = (known.withColumn("place", place).groupBy(F.pmod("place", F.lit(groups)).alias("group"))
+             .applyInArrow(train, "weights array<double>, n long").toPandas())
+    if not len(found):
+        return QualityModel(np.zeros(1))
+    weights = np.average(np.array(found.weights.tolist()), axis=0, weights=found.n)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                strength = np.clip(figures(batch) @ weights / STEP, -1e15, 1e15)
+                yield pa.RecordBatch.from_arrays([pa.array(np.rint(strength).astype(np.int64))], ["step"])
 
-    sample = labelled_sample(docs, labels, "quality", DOCUMENTS_PER_LABEL)
-    rows = sample.mapInArrow(describe, "doc_id string, label int, weight double, x array<double>").toPandas()
-    rows = rows.sort_values("doc_id")
-    x = np.array(rows.x.tolist()) if len(rows) else np.zeros((0, 1))
-    return QualityModel(x, rows.label.to_numpy() == 1, rows.weight.to_numpy())
+    steps = known.select("x").mapInArrow(measure, "step long").groupBy("step").agg(F.count("*").alias("n")).toPandas()
+    cut = _quantile(steps.step.to_numpy() * STEP, steps.n.to_numpy(), (total - good) / total)
+    return QualityModel(weights, cut)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -100,7 +132,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
         for batch in batches:
             for rows, data, offsets in text_hash.text_slices(batch):
                 known = shared.value
-                scores = (known.score(_features(data, offsets)) if known.weights.any()
+                scores = (known.score(_features(layout_statistics(data, offsets))) if known.weights.any()
                           else np.full(rows.num_rows, 0.5))
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(scores)], [*rows.schema.names, "score"])
 

@@ -174,6 +174,26 @@ def test_toxic_documents_score_higher(spark, sf01):
     assert sum(r.found == bool(r.toxic) for r in rows) >= 0.9 * len(rows)
 
 
+def test_quality_learns_from_every_label(spark, monkeypatch):
+    """The cut counts every labelled document, however few a group holds."""
+    rows = [(i, made_up(i, 30), i % 2 == 0) for i in range(800)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(good)) for i, _, good in rows], "doc_id long, quality int")
+    monkeypatch.setattr(quality, "DOCUMENTS_PER_LABEL", 100)
+    used = []
+    monkeypatch.setattr(quality, "_quantile", lambda *given: used.append(given) or 0.0)
+    quality.fit_quality(docs, labels)
+    (values, counts, share), = used
+    assert len(values) > 400 and counts.sum() == 800 and share == 0.5
+
+
+def test_every_document_is_in_a_pair(monkeypatch):
+    monkeypatch.setattr(quality, "PAIRS", 1)
+    x, good = np.zeros((50, 1)), np.arange(50) < 5
+    x[-1] = 1
+    assert all(quality.preference_weights(np.roll(x, -i, axis=0), good)[0] < 0 for i in range(45))
+
+
 def test_bounded_samples_keep_the_share_of_labels(spark, monkeypatch):
     # Made-up labels that say next to nothing about the texts; one in seven is bad and toxic.
     docs = spark.createDataFrame([(i, made_up(i, 30) + " marked" * (i % 42 == 0)) for i in range(700)],
