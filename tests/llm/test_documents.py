@@ -181,6 +181,7 @@ def test_quality_learns_from_every_label(spark, monkeypatch):
     labels = spark.createDataFrame([(i, int(good)) for i, _, good in rows], "doc_id long, quality int")
     monkeypatch.setattr(quality, "DOCUMENTS_PER_LABEL", 100)
     used = []
+    monkeypatch.setattr(quality, "STEP", 1e-9)
     monkeypatch.setattr(quality, "_quantile", lambda *given: used.append(given) or 0.0)
     quality.fit_quality(docs, labels)
     (values, counts, share), = used
