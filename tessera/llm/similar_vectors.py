@@ -165,7 +165,7 @@ def _links(graph: SmallWorld, exact: np.ndarray, queries: np.ndarray, own: np.nd
     return tuple(np.concatenate([f[i] for f in found]) for i in (0, 1))
 
 
-def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def smallest_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each of n nodes the smallest node it is linked with, directly or not."""
     root = np.arange(n)
     while True:
@@ -201,7 +201,7 @@ def _compare(least: float):
         counts = np.bincount(q, weights=sizes[~query][order][m], minlength=len(asked)).astype(np.int64)
         nodes, place = np.unique(np.concatenate([asked[q], members[m]]), return_inverse=True)
         a, b = place[: len(q)], place[len(q):]
-        roots = _roots(len(nodes), a, b)
+        roots = smallest_linked(len(nodes), a, b)
         linked = np.flatnonzero(counts)
         return pa.table({"a": np.concatenate([asked[linked], nodes]),
                          "b": pa.concat_arrays([pa.nulls(len(linked), pa.int64()), pa.array(nodes[roots])]),

@@ -72,6 +72,27 @@ def test_many_copies_edited_from_one_text(spark):
     assert {r.component_id for r in groups.collect()} == {0}
 
 
+def test_texts_like_one_member_of_a_large_family(spark):
+    """Heavily edited copies that are only like one of 600 other copies join its group."""
+    base, draw, places = made_up(10, 600).split(" "), random.Random(3), []
+    for _ in range(600):
+        places.append(draw.sample(range(100), 8))
+    for i in range(20):
+        places.append(places[20 * i + 7][:4] + draw.sample(range(100, 120), 8))
+    rows = []
+    for i, own in enumerate(places):
+        words = list(base)
+        for place in own:
+            words[5 * place + 2] = f"new{i}"
+        rows.append((i, " ".join(words)))
+    sets = [shingles(text) for _, text in rows]
+    for i in range(600, 620):
+        like = [j for j in range(600) if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])]
+        assert 1 <= len(like) <= 20
+    groups = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.component_id for r in groups.collect()} == {0}
+
+
 def test_repeated_text_is_removed_byte_for_byte(docs, texts):
     rows = {r.doc_id: r for r in repeated_text.repetition_report(docs).collect()}
     seen = set()
