@@ -72,8 +72,9 @@ def test_many_copies_edited_from_one_text(spark):
     assert {r.component_id for r in groups.collect()} == {0}
 
 
-def test_texts_like_one_member_of_a_large_family(spark):
-    """Heavily edited copies that are only like one of 600 other copies join its group."""
+@pytest.fixture(scope="module")
+def family(spark):
+    """600 made-up edited copies of a text and 20 heavily edited ones, each like few of the others."""
     base, draw, places = made_up(10, 600).split(" "), random.Random(3), []
     for _ in range(600):
         places.append(draw.sample(range(100), 8))
@@ -89,10 +90,20 @@ def test_texts_like_one_member_of_a_large_family(spark):
     for i in range(600, 620):
         like = [j for j in range(600) if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])]
         assert 1 <= len(like) <= 20
-    groups = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    return spark.createDataFrame(rows, "doc_id long, text string")
+
+
+def test_texts_like_one_member_of_a_large_family(family):
+    groups = near_duplicates.near_duplicate_groups(family)
     assert {r.component_id for r in groups.collect()} == {0}
 
 
+def test_one_text_of_a_large_family_is_kept(family, monkeypatch):
+    """Also when its long lists are compared in several blocks."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 250)
+    assert [r.doc_id for r in near_duplicates.keep_one_of_each_group(family).collect()] == [0]
+
+
 def test_repeated_text_is_removed_byte_for_byte(docs, texts):
     rows = {r.doc_id: r for r in repeated_text.repetition_report(docs).collect()}
     seen = set()
