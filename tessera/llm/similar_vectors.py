@@ -1,16 +1,17 @@
 """Near-duplicate embeddings found through small-world graphs.
 
-Vectors with one label are dealt into shards of about ``SHARD`` vectors. Each
-shard gets a hierarchical navigable small-world graph: every layer holds a
-sixteenth of the layer below, and each vector is joined to near vectors in
-different directions. Every vector is looked up in every shard of its label, in
-blocks: a search walks down the layers and then follows links from a beam of
-best vectors. After each search, queries drawn at random are compared with the
-whole shard until they have ``AUDITED_LINKS`` links with other vectors; the beam is
-widened until these are all but found. Where links are so rare that this takes all
-queries, the comparison itself is the result.
-Queries whose whole beam is linked go on with a wider one. Links are confirmed
-by their cosine in double precision.
+Some vectors of each label serve as landmarks. They get a hierarchical navigable
+small-world graph: every layer holds a sixteenth of the layer below, and each
+landmark is joined to near ones in different directions. Every vector is looked
+up in the graph, which leads it to its nearest landmarks, and joins the cells of
+these. Similar vectors meet in a cell, so the work follows the number of vectors
+and not its square. Vectors drawn at random are compared with all others routed
+with them, until they have ``AUDITED_LINKS`` links; each vector joins more cells
+until nearly all of these links lie within one.
+
+The members of a cell are compared by their cosine in double precision. Large
+cells are dealt into shards, and every shard is compared with every other. Two
+vectors that meet in several cells are linked in the first of them.
 
 Equal vectors are looked up once. A block of queries returns its numbers of
 links and a spanning forest of them, so a dense group costs rows in proportion
@@ -21,15 +22,22 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.llm.stages import Stages, connected_components, read_input
 
 SHARD = 4096
 LAYER_SHARE = 16
 NEIGHBOURS = 16
-FIRST_BEAM = 32
+# Vectors for each landmark, the most landmarks of a label, and vectors looked up together.
+LANDMARK_SHARE = 32
+LANDMARKS = 1024
+ROUTED = 16384
+# Cells that each vector joins at first.
+CELLS = 4
 AUDITED = 64
 AUDITED_LINKS = 500
 RECALL = 0.98
@@ -88,7 +96,9 @@ def _beam(vectors: np.ndarray, table: np.ndarray, queries: np.ndarray, entries:
         new = ~seen[rows, found]
         new[:, 1:] &= found[:, 1:] != found[:, :-1]
         seen[rows, found] = True
-        likeness = np.where(new, np.einsum("qd,qmd->qm", queries, vectors[found]), -2)
+        likeness = np.full(found.shape, -2, dtype=value.dtype)
+        row, column = np.nonzero(new)
+        likeness[row, column] = np.einsum("nd,nd->n", queries[row], vectors[found[row, column]])
         best, value = np.hstack([best, found]), np.hstack([value, likeness])
         done = np.hstack([done, ~new])
         if best.shape[1] > width:
@@ -118,51 +128,61 @@ class SmallWorld:
         return _beam(self.vectors, self.tables[0], queries, entries, width)
 
 
-def _links(graph: SmallWorld, exact: np.ndarray, queries: np.ndarray, own: np.ndarray,
-           least: float) -> tuple[np.ndarray, np.ndarray]:
-    """All (query, member) pairs found with at least the given cosine.
+def _unit(embeddings: pa.ChunkedArray) -> np.ndarray:
+    """The vectors in double precision, scaled to length one."""
+    vectors = embeddings.combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _drawn_links(vectors: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """All links of vectors drawn at random, until there are enough of them."""
+    waiting, found, total = np.random.default_rng(7).permutation(len(vectors)), [], 0
+    while len(waiting) and total < AUDITED_LINKS:
+        row, other = np.nonzero(vectors[waiting[:AUDITED]] @ vectors.T >= least)
+        links = np.column_stack([waiting[row], other])
+        found.append(links[links[:, 0] != links[:, 1]])
+        total += len(found[-1])
+        waiting = waiting[AUDITED:]
+    links = np.concatenate(found)
+    links = links[:: len(links) // (20 * AUDITED_LINKS) + 1]
+    return links[:, 0], links[:, 1]
+
+
+def near_landmarks(landmarks: np.ndarray, vectors: np.ndarray, least: float) -> np.ndarray:
+    """The numbers of each vector's cells, padded with -1.
 
-    ``own`` is each query's own place among the members, or -1.
+    With few landmarks there is one cell. Where searches do not bring linked vectors
+    together, every vector joins every cell.
     """
-    single, members = queries.astype(np.float32), len(exact)
-
-    def confirmed(query, member):
-        cosine = np.einsum("nd,nd->n", queries[query], exact[member])
-        return query[cosine >= least], member[cosine >= least]
-
-    def scan(chosen):
-        query, member = np.nonzero(single[chosen] @ graph.vectors.T >= least - 1e-4)
-        return confirmed(chosen[query], member)
-
-    draw = np.random.default_rng(7)
-    open_queries, width, found = np.arange(len(queries)), FIRST_BEAM, []
-    while len(open_queries) and width < members // 8:
-        beam = np.concatenate([graph.search(single[part], width)
-                               for part in np.array_split(open_queries, -(-len(open_queries) // 1024))])
-        row, column = np.nonzero(beam >= 0)
-        query, member = confirmed(open_queries[row], beam[row, column])
-        full = np.bincount(query, minlength=len(queries)) >= width
-        waiting, truth, wanted = draw.permutation(open_queries[~full[open_queries]]), [], 0
-        while len(waiting) and wanted < AUDITED_LINKS:
-            q, m = scan(waiting[:AUDITED])
-            waiting = waiting[AUDITED:]
-            truth.append((q, m))
-            wanted += (m != own[q]).sum()
-        if len(waiting):
-            q, m = (np.concatenate(x) for x in zip(*truth))
-            others = m != own[q]
-            hits = np.isin(q[others] * members + m[others], query * members + member).sum()
-            enough = hits >= RECALL * wanted
-            truth = [(query[~full[query]], member[~full[query]])]
-        else:
-            enough = True
-        if enough:
-            found += truth
-            open_queries = open_queries[full[open_queries]]
-        width *= 4
-    for part in np.array_split(open_queries, -(-len(open_queries) // 512)) if len(open_queries) else []:
-        found.append(scan(part))
-    return tuple(np.concatenate([f[i] for f in found]) for i in (0, 1))
+    if len(landmarks) <= 2 * CELLS:
+        return np.zeros((len(vectors), 1), dtype=np.int32)
+    graph, (a, b), width = SmallWorld(landmarks), _drawn_links(vectors, least), CELLS
+    while width < len(landmarks):
+        cells = np.full((len(vectors), width), -1, dtype=np.int32)
+        for start in range(0, len(vectors), 1024):
+            found = graph.search(vectors[start: start + 1024], 4 * width)[:, :width]
+            cells[start: start + 1024, : found.shape[1]] = found
+        met = np.zeros(len(a), dtype=bool)
+        for own in cells.T:
+            met |= ((own[a][:, None] == cells[b]) & (own[a][:, None] >= 0)).any(axis=1)
+        if met.sum() >= RECALL * len(a):
+            return cells
+        width *= 2
+    return np.tile(np.arange(len(landmarks), dtype=np.int32), (len(vectors), 1))
+
+
+def _route(least: float):
+    """Add the cells of a block of vectors, which comes with all landmarks of its label."""
+    def route(table: pa.Table) -> pa.Table:
+        table = table.sort_by("class_id")
+        landmark = table.column("is_landmark").to_numpy(zero_copy_only=False)
+        vectors = _unit(table.column("embedding")).astype(np.float32)
+        rows = table.filter(pa.array(~landmark)).drop_columns(["is_landmark", "block"])
+        cells = near_landmarks(vectors[landmark], vectors[~landmark], least)
+        ends = np.arange(len(cells) + 1, dtype=np.int32) * cells.shape[1]
+        return rows.append_column("cells", pa.ListArray.from_arrays(pa.array(ends), pa.array(cells.ravel())))
+    return route
 
 
 def smallest_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -177,38 +197,87 @@ def smallest_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             return root
 
 
+def _earlier_cells(table: pa.Table) -> np.ndarray:
+    """The cells of each row before the one that the table is from, padded with -1."""
+    if "cells" not in table.column_names:
+        return np.empty((len(table), 0), dtype=np.int32)
+    lists = table.column("cells").combine_chunks()
+    sizes = pc.list_value_length(lists).to_numpy()
+    cells = np.full((len(table), sizes.max()), -1, dtype=np.int32)
+    cells[np.arange(sizes.max()) < sizes[:, None]] = lists.flatten().to_numpy()
+    cells[cells >= table.column("cell")[0].as_py()] = -1
+    return cells[:, (cells >= 0).any(axis=0)]
+
+
 def _compare(least: float):
-    """Look a block of queries up in one shard."""
+    """Compare a block of queries with the members of one shard.
+
+    Rows whose ``is_query`` is null are both.
+    """
     def compare(table: pa.Table) -> pa.Table:
-        ids = table.column("class_id").to_numpy()
-        sizes = table.column("n").to_numpy()
-        query = table.column("is_query").to_numpy(zero_copy_only=False)
-        exact = table.column("embedding").combine_chunks().flatten().to_numpy().astype(np.float64)
-        exact = exact.reshape(len(ids), -1)
-        exact = exact / np.abs(exact).max(axis=1, keepdims=True)
-        exact /= np.linalg.norm(exact, axis=1, keepdims=True)
-        empty = pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
-        if query.all() or not query.any():
-            return empty
-        asked, members = ids[query], ids[~query]
-        order = np.argsort(members)
-        members, shard = members[order], exact[~query][order]
-        own = np.minimum(np.searchsorted(members, asked), len(members) - 1)
-        own = np.where(members[own] == asked, own, -1)
-        q, m = _links(SmallWorld(shard.astype(np.float32)), shard, exact[query], own, least)
-        other = asked[q] != members[m]
-        q, m = q[other], m[other]
-        counts = np.bincount(q, weights=sizes[~query][order][m], minlength=len(asked)).astype(np.int64)
-        nodes, place = np.unique(np.concatenate([asked[q], members[m]]), return_inverse=True)
-        a, b = place[: len(q)], place[len(q):]
-        roots = smallest_linked(len(nodes), a, b)
-        linked = np.flatnonzero(counts)
-        return pa.table({"a": np.concatenate([asked[linked], nodes]),
-                         "b": pa.concat_arrays([pa.nulls(len(linked), pa.int64()), pa.array(nodes[roots])]),
-                         "n": np.concatenate([counts[linked], np.zeros(len(nodes), np.int64)])})
+        ids, sizes = table.column("class_id").to_numpy(), table.column("n").to_numpy()
+        queries = np.flatnonzero(pc.fill_null(table.column("is_query"), True).to_numpy())
+        members = np.flatnonzero(~pc.fill_null(table.column("is_query"), False).to_numpy())
+        exact, earlier = _unit(table.column("embedding")), _earlier_cells(table)
+        single = exact.astype(np.float32)
+        counts, roots = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
+        for start in range(0, len(queries), 512):
+            part = queries[start: start + 512]
+            likeness = single[part] @ single[members].T
+            q, m = np.nonzero(likeness >= least - 1e-4)
+            sure = likeness[q, m] >= least + 1e-4
+            q, m = part[q], members[m]
+            unsure = np.flatnonzero(~sure)
+            for some in np.array_split(unsure, len(unsure) // 100_000 + 1):
+                sure[some] = np.einsum("nd,nd->n", exact[q[some]], exact[m[some]]) >= least
+            sure &= ids[q] != ids[m]
+            for own in earlier.T:
+                for other in earlier.T:
+                    sure &= (own[q] != other[m]) | (own[q] < 0)
+            q, m = q[sure], m[sure]
+            if len(q):
+                counts += np.bincount(q, weights=sizes[m], minlength=len(ids)).astype(np.int64)
+                roots = smallest_linked(len(ids), np.concatenate([q, np.arange(len(ids))]), np.concatenate([m, roots]))
+        linked, joined = np.flatnonzero(counts), np.flatnonzero(roots != np.arange(len(ids)))
+        return pa.table({"a": np.concatenate([ids[linked], ids[joined]]),
+                         "b": pa.concat_arrays([pa.nulls(len(linked), pa.int64()), pa.array(ids[roots[joined]])]),
+                         "n": np.concatenate([counts[linked], np.zeros(len(joined), np.int64)])})
     return compare
 
 
+def _with_cells(classes: DataFrame, least: float) -> DataFrame:
+    """Add the cells of each vector."""
+    key = ["label", "size"]
+    counted = classes.groupBy(*key).agg(
+        F.ceil(F.count("*") / ROUTED).cast("int").alias("blocks"),
+        F.ceil(F.greatest(F.lit(LANDMARK_SHARE), F.count("*") / LANDMARKS)).cast("long").alias("share"))
+    dealt = classes.join(counted, key)
+    columns = [*classes.columns, "is_landmark", "block"]
+    landmarks = (dealt.filter(F.pmod(F.xxhash64("class_id"), "share") == 0).withColumn("is_landmark", F.lit(True))
+                 .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    own = dealt.withColumn("is_landmark", F.lit(False)).withColumn("block", F.pmod("class_id", "blocks").cast("int"))
+    schema = T.StructType([*classes.schema.fields, T.StructField("cells", T.ArrayType(T.IntegerType()))])
+    return (own.select(columns).union(landmarks.select(columns)).groupBy(*key, "block")
+            .applyInArrow(_route(least), schema))
+
+
+def _in_shards(routed: DataFrame, shard: int) -> DataFrame:
+    """The vectors in each of their cells, as members and queries of its shards."""
+    key = ["label", "size"]
+    placed = routed.withColumn("cell", F.explode("cells")).filter("cell >= 0")
+    large = (placed.groupBy(*key, "cell").agg(F.ceil(F.count("*") / shard).cast("int").alias("shards"))
+             .filter("shards > 1"))
+    placed = placed.join(F.broadcast(large), [*key, "cell"], "left")
+    columns = [*key, "cell", "cells", "class_id", "n", "embedding"]
+    whole = placed.filter("shards IS NULL").select(
+        *columns, F.lit(0).alias("shard"), F.lit(0).alias("block"), F.lit(None).cast("boolean").alias("is_query"))
+    split = placed.filter("shards IS NOT NULL").withColumn("own", F.pmod("class_id", "shards").cast("int"))
+    every = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+    members = split.select(*columns, F.col("own").alias("shard"), every.alias("block"), F.lit(False).alias("is_query"))
+    queries = split.select(*columns, every.alias("shard"), F.col("own").alias("block"), F.lit(True).alias("is_query"))
+    return whole.union(members).union(queries)
+
+
 def similar_vector_groups(vectors: DataFrame, least: float = 0.93, shard: int = SHARD) -> DataFrame:
     """One row per vector with its number of links and its group.
 
@@ -228,17 +297,16 @@ def similar_vector_groups(vectors: DataFrame, least: float = 0.93, shard: int =
                                                        F.first("label").alias("label"),
                                                        F.first("embedding").alias("embedding"))
                           .withColumn("size", F.size("embedding")))
-    shards = classes.groupBy("label", "size").agg(F.ceil(F.count("*") / shard).cast("int").alias("shards"))
-    dealt = classes.join(shards, ["label", "size"]).withColumn("own", F.pmod("class_id", "shards").cast("int"))
-    every = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-    columns = ["label", "size", "class_id", "n", "embedding"]
-    members = dealt.select(*columns, F.col("own").alias("shard"), every.alias("block"), F.lit(False).alias("is_query"))
-    queries = dealt.select(*columns, every.alias("shard"), F.col("own").alias("block"), F.lit(True).alias("is_query"))
-    found = stages.save(members.union(queries).groupBy("label", "size", "shard", "block")
-                        .applyInArrow(_compare(least), "a long, b long, n long"))
+    routed = stages.save(_with_cells(classes, least))
+    stages.drop(classes)
+    # Half of the cells at a time take half of the disk.
+    found, other = (stages.save(_in_shards(routed, shard).filter(F.pmod("cell", F.lit(2)) == half)
+                                .groupBy("label", "size", "cell", "shard", "block")
+                                .applyInArrow(_compare(least), "a long, b long, n long")) for half in (0, 1))
+    found = found.union(other)
     roots = connected_components(stages, found.filter("b IS NOT NULL AND a <> b").select("a", "b"))
     links = found.filter("b IS NULL").groupBy(F.col("a").alias("class_id")).agg(F.sum("n").alias("others"))
-    known = (classes.select("class_id", "n", "first_id").join(links, "class_id", "left")
+    known = (routed.select("class_id", "n", "first_id").join(links, "class_id", "left")
              .join(roots.withColumnRenamed("node", "class_id"), "class_id", "left")
              .withColumn("root", F.coalesce("root", "class_id")))
     first = known.groupBy("root").agg(F.min("first_id").alias("component_id"))

@@ -57,6 +57,27 @@ def test_searches_that_miss_rare_pairs_do_not_pass(monkeypatch):
     assert {r["a"]: r["n"] for r in links if r["b"] is None} == {i: 1 for i in (1, 2, 3, 4, 8, 9)}
 
 
+def test_unlike_vectors_are_hardly_compared(spark):
+    vectors = np.random.default_rng(5).normal(size=(4000, 32))
+    table = spark.createDataFrame([(i * 7919, 1, i, 0, v.tolist(), 32) for i, v in enumerate(vectors)],
+                                  "class_id long, n long, first_id long, label int, embedding array<double>, size int")
+    cells = [r.cells for r in similar_vectors._with_cells(table, 0.93).collect()]
+    sizes = np.bincount(np.concatenate(cells))
+    assert len(cells) == 4000 and all(cells) and (sizes ** 2).sum() < 4000 ** 2 / 4
+
+
+def test_searches_that_part_linked_vectors_do_not_pass(monkeypatch):
+    draw = np.random.default_rng(6)
+    vectors = draw.normal(size=(400, 64))
+    vectors[1::2] = vectors[::2] + draw.normal(size=(200, 64)) * 0.2
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    monkeypatch.setattr(similar_vectors.SmallWorld, "search",
+                        lambda self, queries, width: draw.integers(0, 100, (len(queries), width)))
+    cells = similar_vectors.near_landmarks(vectors[:100], vectors, 0.93)
+    met = [len(set(a) & set(b)) > 0 for a, b in zip(cells[::2].tolist(), cells[1::2].tolist())]
+    assert np.mean(met) >= 0.98
+
+
 def lowest_cost(roles: tuple) -> int:
     """Cost of the cheapest repair, over every choice of roles."""
     best = 10 ** 9
