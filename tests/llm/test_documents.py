@@ -256,6 +256,21 @@ def test_every_word_is_hidden_once(rounds):
     assert sorted(hidden) == list(range(len(text)))
 
 
+@pytest.mark.parametrize("weight", [1, 300])
+def test_word_probabilities_match_the_plain_formula(weight):
+    draw = np.random.default_rng(8)
+    network = language_model.MaskedNetwork(np.arange(1 << language_model.WORD_BITS) % language_model.ENTRIES)
+    network.outputs *= weight
+    words, text = draw.integers(0, 255, 1200), np.repeat([0, 2, 3], [1, 599, 600])
+    for at in (0, 1, 2, 300, 599, 600, 1199):
+        around = [words[at + i] if 0 <= at + i < 1200 and text[at + i] == text[at] else language_model.ENTRIES - 1
+                  for i in language_model.OFFSETS]
+        hidden = np.tanh(sum(network.inputs[i][entry].astype(float) for i, entry in enumerate(around)))
+        logits = np.append(hidden, 1) @ network.outputs
+        wanted = logits[words[at]] - np.logaddexp.reduce(logits)
+        assert abs(network.log_probabilities(words, text)[at] - wanted) < 1e-3
+
+
 def test_language_model_prefers_usual_order(spark):
     rows = [(i, "the cat sat on the mat and the dog lay by the door " * 20) for i in range(40)]
     docs = spark.createDataFrame([*rows, (98, None), (99, "mat the the on door cat by lay sat dog and the")],
